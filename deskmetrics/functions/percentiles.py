@@ -54,6 +54,13 @@ def exact_percentiles(
     """
     keys = list(keys)
     value = F.col(value) if isinstance(value, str) else value
+    if not keys:
+        # A whole-table percentile: one constant key keeps every join an equi-join.
+        out = exact_percentiles(
+            df.withColumn("_all", F.lit(0)), ["_all"], value, probs, names,
+            accuracy=accuracy, bracket=bracket, small_group_rows=small_group_rows,
+        )
+        return out.drop("_all")
     vals = df.select(*[F.col(k) for k in keys], value.cast("double").alias("_v")).where(
         F.col("_v").isNotNull()
     )

@@ -14,6 +14,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmetrics.operators import breakdowns as B
+from deskmetrics.operators import dashboard as D
+from deskmetrics.operators import quality as Q
+from deskmetrics.operators import reports as REP
 from deskmetrics.operators.daily import daily_kpis as build_daily
 from deskmetrics.operators.groups import group_leaderboard as leaderboard
 from deskmetrics.operators.groups import group_performance as build_groups
@@ -24,7 +28,7 @@ from deskmetrics.operators.summary import incident_summary as build_incidents
 from deskmetrics.rules import DEFAULT_AS_OF
 from deskmetrics.session import run_dir
 from deskmetrics.sources import exports as X
-from deskmetrics.sources.handoff import replace_table
+from deskmetrics.sources.handoff import replace_table, write_report_csv
 
 
 # --- shared derivations ---------------------------------------------------
@@ -99,3 +103,217 @@ def group_leaderboard(spark: SparkSession, folder: str, as_of: datetime = DEFAUL
 
 def top_groups(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return first_page(group_table(spark, folder, as_of))
+
+
+# --- reports over the raw and staged tables -------------------------------------
+
+def monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly table, written in full; rows by month ascending."""
+    path = os.path.join(run_dir(spark, "monthly_summary"), "monthly")
+    return replace_table(REP.monthly_summary(raw_table(spark, folder)), path).orderBy(
+        F.col("ticket_month").asc_nulls_first()
+    )
+
+
+def resolution_by_category_priority(spark: SparkSession, folder: str) -> DataFrame:
+    return REP.resolution_by_category_priority(raw_table(spark, folder))
+
+
+def closure_rate_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    return REP.closure_rate_by_group(raw_table(spark, folder))
+
+
+def _published_breakdown(spark: SparkSession, df: DataFrame, job: str, headers: list[str]) -> DataFrame:
+    """Write a published breakdown file and return the rows in their published order."""
+    path = os.path.join(run_dir(spark, job), f"{job}.csv")
+    table = replace_table(df, os.path.join(os.path.dirname(path), "table"))
+    ordered = table.orderBy(F.col("count").desc(), F.col(table.columns[0]).asc_nulls_last())
+    write_report_csv(ordered, path, headers)
+    return ordered
+
+
+def category_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return _published_breakdown(spark, REP.category_breakdown(raw_table(spark, folder)),
+                                "category_breakdown", ["Category", "Count", "Percentage"])
+
+
+def priority_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return _published_breakdown(spark, REP.priority_breakdown(raw_table(spark, folder)),
+                                "priority_breakdown", ["Priority", "Count", "Percentage"])
+
+
+def dataset_summary(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    path = os.path.join(run_dir(spark, "dataset_summary"), "dataset_summary.csv")
+    table = replace_table(REP.dataset_summary(staged_table(spark, folder, as_of)),
+                          os.path.join(os.path.dirname(path), "table"))
+    write_report_csv(table, path, ["Metric", "Value"])
+    return table
+
+
+def open_ticket_aging(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return REP.open_ticket_aging(incident_table(spark, folder, as_of))
+
+
+# --- dashboard charts ---------------------------------------------------------
+
+def volume_trend(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return D.volume_trend(daily_table(spark, folder, as_of), as_of)
+
+
+def sla_headline(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return D.sla_headline(daily_table(spark, folder, as_of), as_of)
+
+
+def fcr_headline(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return D.fcr_headline(daily_table(spark, folder, as_of), as_of)
+
+
+def weekly_sla_trend(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return D.weekly_sla_trend(daily_table(spark, folder, as_of), as_of)
+
+
+def priority_distribution(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return D.priority_distribution(incident_table(spark, folder, as_of), as_of)
+
+
+def category_distribution(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return D.category_distribution(incident_table(spark, folder, as_of), as_of)
+
+
+def resolution_histogram(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return D.resolution_histogram(incident_table(spark, folder, as_of), as_of)
+
+
+def hourly_pattern(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return D.hourly_pattern(incident_table(spark, folder, as_of), as_of)
+
+
+def aging_distribution(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return D.aging_distribution(incident_table(spark, folder, as_of))
+
+
+def close_code_distribution(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return D.close_code_distribution(incident_table(spark, folder, as_of), as_of)
+
+
+def business_hours_split(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return D.business_hours_split(incident_table(spark, folder, as_of), as_of)
+
+
+def saved_filter_counts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    filters = X.read_table(spark, folder, "saved_filters")
+    return D.saved_filter_counts(filters, incident_table(spark, folder, as_of), as_of)
+
+
+# --- data quality -------------------------------------------------------------
+
+def extract_table(spark: SparkSession, folder: str) -> DataFrame:
+    return X.extract_exports(X.ticket_rows(spark, folder))
+
+
+def row_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.row_profile(extract_table(spark, folder))
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    sheet = X.raw_sheet_rows(X.ticket_rows(spark, folder))
+    return Q.null_profile(sheet, Q.EXTRACT_PROFILE_COLUMNS)
+
+
+def raw_data_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of repeated numbers and outlier durations; logs warnings, never fails."""
+    result = Q.raw_data_checks(extract_table(spark, folder))
+    row = result.first()
+    Q.warn_on_raw_checks(row)
+    return spark.createDataFrame([row], result.schema)
+
+
+def duplicate_number_detail(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.duplicate_number_detail(extract_table(spark, folder))
+
+
+def domain_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.domain_violations(raw_table(spark, folder))
+
+
+def validate_sla(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return Q.validate_sla(staged_table(spark, folder, as_of))
+
+
+def refresh_tables(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    raw = raw_table(spark, folder)
+    staged = build_staged(raw, as_of)
+    incidents = build_incidents(staged, as_of)
+    return {
+        "raw": raw,
+        "staged": staged,
+        "incidents": incidents,
+        "daily": build_daily(incidents, as_of),
+        "groups": build_groups(incidents, as_of),
+    }
+
+
+def reconcile_counts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    t = refresh_tables(spark, folder, as_of)
+    return Q.reconcile_counts(t["staged"], t["incidents"], t["daily"], t["groups"])
+
+
+def quality_report(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
+                   strict: bool = False) -> DataFrame:
+    """The 36 assertions over one refresh's tables; raises only in strict mode."""
+    report = Q.quality_report(refresh_tables(spark, folder, as_of))
+    rows = report.collect()
+    Q.enforce(rows, strict)
+    return spark.createDataFrame(rows, report.schema)
+
+
+# --- further breakdowns ---------------------------------------------------------
+
+def group_daily_kpis(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return B.group_daily_kpis(incident_table(spark, folder, as_of))
+
+
+def group_monthly_scorecard(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return B.group_monthly_scorecard(incident_table(spark, folder, as_of))
+
+
+def priority_category_sla(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return B.priority_category_sla(incident_table(spark, folder, as_of))
+
+
+def business_service_summary(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return B.business_service_summary(incident_table(spark, folder, as_of))
+
+
+def agent_workload(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return B.agent_workload(incident_table(spark, folder, as_of))
+
+
+def configuration_item_hotspots(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return B.configuration_item_hotspots(staged_table(spark, folder, as_of))
+
+
+def caller_repeat_contacts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return B.caller_repeat_contacts(staged_table(spark, folder, as_of))
+
+
+def weekday_hour_heatmap(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return B.weekday_hour_heatmap(incident_table(spark, folder, as_of))
+
+
+def backlog_by_group_age(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return B.backlog_by_group_age(incident_table(spark, folder, as_of))
+
+
+def approx_daily_distinct_tickets(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return B.approx_daily_distinct_tickets(staged_table(spark, folder, as_of))
+
+
+def approx_daily_resolution_percentiles(spark: SparkSession, folder: str,
+                                        as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return B.approx_daily_resolution_percentiles(incident_table(spark, folder, as_of))
+
+
+def approx_group_resolution_percentiles(spark: SparkSession, folder: str,
+                                        as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return B.approx_group_resolution_percentiles(incident_table(spark, folder, as_of))

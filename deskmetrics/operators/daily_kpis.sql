@@ -1 +1 @@
-SELECT * FROM daily
+SELECT * FROM daily ORDER BY created_date DESC

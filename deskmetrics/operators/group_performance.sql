@@ -1 +1 @@
-SELECT * FROM groups
+SELECT * FROM groups ORDER BY total_assigned_incidents DESC, assignment_group
