@@ -35,7 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and checkpoints.
 
     Uses ``deskmetrics.output.dir`` when set, else the session's
-    ``spark.checkpoint.dir``.  It must be on storage every executor reaches.
+    ``spark.checkpoint.dir``, else the SQL warehouse folder.  It must be on
+    storage every executor reaches.
     """
     conf = spark.conf
     for key in (OUTPUT_DIR_CONF, "spark.checkpoint.dir"):
@@ -45,9 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return os.path.dirname(checkpoint.rstrip("/"))
-    raise RuntimeError(
-        "no shared output folder: set spark.checkpoint.dir (or deskmetrics.output.dir) on the session"
-    )
+    # Managed tables live in the warehouse, which a cluster places on shared storage.
+    return conf.get("spark.sql.warehouse.dir")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
