@@ -18,6 +18,7 @@ from deskmetrics.operators import breakdowns as B
 from deskmetrics.operators import dashboard as D
 from deskmetrics.operators import quality as Q
 from deskmetrics.operators import reports as REP
+from deskmetrics.operators import history as H
 from deskmetrics.operators.daily import daily_kpis as build_daily
 from deskmetrics.operators.groups import group_leaderboard as leaderboard
 from deskmetrics.operators.groups import group_performance as build_groups
@@ -27,8 +28,10 @@ from deskmetrics.operators.staging import staging_rejects as build_rejects
 from deskmetrics.operators.summary import incident_summary as build_incidents
 from deskmetrics.rules import DEFAULT_AS_OF
 from deskmetrics.session import run_dir
+from deskmetrics.plans import incremental as INC
+from deskmetrics.sources import csv_records as CSV
 from deskmetrics.sources import exports as X
-from deskmetrics.sources.handoff import replace_table, write_report_csv
+from deskmetrics.sources.handoff import load_raw, replace_table, write_csv, write_report_csv
 
 
 # --- shared derivations ---------------------------------------------------
@@ -317,3 +320,98 @@ def approx_daily_resolution_percentiles(spark: SparkSession, folder: str,
 def approx_group_resolution_percentiles(spark: SparkSession, folder: str,
                                         as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return B.approx_group_resolution_percentiles(incident_table(spark, folder, as_of))
+
+
+# --- extract and load ---------------------------------------------------------
+
+def extract_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw Data rows of every export with hours; writes the CSV hand-off and logs its profile."""
+    extract = extract_table(spark, folder)
+    out = run_dir(spark, "extract_exports")
+    write_csv(extract, os.path.join(out, "handoff"))
+    profile = Q.row_profile(extract).first()
+    Q.log.info("extracted %d rows with columns %s", profile["row_count"], list(profile["column_names"]))
+    for r in Q.null_profile(X.raw_sheet_rows(X.ticket_rows(spark, folder)), Q.EXTRACT_PROFILE_COLUMNS).collect():
+        Q.log.info("column %s has %d NULL values", r["column_name"], r["null_count"])
+    return extract
+
+
+def load_raw_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract → CSV hand-off → the typed raw table, replaced in full; returns the table read back."""
+    out = run_dir(spark, "load_raw_tickets")
+    return load_raw(spark, extract_table(spark, folder), os.path.join(out, "handoff"), os.path.join(out, "raw"))
+
+
+def parse_csv_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Good CSV records as typed rows; bad ones go to a quarantine table; per-file counts are logged."""
+    out = run_dir(spark, "parse_csv_records")
+    records = X.read_table(spark, folder, "csv_records")
+    good, bad = CSV.parse_csv_records(records)
+    bad.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    parsed = replace_table(good, os.path.join(out, "parsed"))
+    for r in CSV.csv_quarantine_summary(records).collect():
+        Q.log.info("%s: %d good, %d bad records", r["file_name"], r["good_records"],
+                   r["records"] - r["good_records"])
+    return parsed
+
+
+def csv_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return CSV.csv_quarantine_summary(X.read_table(spark, folder, "csv_records"))
+
+
+def merge_ticket_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Workbook export rows and good CSV drop rows in one raw layout, with their source."""
+    workbook = extract_table(spark, folder).select(F.lit("workbook").alias("source"), "*")
+    good, _bad = CSV.parse_csv_records(X.read_table(spark, folder, "csv_records"))
+    dropped = CSV.csv_as_raw(good).select(F.lit("csv").alias("source"), "*")
+    return workbook.unionByName(dropped)
+
+
+# --- ticket history across snapshots ------------------------------------------------
+
+def _rows_and_files(spark: SparkSession, folder: str):
+    return X.ticket_rows(spark, folder), X.export_files(spark, folder)
+
+
+def export_manifest_check(spark: SparkSession, folder: str) -> DataFrame:
+    rows, files = _rows_and_files(spark, folder)
+    return H.export_manifest_check(files, rows)
+
+
+def ticket_history_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return H.ticket_history_summary(*_rows_and_files(spark, folder))
+
+
+def group_reassignment_flows(spark: SparkSession, folder: str) -> DataFrame:
+    return H.group_reassignment_flows(*_rows_and_files(spark, folder))
+
+
+def backlog_history(spark: SparkSession, folder: str) -> DataFrame:
+    return H.backlog_history(*_rows_and_files(spark, folder))
+
+
+def first_export_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return H.first_export_lag(*_rows_and_files(spark, folder))
+
+
+# --- incremental loads ----------------------------------------------------------
+
+def incremental_export_load(spark: SparkSession, folder: str,
+                            files_per_batch: int = INC.DEFAULT_FILES_PER_BATCH) -> DataFrame:
+    rows, files = _rows_and_files(spark, folder)
+    return INC.incremental_export_load(spark, rows, files, run_dir(spark, "incremental_export_load"),
+                                       files_per_batch)
+
+
+def upsert_current_tickets(spark: SparkSession, folder: str,
+                           files_per_batch: int = INC.DEFAULT_FILES_PER_BATCH) -> DataFrame:
+    rows, files = _rows_and_files(spark, folder)
+    return INC.upsert_current_tickets(spark, rows, files, run_dir(spark, "upsert_current_tickets"),
+                                      files_per_batch)
+
+
+def incremental_daily_kpis(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
+                           files_per_batch: int = INC.DEFAULT_FILES_PER_BATCH) -> DataFrame:
+    rows, files = _rows_and_files(spark, folder)
+    return INC.incremental_daily_kpis(spark, rows, files, run_dir(spark, "incremental_daily_kpis"),
+                                      as_of, files_per_batch)
