@@ -88,7 +88,7 @@ def judge_records(records: DataFrame) -> DataFrame:
     )
     bad_time = None
     for c in TIME_COLUMNS:
-        cond = F.col(f"_text_{c}").isNotNull() & F.col(c).isNull()
+        cond = F.col(f"_text_{c}").isNotNull() & (F.col(f"_text_{c}") != F.lit("")) & F.col(c).isNull()
         bad_time = cond if bad_time is None else (bad_time | cond)
     reason = (
         F.when(F.col("_n") != F.lit(len(EXPORT_COLUMNS)), F.lit(FIELD_COUNT_ERROR))
