@@ -30,6 +30,7 @@ from deskmetrics.rules import DEFAULT_AS_OF
 from deskmetrics.session import run_dir
 from deskmetrics.plans import incremental as INC
 from deskmetrics.sources import csv_records as CSV
+from deskmetrics.streaming import tickets as S
 from deskmetrics.sources import exports as X
 from deskmetrics.sources.handoff import load_raw, replace_table, write_csv, write_report_csv
 
@@ -415,3 +416,30 @@ def incremental_daily_kpis(spark: SparkSession, folder: str, as_of: datetime = D
     rows, files = _rows_and_files(spark, folder)
     return INC.incremental_daily_kpis(spark, rows, files, run_dir(spark, "incremental_daily_kpis"),
                                       as_of, files_per_batch)
+
+
+# --- streaming ------------------------------------------------------------------
+
+def _stream_args(spark: SparkSession, folder: str, table: str):
+    return S.stream_source(folder, table), X.read_table(spark, folder, table).schema
+
+
+def streaming_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    source, schema = _stream_args(spark, folder, "ticket_rows")
+    return S.streaming_daily_volume(spark, source, schema, run_dir(spark, "streaming_daily_volume"))
+
+
+def streaming_raw_checks(spark: SparkSession, folder: str) -> DataFrame:
+    source, schema = _stream_args(spark, folder, "ticket_rows")
+    return S.streaming_raw_checks(spark, source, schema, run_dir(spark, "streaming_raw_checks"))
+
+
+def streaming_current_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    source, schema = _stream_args(spark, folder, "ticket_rows")
+    return S.streaming_current_tickets(spark, source, schema, X.export_files(spark, folder),
+                                       run_dir(spark, "streaming_current_tickets"))
+
+
+def streaming_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    source, schema = _stream_args(spark, folder, "csv_records")
+    return S.streaming_csv_ingest(spark, source, schema, run_dir(spark, "streaming_csv_ingest"))

@@ -59,24 +59,28 @@ def _field_at(column: str) -> Column:
     return F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
 
 
-def judge_records(records: DataFrame) -> DataFrame:
+def judge_records(records: DataFrame, use_headers: bool = True) -> DataFrame:
     """Every non-header record with its parsed columns and a NULL or error ``reason``.
 
     Headers are one row per file; adaptive execution broadcasts them when
-    small.  A file without a header record uses the standard column order.
+    small.  A file without a header record, or any record when
+    ``use_headers`` is false, uses the standard column order.
     """
-    headers = records.where(F.col("record_no") == 0).select(
-        "file_name", F.transform(split_fields(F.col("record")), field_value).alias("_header")
-    )
     body = records.where(F.col("record_no") > 0).select(
         "file_name", "record_no", "record",
         F.transform(split_fields(F.col("record")), field_value).alias("_fields"),
     )
     standard = F.array(*[F.lit(c) for c in EXPORT_COLUMNS])
-    joined = body.join(headers, "file_name", "left").select(
-        "file_name", "record_no", "record", "_fields",
-        F.coalesce(F.col("_header"), standard).alias("_header"),
-    )
+    if use_headers:
+        headers = records.where(F.col("record_no") == 0).select(
+            "file_name", F.transform(split_fields(F.col("record")), field_value).alias("_header")
+        )
+        joined = body.join(headers, "file_name", "left").select(
+            "file_name", "record_no", "record", "_fields",
+            F.coalesce(F.col("_header"), standard).alias("_header"),
+        )
+    else:
+        joined = body.select("file_name", "record_no", "record", "_fields", standard.alias("_header"))
     texts = joined.select(
         "file_name", "record_no", "record", F.size("_fields").alias("_n"),
         *[_field_at(c).alias(c) for c in EXPORT_COLUMNS],
