@@ -24,7 +24,7 @@ from deskmetrics.operators.summary import incident_summary
 from deskmetrics.rules import DEFAULT_AS_OF
 from deskmetrics.schema import RAW_COLUMNS
 from deskmetrics.sources.batches import BatchLedger
-from deskmetrics.sources.exports import conform_raw, extract_exports
+from deskmetrics.sources.exports import conform_raw, extract_exports, raw_sheet_rows
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ def _run_batches(spark: SparkSession, root: str, files: DataFrame, rows: DataFra
         batch_id = ledger.next_id()
         batch_rows = rows.join(batch.select(F.col("file_name").alias("export_file")), "export_file")
         step(ledger, batch_id, batch, batch_rows)
-        counts = batch_rows.groupBy("export_file").agg(F.count("*").alias("row_count"))
+        counts = raw_sheet_rows(batch_rows).groupBy("export_file").agg(F.count("*").alias("row_count"))
         records = batch.join(counts.withColumnRenamed("export_file", "file_name"), "file_name", "left").select(
             "file_name", "delivered_at", F.coalesce("row_count", F.lit(0)).alias("row_count")
         )
