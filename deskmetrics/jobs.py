@@ -29,6 +29,8 @@ from deskmetrics.operators.summary import incident_summary as build_incidents
 from deskmetrics.rules import DEFAULT_AS_OF
 from deskmetrics.session import run_dir
 from deskmetrics.plans import incremental as INC
+from deskmetrics.plans.dashboard_refresh import dashboard_refresh as refresh_dashboard
+from deskmetrics.plans.refresh import daily_refresh as run_daily_refresh
 from deskmetrics.sources import csv_records as CSV
 from deskmetrics.streaming import tickets as S
 from deskmetrics.sources import exports as X
@@ -443,3 +445,24 @@ def streaming_current_tickets(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     source, schema = _stream_args(spark, folder, "csv_records")
     return S.streaming_csv_ingest(spark, source, schema, run_dir(spark, "streaming_csv_ingest"))
+
+
+# --- composite plans --------------------------------------------------------------
+
+def daily_refresh(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
+                  strict: bool = False) -> DataFrame:
+    """The whole refresh into a fresh run folder; returns the quality report."""
+    return run_daily_refresh(spark, X.ticket_rows(spark, folder), run_dir(spark, "daily_refresh"), as_of,
+                             strict=strict)
+
+
+def dashboard_refresh(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Data of all twelve charts for the default and every saved selection, stored and read back."""
+    incidents = incident_table(spark, folder, as_of)
+    out = run_dir(spark, "dashboard_refresh")
+    stored = replace_table(incidents, os.path.join(out, "incidents"))
+    charts = refresh_dashboard(
+        spark, stored, build_daily(stored, as_of), build_groups(stored, as_of),
+        X.read_table(spark, folder, "saved_filters"), as_of,
+    )
+    return replace_table(charts, os.path.join(out, "charts"))

@@ -167,19 +167,31 @@ def resolution_histogram(incidents: DataFrame, as_of: datetime = DEFAULT_AS_OF,
     )
 
 
+def top_first_page(groups: DataFrame, k: int = DEFAULT_RULES.top_groups) -> DataFrame:
+    """The first page of groups by volume (a top-k report; the limit is the feature)."""
+    return groups.orderBy(F.col("total_assigned_incidents").desc(), F.col("assignment_group").asc()).limit(k)
+
+
 # --- saved selections ---------------------------------------------------------
 
 def selection_dates(filters: DataFrame, incidents: DataFrame, as_of: datetime = DEFAULT_AS_OF,
                     rules: Rules = DEFAULT_RULES) -> DataFrame:
     """(filter_id, created_date) for every date a saved selection covers within the data's span.
 
-    A NULL start means the default range's start; a NULL end means the date of ``as_of``.
+    A NULL start means the chart's default range start (``default_days``
+    before the date of ``as_of`` when the selection has that column, else the
+    dashboard default; a NULL ``default_days`` means no lower bound).  A NULL
+    end means the date of ``as_of``.
     """
-    start_default, end_default = default_range(as_of, rules.dashboard_days)
+    end_default = as_of.date()
+    if "default_days" in filters.columns:
+        start_default = F.date_sub(date_literal(end_default), F.col("default_days").cast("int"))
+    else:
+        start_default = date_literal(default_range(as_of, rules.dashboard_days)[0])
     span = incidents.agg(F.min("created_date").alias("a"), F.max("created_date").alias("b"))
     first_day = span.select("a").scalar()
     last_day = span.select("b").scalar()
-    start = F.greatest(F.coalesce(F.col("date_from"), date_literal(start_default)), first_day)
+    start = F.greatest(F.coalesce(F.col("date_from"), start_default, first_day), first_day)
     end = F.least(F.coalesce(F.col("date_to"), date_literal(end_default)), F.date_add(last_day, 1))
     dates = F.when(start < end, F.sequence(start, F.date_sub(end, 1)))
     return filters.select("filter_id", F.explode(dates).alias("created_date"))
