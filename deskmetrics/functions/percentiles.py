@@ -17,8 +17,11 @@ buffer:
    around ``p·(n-1)`` and interpolates linearly between them, exactly as
    ``percentile`` / ``percentile_cont`` do.
 
-If a sketch ever failed to bracket a rank, that group and percentile is
-recomputed with its whole range, so the result is exact in every case.
+The sketch's rank error is at most n/accuracy, so a bracket of half-width
+``bracket`` >= 1/accuracy + 2/n always contains both ranks; the defaults
+give twice that margin for every group above ``small_group_rows``.  Should
+the bound ever be broken, the job fails with an error rather than return an
+inexact value.
 """
 
 from __future__ import annotations
@@ -73,27 +76,24 @@ def exact_percentiles(
         F.percentile_approx("_v", bounds, accuracy).alias("_q"),
     )
 
-    def brackets(small_limit: int | None) -> list[Column]:
+    def brackets(small_limit: int) -> list[tuple[Column, Column]]:
         out = []
         for i in range(len(probs)):
-            whole = F.col("_n") <= F.lit(small_limit) if small_limit is not None else F.lit(True)
+            # The bracket is only guaranteed when (bracket - 1/accuracy)·n >= 2.
+            margin = bracket - 1.0 / accuracy
+            whole = (F.col("_n") <= F.lit(small_limit)) | (F.col("_n") * F.lit(margin) < F.lit(2.0))
             lo = F.when(whole, F.lit(float("-inf"))).otherwise(F.col("_q")[2 * i])
             hi = F.when(whole, F.lit(float("inf"))).otherwise(F.col("_q")[2 * i + 1])
             out.append((lo, hi))
         return out
 
-    first = _select_ranks(vals, stats, keys, probs, brackets(small_group_rows))
-    missed = first.where(F.col("_val").isNull()).select(*keys, "_i")
-    # Whole-range retry for any (group, percentile) whose bracket missed its ranks.
-    retry_stats = join_null_safe(stats, missed, keys)
-    retry = _select_ranks(vals, retry_stats, keys, probs, brackets(None), only_index=True)
-    found = first.where(F.col("_val").isNotNull()).unionByName(retry)
-
-    return (
-        found.groupBy(*keys)
-        .pivot("_i", list(range(len(probs))))
-        .agg(F.first("_val"))
-        .select(*keys, *[F.col(str(i)).alias(names[i]) for i in range(len(probs))])
+    found = _select_ranks(vals, stats, keys, probs, brackets(small_group_rows))
+    checked = F.when(
+        F.col("_val").isNull(),
+        F.raise_error(F.lit("percentile bracket missed its ranks; raise the accuracy or the bracket")),
+    ).otherwise(F.col("_val"))
+    return found.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_i") == F.lit(i), checked)).alias(names[i]) for i in range(len(probs))]
     )
 
 
@@ -105,30 +105,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def _select_ranks(vals: DataFrame, stats: DataFrame, keys: list[str], probs: Sequence[float],
-                  bounds: list[tuple[Column, Column]], only_index: bool = False) -> DataFrame:
+                  bounds: list[tuple[Column, Column]]) -> DataFrame:
     """Values at ranks floor/ceil of p·(n-1) per group and percentile index ``_i``.
 
     ``_val`` is NULL where the bracket did not contain both ranks.
     """
     cols = [F.col(k) for k in keys]
-    if only_index:
-        # stats carries the index to retry; keep only that percentile's element.
-        elems = [
-            F.when((F.col("_i") == F.lit(i)),
-                   F.struct(F.lit(i).alias("i"), F.col("_v").alias("cv")))
-            for i in range(len(probs))
-        ]
-        stats_cols = ["_n", "_i"]
-    else:
-        elems = []
-        for i, (lo, hi) in enumerate(bounds):
-            # Values below the bracket keep a NULL value so they collapse into one count.
-            elems.append(
-                F.when(F.col("_v") <= hi,
-                       F.struct(F.lit(i).alias("i"),
-                                F.when(F.col("_v") >= lo, F.col("_v")).alias("cv")))
-            )
-        stats_cols = ["_n", "_q"]
+    elems = []
+    for i, (lo, hi) in enumerate(bounds):
+        # Values below the bracket keep a NULL value so they collapse into one count.
+        elems.append(
+            F.when(F.col("_v") <= hi,
+                   F.struct(F.lit(i).alias("i"),
+                            F.when(F.col("_v") >= lo, F.col("_v")).alias("cv")))
+        )
+    stats_cols = ["_n", "_q"]
     joined = join_null_safe(vals, stats.select(*keys, *stats_cols), keys)
     exploded = joined.select(
         *cols, "_n",

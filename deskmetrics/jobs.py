@@ -19,6 +19,7 @@ from deskmetrics.operators import dashboard as D
 from deskmetrics.operators import quality as Q
 from deskmetrics.operators import reports as REP
 from deskmetrics.operators import history as H
+from deskmetrics.operators.daily import daily_counts
 from deskmetrics.operators.daily import daily_kpis as build_daily
 from deskmetrics.operators.groups import group_leaderboard as leaderboard
 from deskmetrics.operators.groups import group_performance as build_groups
@@ -55,8 +56,14 @@ def daily_table(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_O
     return build_daily(incident_table(spark, folder, as_of), as_of)
 
 
-def group_table(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return build_groups(incident_table(spark, folder, as_of), as_of)
+def group_table(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
+                with_percentiles: bool = True) -> DataFrame:
+    return build_groups(incident_table(spark, folder, as_of), as_of, with_percentiles=with_percentiles)
+
+
+def daily_count_table(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The daily table without percentile columns, for reports that do not show them."""
+    return daily_counts(incident_table(spark, folder, as_of), as_of)
 
 
 # --- models ---------------------------------------------------------------
@@ -98,17 +105,17 @@ def staging_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_daily_volume(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each creation date's volume and SLA compliance, newest first."""
-    return daily_table(spark, folder, as_of).select(
+    return daily_count_table(spark, folder, as_of).select(
         "created_date", "total_incidents", "sla_compliance_pct"
     ).orderBy(F.col("created_date").desc())
 
 
 def group_leaderboard(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return leaderboard(group_table(spark, folder, as_of))
+    return leaderboard(group_table(spark, folder, as_of, with_percentiles=False))
 
 
 def top_groups(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return first_page(group_table(spark, folder, as_of))
+    return first_page(group_table(spark, folder, as_of, with_percentiles=False))
 
 
 # --- reports over the raw and staged tables -------------------------------------
@@ -163,19 +170,19 @@ def open_ticket_aging(spark: SparkSession, folder: str, as_of: datetime = DEFAUL
 # --- dashboard charts ---------------------------------------------------------
 
 def volume_trend(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return D.volume_trend(daily_table(spark, folder, as_of), as_of)
+    return D.volume_trend(daily_count_table(spark, folder, as_of), as_of)
 
 
 def sla_headline(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return D.sla_headline(daily_table(spark, folder, as_of), as_of)
+    return D.sla_headline(daily_count_table(spark, folder, as_of), as_of)
 
 
 def fcr_headline(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return D.fcr_headline(daily_table(spark, folder, as_of), as_of)
+    return D.fcr_headline(daily_count_table(spark, folder, as_of), as_of)
 
 
 def weekly_sla_trend(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return D.weekly_sla_trend(daily_table(spark, folder, as_of), as_of)
+    return D.weekly_sla_trend(daily_count_table(spark, folder, as_of), as_of)
 
 
 def priority_distribution(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -246,28 +253,35 @@ def validate_sla(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_
     return Q.validate_sla(staged_table(spark, folder, as_of))
 
 
-def refresh_tables(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    raw = raw_table(spark, folder)
+def refresh_tables(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
+                   job: str = "refresh_tables") -> dict[str, DataFrame]:
+    """The tables of one refresh, written once under a run folder and read back.
+
+    Checks that touch every table then scan stored Parquet instead of
+    re-deriving the staging chain for each check.
+    """
+    out = run_dir(spark, job)
+    raw = replace_table(raw_table(spark, folder), os.path.join(out, "raw"))
     staged = build_staged(raw, as_of)
-    incidents = build_incidents(staged, as_of)
+    incidents = replace_table(build_incidents(staged, as_of), os.path.join(out, "incidents"))
     return {
         "raw": raw,
         "staged": staged,
         "incidents": incidents,
-        "daily": build_daily(incidents, as_of),
-        "groups": build_groups(incidents, as_of),
+        "daily": replace_table(build_daily(incidents, as_of), os.path.join(out, "daily")),
+        "groups": replace_table(build_groups(incidents, as_of), os.path.join(out, "groups")),
     }
 
 
 def reconcile_counts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    t = refresh_tables(spark, folder, as_of)
+    t = refresh_tables(spark, folder, as_of, "reconcile_counts")
     return Q.reconcile_counts(t["staged"], t["incidents"], t["daily"], t["groups"])
 
 
 def quality_report(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
                    strict: bool = False) -> DataFrame:
     """The 36 assertions over one refresh's tables; raises only in strict mode."""
-    report = Q.quality_report(refresh_tables(spark, folder, as_of))
+    report = Q.quality_report(refresh_tables(spark, folder, as_of, "quality_report"))
     rows = report.collect()
     Q.enforce(rows, strict)
     return spark.createDataFrame(rows, report.schema)

@@ -17,6 +17,8 @@ from deskmetrics.functions.expressions import count_where, is_closed, is_open, n
 from deskmetrics.functions.percentiles import exact_percentiles, join_null_safe
 from deskmetrics.rules import DEFAULT_AS_OF
 
+PERCENTILE_COLUMNS = ("median_resolution_time_hours", "p90_resolution_time_hours")
+
 DAILY_COLUMNS = [
     "created_date", "created_year", "created_month", "created_week", "weekend_flag",
     "total_incidents", "incidents_closed", "incidents_open", "critical_incidents",
@@ -54,6 +56,13 @@ def daily_kpis(incidents: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFra
     The FCR and same-day rates count rows in any state over closed rows, so
     they can exceed 100 — the published definition, kept on purpose.
     """
+    pcts = closed_percentiles(incidents, ["created_date"])
+    counts = daily_counts(incidents, as_of)
+    return join_null_safe(counts, pcts, ["created_date"], "left").select(*DAILY_COLUMNS)
+
+
+def daily_counts(incidents: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The daily table without the two percentile columns (one aggregation, no percentile pass)."""
     level = F.col("priority_level")
     cat = F.col("category")
     sla = F.col("sla_status")
@@ -87,8 +96,7 @@ def daily_kpis(incidents: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFra
             "off_hours_incidents"
         ),
     )
-    pcts = closed_percentiles(incidents, ["created_date"])
-    out = join_null_safe(counts, pcts, ["created_date"], "left").select(
+    out = counts.select(
         "*",
         pct("sla_met_count", "sla_applicable_count").alias("sla_compliance_pct"),
         pct("fcr_count", "incidents_closed").alias("fcr_rate_pct"),
@@ -100,4 +108,4 @@ def daily_kpis(incidents: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFra
         ),
         ntz_literal(as_of).alias("refreshed_at"),
     )
-    return out.select(*DAILY_COLUMNS)
+    return out.select(*[c for c in DAILY_COLUMNS if c not in PERCENTILE_COLUMNS])

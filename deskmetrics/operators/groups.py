@@ -24,7 +24,7 @@ from deskmetrics.functions.expressions import (
     pct,
 )
 from deskmetrics.functions.percentiles import join_null_safe
-from deskmetrics.operators.daily import closed_hours, closed_percentiles
+from deskmetrics.operators.daily import PERCENTILE_COLUMNS, closed_hours, closed_percentiles
 from deskmetrics.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 
 GROUP_COLUMNS = [
@@ -42,8 +42,12 @@ GROUP_COLUMNS = [
 
 
 def group_performance(incidents: DataFrame, as_of: datetime = DEFAULT_AS_OF,
-                      rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per named support group with at least ``rules.min_group_rows`` rows."""
+                      rules: Rules = DEFAULT_RULES, with_percentiles: bool = True) -> DataFrame:
+    """One row per named support group with at least ``rules.min_group_rows`` rows.
+
+    ``with_percentiles=False`` leaves out the median and 90th-percentile
+    columns (and their extra pass) for reports that do not show them.
+    """
     assigned = incidents.where(F.col("assignment_group").isNotNull())
     closed = is_closed("current_state")
     level = F.col("priority_level")
@@ -68,11 +72,13 @@ def group_performance(incidents: DataFrame, as_of: datetime = DEFAULT_AS_OF,
         F.min("created_date").alias("first_incident_date"),
         F.max("created_date").alias("last_incident_date"),
     )
-    pcts = closed_percentiles(assigned, ["assignment_group"])
     spec = C.primary_specialization(
         {label: F.col(f"{prefix}_incidents") for _v, prefix, label in R.TRACKED_CATEGORIES}
     )
-    scored = join_null_safe(counts, pcts, ["assignment_group"], "left").select(
+    if with_percentiles:
+        counts = join_null_safe(counts, closed_percentiles(assigned, ["assignment_group"]),
+                                ["assignment_group"], "left")
+    scored = counts.select(
         "*",
         pct("incidents_resolved", "total_assigned_incidents").alias("resolution_rate_pct"),
         pct("_sla_met", "_sla_applicable").alias("sla_compliance_pct"),
@@ -95,9 +101,8 @@ def group_performance(incidents: DataFrame, as_of: datetime = DEFAULT_AS_OF,
         ntz_literal(as_of).alias("refreshed_at"),
     )
     kept = ranked.where(F.col("total_assigned_incidents") >= F.lit(rules.min_group_rows))
-    return kept.select(
-        *[F.col(c).cast("long") if c.endswith("_rank") else F.col(c) for c in GROUP_COLUMNS]
-    )
+    columns = [c for c in GROUP_COLUMNS if with_percentiles or c not in PERCENTILE_COLUMNS]
+    return kept.select(*[F.col(c).cast("long") if c.endswith("_rank") else F.col(c) for c in columns])
 
 
 def group_leaderboard(groups: DataFrame) -> DataFrame:

@@ -45,16 +45,6 @@ def test_matches_brute_force(spark, small_group_rows):
         assert got[g][1] == pytest.approx(brute(values, 0.9), rel=1e-12, abs=1e-12)
 
 
-def test_forced_bracket_miss_is_retried(spark):
-    # A bracket of zero width around each rank misses for most groups; the retry must fix them.
-    rows = [("x", float(i % 97)) for i in range(5000)] + [("y", float(i)) for i in range(3)]
-    df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r["p"] for r in exact_percentiles(
-        df, ["g"], "v", [0.9], ["p"], small_group_rows=0, bracket=0.0, accuracy=10).collect()}
-    assert got["x"] == pytest.approx(brute([v for g, v in rows if g == "x"], 0.9))
-    assert got["y"] == pytest.approx(brute([0.0, 1.0, 2.0], 0.9))
-
-
 def test_whole_table(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "v double")
     got = exact_percentiles(df, [], "v", [0.5, 0.9], ["m", "p"]).collect()[0]
