@@ -35,7 +35,9 @@ DEFAULT_ACCURACY = 10_000
 # Bracket half-width in quantile units: at least the sketch's rank error
 # (1/accuracy) plus two ranks for every group above ``small_group_rows``.
 DEFAULT_BRACKET = 5e-4
-DEFAULT_SMALL_GROUP_ROWS = 10_000
+# Groups up to this many values may use a buffering aggregate (about 32 MB
+# per group at most); larger ones use the bracket method.
+DEFAULT_SMALL_GROUP_ROWS = 1_000_000
 
 
 def exact_percentiles(
@@ -48,20 +50,32 @@ def exact_percentiles(
     accuracy: int = DEFAULT_ACCURACY,
     bracket: float = DEFAULT_BRACKET,
     small_group_rows: int = DEFAULT_SMALL_GROUP_ROWS,
+    strategy: str = "auto",
 ) -> DataFrame:
     """Per group of ``keys``: one column per probability with the exact
     linearly interpolated percentile of the non-NULL ``value``s.
 
     Groups without any non-NULL value are absent; join the result to the
     group table with a left join to get NULLs for them.
+
+    ``strategy``: ``"bracket"`` always uses the bounded method above;
+    ``"buffer"`` uses Spark's ``percentile`` aggregate; ``"auto"`` first
+    finds the largest group (one small aggregation) and uses ``percentile``
+    only when no group holds more than ``small_group_rows`` values, so no
+    buffer can grow with the data.
     """
+    if strategy == "auto":
+        largest = _largest_group(df, list(keys), value)
+        strategy = "buffer" if largest <= small_group_rows else "bracket"
+    if strategy == "buffer":
+        return _buffered_percentiles(df, list(keys), value, probs, names)
     keys = list(keys)
     value = F.col(value) if isinstance(value, str) else value
     if not keys:
         # A whole-table percentile: one constant key keeps every join an equi-join.
         out = exact_percentiles(
             df.withColumn("_all", F.lit(0)), ["_all"], value, probs, names,
-            accuracy=accuracy, bracket=bracket, small_group_rows=small_group_rows,
+            accuracy=accuracy, bracket=bracket, small_group_rows=small_group_rows, strategy="bracket",
         )
         return out.drop("_all")
     vals = df.select(*[F.col(k) for k in keys], value.cast("double").alias("_v")).where(
@@ -97,6 +111,23 @@ def exact_percentiles(
     )
 
 
+def _largest_group(df: DataFrame, keys: list[str], value: str | Column) -> int:
+    """Non-NULL values in the largest group (0 when there are none)."""
+    value = F.col(value) if isinstance(value, str) else value
+    sizes = df.where(value.isNotNull()).groupBy(*[F.col(k) for k in keys]).agg(F.count("*").alias("_n"))
+    return sizes.agg(F.max("_n")).first()[0] or 0
+
+
+def _buffered_percentiles(df: DataFrame, keys: list[str], value: str | Column, probs: Sequence[float],
+                          names: Sequence[str]) -> DataFrame:
+    """Spark's exact ``percentile`` aggregate; only for groups known to be small."""
+    value = F.col(value) if isinstance(value, str) else value
+    out = df.where(value.isNotNull()).groupBy(*[F.col(k) for k in keys]).agg(
+        F.percentile(value.cast("double"), [float(p) for p in probs]).alias("_p")
+    )
+    return out.select(*keys, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL; the key columns appear once."""
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])

@@ -9,6 +9,7 @@ the caller sees what a downstream reader would see.
 from __future__ import annotations
 
 import os
+import weakref
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,17 +40,31 @@ from deskmetrics.sources.handoff import load_raw, replace_table, write_csv, writ
 
 
 # --- shared derivations ---------------------------------------------------
+# The derived tables are lazy plans; building one issues many calls to the
+# JVM, so a session reuses the plan object for the same folder and as_of.
+# Each job still executes its whole plan over the whole tables.
+
+_PLANS: "weakref.WeakKeyDictionary[SparkSession, dict]" = weakref.WeakKeyDictionary()
+
+
+def _reuse(spark: SparkSession, key: tuple, build):
+    plans = _PLANS.setdefault(spark, {})
+    if key not in plans:
+        plans[key] = build()
+    return plans[key]
+
 
 def raw_table(spark: SparkSession, folder: str) -> DataFrame:
-    return X.raw_tickets(spark, folder)
+    return _reuse(spark, ("raw", folder), lambda: X.raw_tickets(spark, folder))
 
 
 def staged_table(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return build_staged(raw_table(spark, folder), as_of)
+    return _reuse(spark, ("staged", folder, as_of), lambda: build_staged(raw_table(spark, folder), as_of))
 
 
 def incident_table(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return build_incidents(staged_table(spark, folder, as_of), as_of)
+    return _reuse(spark, ("incidents", folder, as_of),
+                  lambda: build_incidents(staged_table(spark, folder, as_of), as_of))
 
 
 def daily_table(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -63,7 +78,8 @@ def group_table(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_O
 
 def daily_count_table(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The daily table without percentile columns, for reports that do not show them."""
-    return daily_counts(incident_table(spark, folder, as_of), as_of)
+    return _reuse(spark, ("daily_counts", folder, as_of),
+                  lambda: daily_counts(incident_table(spark, folder, as_of), as_of))
 
 
 # --- models ---------------------------------------------------------------
@@ -476,7 +492,7 @@ def dashboard_refresh(spark: SparkSession, folder: str, as_of: datetime = DEFAUL
     out = run_dir(spark, "dashboard_refresh")
     stored = replace_table(incidents, os.path.join(out, "incidents"))
     charts = refresh_dashboard(
-        spark, stored, build_daily(stored, as_of), build_groups(stored, as_of),
-        X.read_table(spark, folder, "saved_filters"), as_of,
+        spark, stored, daily_counts(stored, as_of), build_groups(stored, as_of, with_percentiles=False),
+        X.read_table(spark, folder, "saved_filters"), as_of, work_dir=out,
     )
     return replace_table(charts, os.path.join(out, "charts"))

@@ -1,16 +1,22 @@
 """Recompute the data behind all twelve dashboard charts for every current selection.
 
 Each chart is shown once with its default selection and once per saved
-selection of that chart.  Selections are expanded into the creation dates
-they cover and equi-joined with the incident (or daily) table, so every
-chart's data for every selection comes from one grouped aggregation keyed by
-(selection, chart key).  Daily charts take only the date range; priority
-and category selections apply to incident charts.  The result is one long
-table: chart, filter_id (NULL for the default view), label, count, value.
+selection of that chart.  The incident table is first reduced to count
+cells keyed by the labels the charts use (creation date, priority level,
+category, hour, close code, state class, business-hours flag, aging
+bucket); the number of cells is bounded by the date span and the label
+domains, not by the row count.  Selections are expanded into the creation
+dates they cover and equi-joined with the cells, so each chart is one small
+aggregation keyed by (selection, chart label).  Only the histogram needs the
+hours themselves, and only for its own selections.  Daily charts take the
+date range alone; priority and category selections apply to incident
+charts.  The result is one long table:
+chart, filter_id (NULL for the default view), label, count, value.
 """
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +26,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from deskmetrics.functions.expressions import is_closed, is_open, pct
 from deskmetrics.operators import dashboard as D
 from deskmetrics.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
+from deskmetrics.sources.handoff import replace_table
 
 # Charts and the default length of their date range in days (NULL: no range).
 CHARTS = {
@@ -38,10 +45,14 @@ CHARTS = {
 }
 
 OUTPUT_COLUMNS = ["chart", "filter_id", "label", "count", "value"]
+CELL_KEYS = [
+    "created_date", "priority_level", "category", "created_hour", "close_code", "_closed", "_open",
+    "created_during_business_hours", "aging_bucket",
+]
 
 
 def chart_selections(spark: SparkSession, saved: DataFrame) -> DataFrame:
-    """Saved selections plus one default selection (filter_id NULL) per chart."""
+    """Saved selections plus one default selection (filter_id NULL) per chart, keyed by ``_sel``."""
     schema = StructType([StructField("chart", StringType()), StructField("default_days", LongType())])
     charts = spark.createDataFrame([(c, d) for c, d in CHARTS.items()], schema)
     defaults = charts.select(
@@ -52,12 +63,21 @@ def chart_selections(spark: SparkSession, saved: DataFrame) -> DataFrame:
     )
     selections = saved.select("filter_id", "chart", "date_from", "date_to", "priority_levels", "categories")
     return selections.unionByName(defaults).join(charts, "chart", "inner").select(
-        # The default view gets its own key so it can be joined like a saved selection.
-        F.coalesce("filter_id", -F.hash("chart").cast("long") - F.lit(1)).alias("_sel"),
+        # The default view of a chart gets its own negative key.
+        F.coalesce("filter_id", -F.abs(F.hash("chart")).cast("long") - F.lit(1)).alias("_sel"),
         "filter_id", "chart", "date_from", "date_to", "priority_levels", "categories", "default_days",
     )
 
 
+def incident_cells(incidents: DataFrame) -> DataFrame:
+    """Incident counts per combination of the labels the charts group or filter by."""
+    return incidents.select(
+        "created_date", "priority_level", "category", "created_hour", "close_code",
+        is_closed("current_state").alias("_closed"), is_open("current_state").alias("_open"),
+        "created_during_business_hours", "aging_bucket",
+    ).groupBy(*CELL_KEYS).agg(F.count("*").alias("n"))
+
+
 def _long(df: DataFrame, chart: str, label: Column, count: Column | None, value: Column | None) -> DataFrame:
     return df.select(
         F.lit(chart).alias("chart"), "filter_id",
@@ -67,43 +87,53 @@ def _long(df: DataFrame, chart: str, label: Column, count: Column | None, value:
     )
 
 
+def _as_filters(sel: DataFrame) -> DataFrame:
+    return sel.select(F.col("_sel").alias("filter_id"), "date_from", "date_to", "priority_levels",
+                      "categories", "default_days")
+
+
 def dashboard_refresh(spark: SparkSession, incidents: DataFrame, daily: DataFrame, groups: DataFrame,
                       saved: DataFrame, as_of: datetime = DEFAULT_AS_OF,
-                      rules: Rules = DEFAULT_RULES) -> DataFrame:
+                      rules: Rules = DEFAULT_RULES, work_dir: str | None = None) -> DataFrame:
+    """All chart rows for all selections.  With ``work_dir``, the selection-tagged
+    cells and days are written there once and every chart reads them back."""
     sel = chart_selections(spark, saved)
     ids = sel.select("_sel", "filter_id", "chart")
-    # Incident rows per selection (priority and category lists applied).
-    tagged = D.selection_matches(
-        sel.select(F.col("_sel").alias("filter_id"), "date_from", "date_to", "priority_levels",
-                   "categories", "default_days"),
-        incidents, as_of, rules,
-    ).withColumnRenamed("filter_id", "_sel").join(ids, "_sel")
-    # Daily rows per selection (date range only).
-    dated = D.selection_dates(
-        sel.select(F.col("_sel").alias("filter_id"), "date_from", "date_to", "default_days"),
-        daily, as_of, rules,
-    ).withColumnRenamed("filter_id", "_sel")
-    days = daily.join(dated, "created_date").join(ids, "_sel")
+    cells = incident_cells(incidents)
+    tagged = D.selection_matches(_as_filters(sel), cells, as_of, rules).withColumnRenamed(
+        "filter_id", "_sel").join(ids, "_sel")
+    dated = D.selection_dates(_as_filters(sel), daily, as_of, rules).withColumnRenamed("filter_id", "_sel")
+    days = daily.select("created_date", "created_week", "total_incidents", "sla_compliance_pct",
+                        "fcr_rate_pct").join(dated, "created_date").join(ids, "_sel")
+    if work_dir is not None:
+        tagged = replace_table(tagged, os.path.join(work_dir, "tagged_cells"))
+        days = replace_table(days, os.path.join(work_dir, "tagged_days"))
 
     def of(df: DataFrame, chart: str) -> DataFrame:
         return df.where(F.col("chart") == F.lit(chart))
 
+    def summed(df: DataFrame, chart: str, key: str) -> DataFrame:
+        return of(df, chart).groupBy("_sel", "filter_id", key).agg(F.sum("n").alias("n"))
+
     def shares(df: DataFrame, chart: str, key: str) -> DataFrame:
-        counts = of(df, chart).groupBy("_sel", "filter_id", key).agg(F.count("*").alias("n"))
+        counts = summed(df, chart, key)
         totals = counts.groupBy("_sel").agg(F.sum("n").alias("t"))
         return _long(counts.join(totals, "_sel"), chart, F.col(key), F.col("n"), pct("n", "t"))
 
     def counts_only(df: DataFrame, chart: str, key: str) -> DataFrame:
-        counts = of(df, chart).groupBy("_sel", "filter_id", key).agg(F.count("*").alias("n"))
-        return _long(counts, chart, F.col(key), F.col("n"), None)
+        return _long(summed(df, chart, key), chart, F.col(key), F.col("n"), None)
+
+    histogram_sel = sel.where(F.col("chart") == F.lit("resolution_histogram"))
+    histogram_rows = D.selection_matches(_as_filters(histogram_sel), incidents, as_of, rules).withColumnRenamed(
+        "filter_id", "_sel").join(ids, "_sel")
 
     parts = [
         shares(tagged, "priority_distribution", "priority_level"),
-        shares(tagged.where(is_open("current_state")), "aging_distribution", "aging_bucket"),
+        shares(tagged.where(F.col("_open")), "aging_distribution", "aging_bucket"),
         shares(tagged, "business_hours_split", "created_during_business_hours"),
         counts_only(tagged, "category_distribution", "category"),
         counts_only(tagged, "hourly_pattern", "created_hour"),
-        counts_only(tagged.where(is_closed("current_state")), "close_code_distribution", "close_code"),
+        counts_only(tagged.where(F.col("_closed")), "close_code_distribution", "close_code"),
         _long(of(days, "volume_trend"), "volume_trend", F.col("created_date"), F.col("total_incidents"), None),
         _long(of(days, "sla_headline").groupBy("_sel", "filter_id").agg(F.avg("sla_compliance_pct").alias("v")),
               "sla_headline", F.lit(None), None, F.col("v")),
@@ -111,13 +141,14 @@ def dashboard_refresh(spark: SparkSession, incidents: DataFrame, daily: DataFram
               "fcr_headline", F.lit(None), None, F.col("v")),
         _long(of(days, "weekly_sla_trend").groupBy("_sel", "filter_id", "created_week").agg(
             F.avg("sla_compliance_pct").alias("v")), "weekly_sla_trend", F.col("created_week"), None, F.col("v")),
-        _histograms(of(tagged, "resolution_histogram"), rules.histogram_bins),
+        _histograms(histogram_rows, rules.histogram_bins),
         _top_groups(groups, ids, rules.top_groups),
     ]
+    # Every part has the output columns in the same order, so a positional union suffices.
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*OUTPUT_COLUMNS)
+        out = out.union(p)
+    return out
 
 
 def _histograms(tagged: DataFrame, bins: int) -> DataFrame:

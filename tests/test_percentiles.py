@@ -28,12 +28,13 @@ def _rows(seed):
     return rows
 
 
-@pytest.mark.parametrize("small_group_rows", [10_000, 0])
-def test_matches_brute_force(spark, small_group_rows):
+@pytest.mark.parametrize("strategy,small_group_rows",
+                         [("bracket", 10_000), ("bracket", 0), ("buffer", 10_000), ("auto", 10_000), ("auto", 100)])
+def test_matches_brute_force(spark, strategy, small_group_rows):
     rows = _rows(7)
     df = spark.createDataFrame(rows, "g string, v double")
     got = exact_percentiles(df, ["g"], "v", [0.5, 0.9], ["p50", "p90"],
-                            small_group_rows=small_group_rows).collect()
+                            small_group_rows=small_group_rows, strategy=strategy).collect()
     got = {r["g"]: (r["p50"], r["p90"]) for r in got}
     groups = {}
     for g, v in rows:
