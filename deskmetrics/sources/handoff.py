@@ -51,10 +51,31 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def load_raw(spark: SparkSession, extract: DataFrame, handoff_path: str, table_path: str) -> DataFrame:
-    """Extract → CSV hand-off → typed raw table, replaced in full on every run."""
+def create_table_if_absent(spark: SparkSession, name: str, path: str, schema: StructType = RAW_SCHEMA) -> None:
+    """Register an external Parquet table with the typed layout unless it exists."""
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+
+
+def replace_catalog_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace the whole contents of a catalog table (columns by position) and return it."""
+    df.write.insertInto(name, overwrite=True)
+    return df.sparkSession.table(name)
+
+
+def load_raw(spark: SparkSession, extract: DataFrame, handoff_path: str, table_path: str,
+             table_name: str | None = None) -> DataFrame:
+    """Extract → CSV hand-off → typed raw table, replaced in full on every run.
+
+    With ``table_name`` the raw table is a catalog table at ``table_path``,
+    created with the typed layout if absent; otherwise a Parquet folder.
+    """
     write_csv(extract, handoff_path)
     staged = conform_raw(read_csv(spark, handoff_path))
-    table = replace_table(staged, table_path)
+    if table_name is None:
+        table = replace_table(staged, table_path)
+    else:
+        create_table_if_absent(spark, table_name, table_path)
+        table = replace_catalog_table(staged, table_name)
     log.info("loaded %d rows into the raw table", table.count())
     return table
