@@ -25,24 +25,34 @@ from deskmetrics.sources.exports import raw_sheet_rows
 SNAPSHOT_COLUMNS = [c for c in EXPORT_COLUMNS if c != "inc_number"]
 
 
+def _manifest(files: DataFrame) -> DataFrame:
+    return files.select(F.col("file_name").alias("export_file"), "exported_at")
+
+
 def snapshot_rows(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Raw Data rows with a ticket number whose file is in the manifest, with ``exported_at``.
 
     The manifest side is one row per file; adaptive execution broadcasts it
     when small and otherwise splits skewed file partitions of the join.
     """
-    manifest = files.select(F.col("file_name").alias("export_file"), "exported_at")
     known = raw_sheet_rows(rows).where(F.col("inc_number").isNotNull())
-    return known.select("export_file", *EXPORT_COLUMNS).join(manifest, "export_file", "inner")
+    return known.select("export_file", *EXPORT_COLUMNS).join(_manifest(files), "export_file", "inner")
 
 
 def ticket_snapshots(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per (ticket number, file): the snapshot, with its row count in that file."""
-    joined = snapshot_rows(rows, files)
-    return joined.groupBy("inc_number", "export_file", "exported_at").agg(
+    """One row per (ticket number, file): the snapshot, with its row count in that file.
+
+    Rows are collapsed per (number, file) before the manifest join, so copies
+    and large files are reduced map side before anything is shuffled.
+    """
+    known = raw_sheet_rows(rows).where(F.col("inc_number").isNotNull())
+    per_file = known.groupBy("inc_number", "export_file").agg(
         F.max(F.struct(*[F.col(c) for c in SNAPSHOT_COLUMNS])).alias("_s"),
         F.count("*").alias("_rows"),
-    ).select("inc_number", "export_file", "exported_at", "_rows", "_s.*")
+    )
+    return per_file.join(_manifest(files), "export_file", "inner").select(
+        "inc_number", "export_file", "exported_at", "_rows", "_s.*"
+    )
 
 
 def snapshot_order() -> Window:
@@ -56,17 +66,18 @@ def _differs(a: Column, b: Column) -> Column:
 def current_tickets(rows: DataFrame, files: DataFrame) -> DataFrame:
     """One current row per ticket number: the snapshot of the latest export wins.
 
-    Ties on ``exported_at`` go to the larger file name.  A single
-    aggregation (``max_by`` merges partial results), so late-delivered older
-    files can never overwrite newer states, whatever the processing order.
+    Ties on ``exported_at`` go to the larger file name.  One aggregation over
+    the per-file snapshots (``max_by`` merges partial results), so
+    late-delivered older files can never overwrite newer states, whatever the
+    processing order.
     """
-    joined = snapshot_rows(rows, files)
-    return joined.groupBy("inc_number").agg(
+    snaps = ticket_snapshots(rows, files)
+    return snaps.groupBy("inc_number").agg(
         F.max_by(
             F.struct(*[F.col(c) for c in SNAPSHOT_COLUMNS], "export_file", "exported_at"),
             F.struct("exported_at", "export_file"),
         ).alias("_w"),
-        F.count("*").alias("snapshot_count"),
+        F.sum("_rows").cast("long").alias("snapshot_count"),
     ).select("inc_number", "_w.*", "snapshot_count")
 
 
@@ -137,9 +148,10 @@ def group_reassignment_flows(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 def first_export_lag(rows: DataFrame, files: DataFrame) -> DataFrame:
     """How long after creation each ticket first appeared in an export."""
-    joined = snapshot_rows(rows, files)
-    out = joined.groupBy("inc_number").agg(
-        F.min("inc_sys_created_on").alias("created_at"),
+    known = raw_sheet_rows(rows).where(F.col("inc_number").isNotNull())
+    per_file = known.groupBy("inc_number", "export_file").agg(F.min("inc_sys_created_on").alias("_created"))
+    out = per_file.join(_manifest(files), "export_file", "inner").groupBy("inc_number").agg(
+        F.min("_created").alias("created_at"),
         F.min("exported_at").alias("first_exported_at"),
     )
     return out.select("*", hours_between("created_at", "first_exported_at").alias("lag_hours"))
