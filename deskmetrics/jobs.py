@@ -496,3 +496,10 @@ def dashboard_refresh(spark: SparkSession, folder: str, as_of: datetime = DEFAUL
         X.read_table(spark, folder, "saved_filters"), as_of, work_dir=out,
     )
     return replace_table(charts, os.path.join(out, "charts"))
+
+
+def sla_breach_watchlist(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Open tickets by their newest export, with SLA target, hours open and hours left."""
+    rows, files = _rows_and_files(spark, folder)
+    current = X.add_resolution_hours(H.current_tickets(rows, files).select("export_file", *X.EXPORT_COLUMNS))
+    return B.sla_breach_watchlist(build_staged(X.conform_raw(current), as_of), as_of)

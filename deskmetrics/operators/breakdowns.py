@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskmetrics.functions.expressions import count_where, is_closed, is_open, pct
+from datetime import datetime
+
+from deskmetrics.functions.expressions import count_where, hours_between, is_closed, is_open, ntz_literal, pct
 from deskmetrics.functions.percentiles import exact_percentiles, join_null_safe
 from deskmetrics.operators.daily import closed_hours
+from deskmetrics.rules import DEFAULT_RULES, Rules
 
 DEFAULT_APPROX_ACCURACY = 10_000
 
@@ -189,3 +192,26 @@ def approx_daily_resolution_percentiles(incidents: DataFrame) -> DataFrame:
 
 def approx_group_resolution_percentiles(incidents: DataFrame) -> DataFrame:
     return approx_closed_percentiles(incidents.where(F.col("assignment_group").isNotNull()), ["assignment_group"])
+
+
+def sla_breach_watchlist(current_staged: DataFrame, as_of: datetime,
+                         rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Open tickets (one current row per ticket) with their SLA target, hours open and hours left.
+
+    ``current_staged`` is the staged layout of the current-ticket table, so a
+    ticket exported many times appears once.  Tickets with an unknown
+    priority have no target and are listed with NULL hours left.
+    """
+    target = None
+    for level, hours in rules.sla_targets:
+        target = (F.when if target is None else target.when)(F.col("priority_level") == level, F.lit(float(hours)))
+    opened = hours_between("created_at", ntz_literal(as_of))
+    out = current_staged.where(is_open("current_state")).select(
+        "incident_number", "assignment_group", "priority_level", "current_state", "created_at",
+        target.alias("sla_target_hours"), opened.alias("hours_open"),
+    )
+    return out.select(
+        "*",
+        (F.col("sla_target_hours") - F.col("hours_open")).alias("hours_left"),
+        F.coalesce(F.col("hours_open") > F.col("sla_target_hours"), F.lit(False)).alias("breached"),
+    )

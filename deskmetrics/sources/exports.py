@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from deskmetrics.functions.expressions import hours_between
 from deskmetrics.schema import EXPORT_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, TEXT_COLUMNS
 
+__all__ = ["EXPORT_COLUMNS", "RAW_SHEET", "add_resolution_hours", "conform_raw", "export_files",
+           "extract_exports", "raw_sheet_rows", "raw_tickets", "read_table", "ticket_rows"]
+
 RAW_SHEET = "Raw Data"
 
 
