@@ -18,15 +18,23 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Streaming state (one row per ticket number for the current-ticket and raw-check
+# streams) lives in RocksDB on local disk instead of the executor heap.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 OUTPUT_DIR_CONF = "deskmetrics.output.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "deskmetrics",
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None, streaming: bool = True) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    conf = {**RECOMMENDED_CONF, **(STREAMING_CONF if streaming else {}), **(extra or {})}
+    for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
