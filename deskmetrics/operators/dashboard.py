@@ -215,9 +215,16 @@ def selection_matches(filters: DataFrame, incidents: DataFrame, as_of: datetime
 
 def saved_filter_counts(filters: DataFrame, incidents: DataFrame, as_of: datetime = DEFAULT_AS_OF,
                         rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Rows and distinct tickets each saved selection matches; selections matching nothing give 0."""
-    matched = selection_matches(filters, incidents, as_of, rules).groupBy("filter_id").agg(
-        F.count("*").alias("matched_rows"),
+    """Rows and distinct tickets each saved selection matches; selections matching nothing give 0.
+
+    Incidents are first reduced to (date, level, category, ticket) with a row
+    count, so repeated rows of a ticket do not multiply the selection join.
+    """
+    cells = incidents.groupBy("created_date", "priority_level", "category", "incident_number").agg(
+        F.count("*").alias("_rows")
+    )
+    matched = selection_matches(filters, cells, as_of, rules).groupBy("filter_id").agg(
+        F.sum("_rows").alias("matched_rows"),
         F.count_distinct("incident_number").alias("matched_tickets"),
     )
     return filters.select("filter_id", "chart").join(matched, "filter_id", "left").select(

@@ -28,7 +28,9 @@ from deskmetrics.sources.exports import conform_raw, extract_exports, raw_sheet_
 
 log = logging.getLogger(__name__)
 
-DEFAULT_FILES_PER_BATCH = 50
+# Files per batch: each batch costs a few Spark jobs and one ledger record, so
+# backfills over many files want large batches; daily deliveries fit in one.
+DEFAULT_FILES_PER_BATCH = 500
 
 
 def next_batch(ledger: BatchLedger, files: DataFrame, files_per_batch: int) -> DataFrame:
