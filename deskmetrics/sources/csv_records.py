@@ -59,7 +59,7 @@ def _field_at(column: str) -> Column:
     return F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
 
 
-def judge_records(records: DataFrame, use_headers: bool = True) -> DataFrame:
+def assess_records(records: DataFrame, use_headers: bool = True) -> DataFrame:
     """Every non-header record with its parsed columns and a NULL or error ``reason``.
 
     Headers are one row per file; adaptive execution broadcasts them when
@@ -103,17 +103,17 @@ def judge_records(records: DataFrame, use_headers: bool = True) -> DataFrame:
 
 def parse_csv_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good rows, quarantined records) of a set of CSV drops."""
-    judged = judge_records(records)
-    good = judged.where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
-    bad = judged.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    assessed = assess_records(records)
+    good = assessed.where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
+    bad = assessed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     return good, bad
 
 
 def csv_quarantine_summary(records: DataFrame) -> DataFrame:
     """Per file: non-header records, good ones, and the two kinds of error."""
-    judged = judge_records(records)
+    assessed = assess_records(records)
     reason = F.col("reason")
-    return judged.groupBy("file_name").agg(
+    return assessed.groupBy("file_name").agg(
         F.count("*").alias("records"),
         F.count_if(reason.isNull()).cast("long").alias("good_records"),
         F.count_if(reason == F.lit(FIELD_COUNT_ERROR)).cast("long").alias("field_count_errors"),

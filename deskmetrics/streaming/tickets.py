@@ -25,7 +25,7 @@ from deskmetrics.functions.expressions import count_where, is_closed
 from deskmetrics.operators.history import SNAPSHOT_COLUMNS
 from deskmetrics.operators.quality import duration_outlier
 from deskmetrics.operators.staging import stage_incidents
-from deskmetrics.sources.csv_records import PARSED_COLUMNS, QUARANTINE_COLUMNS, judge_records
+from deskmetrics.sources.csv_records import PARSED_COLUMNS, QUARANTINE_COLUMNS, assess_records
 from deskmetrics.sources.exports import add_resolution_hours, conform_raw, extract_exports, raw_sheet_rows
 
 log = logging.getLogger(__name__)
@@ -159,17 +159,17 @@ def streaming_csv_ingest(spark: SparkSession, source: str, schema: StructType, r
                          max_files: int | None = None) -> DataFrame:
     """Parse CSV records as they land: good rows to ``parsed``, bad records to ``quarantine``.
 
-    Each record is judged on its own (standard column order), since a file's
+    Each record is assessed on its own (standard column order), since a file's
     header may arrive in another batch than its records.
     """
     parsed = os.path.join(root, "parsed")
     quarantine = os.path.join(root, "quarantine")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_records(batch, use_headers=False)
-        judged.where(F.col("reason").isNull()).select(*PARSED_COLUMNS).write.mode("overwrite").parquet(
+        assessed = assess_records(batch, use_headers=False)
+        assessed.where(F.col("reason").isNull()).select(*PARSED_COLUMNS).write.mode("overwrite").parquet(
             os.path.join(parsed, f"batch_id={batch_id}"))
-        judged.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
+        assessed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
             os.path.join(quarantine, f"batch_id={batch_id}"))
 
     query = (
