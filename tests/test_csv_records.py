@@ -91,3 +91,19 @@ def test_raw_layout_adds_hours(spark):
     row = csv_as_raw(good).collect()[0]
     assert row["export_file"] == "f.csv"
     assert row["resolution_time_hours"] == pytest.approx(-1.5)
+
+
+def test_merged_sources_keep_every_row(spark, small_dir):
+    from deskmetrics import jobs
+    from deskmetrics.sources import exports as X
+
+    merged = jobs.merge_ticket_sources(spark, small_dir)
+    extract = X.extract_exports(X.ticket_rows(spark, small_dir))
+    good, _bad = parse_csv_records(X.read_table(spark, small_dir, "csv_records"))
+    counts = {r["source"]: r["count"] for r in merged.groupBy("source").count().collect()}
+    assert counts == {"workbook": extract.count(), "csv": good.count()}
+    assert merged.columns[:2] == ["source", "export_file"]
+    csv_rows = merged.where("source = 'csv'")
+    missing = csv_rows.where(
+        "inc_sys_created_on is not null and inc_resolved_at is not null and resolution_time_hours is null").count()
+    assert missing == 0
