@@ -362,10 +362,7 @@ def extract_exports(spark: SparkSession, folder: str) -> DataFrame:
     extract = extract_table(spark, folder)
     out = run_dir(spark, "extract_exports")
     write_csv(extract, os.path.join(out, "handoff"))
-    profile = Q.row_profile(extract).first()
-    Q.log.info("extracted %d rows with columns %s", profile["row_count"], list(profile["column_names"]))
-    for r in Q.null_profile(X.raw_sheet_rows(X.ticket_rows(spark, folder)), Q.EXTRACT_PROFILE_COLUMNS).collect():
-        Q.log.info("column %s has %d NULL values", r["column_name"], r["null_count"])
+    Q.log_extract_profile(extract, X.raw_sheet_rows(X.ticket_rows(spark, folder)), Q.EXTRACT_PROFILE_COLUMNS)
     return extract
 
 

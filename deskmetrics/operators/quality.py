@@ -39,6 +39,18 @@ def null_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return counts.select(F.inline(pairs)).where(F.col("null_count") > 0)
 
 
+def log_extract_profile(extract: DataFrame, sheet_rows: DataFrame, columns: list[str]) -> None:
+    """Log the extract's row count and column names and the NULL count of every column
+    that has any, from one aggregation over the sheet rows (hours are not profiled)."""
+    found = sheet_rows.agg(
+        F.count("*").alias("_rows"), *[count_where(F.col(c).isNull()).alias(c) for c in columns]
+    ).first()
+    log.info("extracted %d rows with columns %s", found["_rows"], extract.columns)
+    for c in columns:
+        if found[c]:
+            log.info("column %s has %d NULL values", c, found[c])
+
+
 def repeated_numbers(df: DataFrame, column: str = "inc_number") -> DataFrame:
     """Ticket numbers (NULL as one value) found on more than one row, with their row counts."""
     return df.groupBy(column).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)

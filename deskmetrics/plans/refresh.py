@@ -35,10 +35,7 @@ def daily_refresh(spark: SparkSession, rows: DataFrame, out: str, as_of: datetim
                   rules: Rules = DEFAULT_RULES, strict: bool = False) -> DataFrame:
     """Rebuild every table under ``out`` from workbook sheet rows; returns the quality report."""
     extract = extract_exports(rows)
-    profile = Q.row_profile(extract).first()
-    log.info("extracted %d rows, columns %s", profile["row_count"], list(profile["column_names"]))
-    for r in Q.null_profile(raw_sheet_rows(rows), Q.EXTRACT_PROFILE_COLUMNS).collect():
-        log.info("column %s has %d NULL values", r["column_name"], r["null_count"])
+    Q.log_extract_profile(extract, raw_sheet_rows(rows), Q.EXTRACT_PROFILE_COLUMNS)
 
     raw = load_raw(spark, extract, os.path.join(out, "handoff"), os.path.join(out, "raw"))
     Q.warn_on_raw_checks(Q.raw_data_checks(raw, rules).first())
