@@ -29,16 +29,6 @@ def _manifest(files: DataFrame) -> DataFrame:
     return files.select(F.col("file_name").alias("export_file"), "exported_at")
 
 
-def snapshot_rows(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Raw Data rows with a ticket number whose file is in the manifest, with ``exported_at``.
-
-    The manifest side is one row per file; adaptive execution broadcasts it
-    when small and otherwise splits skewed file partitions of the join.
-    """
-    known = raw_sheet_rows(rows).where(F.col("inc_number").isNotNull())
-    return known.select("export_file", *EXPORT_COLUMNS).join(_manifest(files), "export_file", "inner")
-
-
 def ticket_snapshots(rows: DataFrame, files: DataFrame) -> DataFrame:
     """One row per (ticket number, file): the snapshot, with its row count in that file.
 

@@ -118,10 +118,6 @@ def domain_violations(raw: DataFrame) -> DataFrame:
     )
 
 
-def staging_loss(raw: DataFrame) -> DataFrame:
-    return raw.where(F.col("inc_number").isNull() | F.col("inc_sys_created_on").isNull())
-
-
 # --- declared assertions --------------------------------------------------------
 
 @dataclass(frozen=True)
@@ -191,9 +187,13 @@ def check_not_null(df: DataFrame, column: str) -> Column:
 
 
 def check_accepted_values(df: DataFrame, column: str, values) -> Column:
-    """Aggregate: distinct non-NULL values outside the accepted list."""
+    """Scalar subquery: distinct non-NULL values outside the accepted list.
+
+    Its own filtered aggregation, so only out-of-domain values are shuffled and
+    the table's row-level checks stay a plain (non-distinct) aggregation.
+    """
     c = F.col(column)
-    return F.count_distinct(F.when(c.isNotNull() & ~c.isin(*values), c)).cast("long")
+    return df.where(c.isNotNull() & ~c.isin(*values)).agg(F.count_distinct(c)).scalar()
 
 
 def check_expression(df: DataFrame, predicate: str) -> Column:
@@ -208,19 +208,24 @@ def check_unique(df: DataFrame, column: str) -> Column:
     return repeated.agg(F.count("*")).scalar()
 
 
+def _subquery_check(df: DataFrame, a: Assertion) -> Column:
+    if a.rule == "unique":
+        return check_unique(df, a.column)
+    return check_accepted_values(df, a.column, a.values)
+
+
 def quality_report(tables: dict[str, DataFrame], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per assertion: (table_name, column_name, rule, failures, passed).
 
-    Per table, all row-level checks share one aggregation; each uniqueness
-    check is one more grouped aggregation, evaluated as a scalar subquery.
+    Per table, all row-level checks share one aggregation; each uniqueness or
+    accepted-values check is one more grouped aggregation, evaluated as a
+    scalar subquery.
     """
     by_table: dict[str, list[tuple[Assertion, Column]]] = {}
     for a in declared_assertions(rules):
         df = tables[a.table]
         if a.rule == "not_null":
             agg = check_not_null(df, a.column)
-        elif a.rule == "accepted_values":
-            agg = check_accepted_values(df, a.column, a.values)
         elif a.rule == "expression":
             agg = check_expression(df, a.expression)
         else:
@@ -238,7 +243,7 @@ def quality_report(tables: dict[str, DataFrame], rules: Rules = DEFAULT_RULES) -
         ]
         entries += [
             F.struct(F.lit(a.table).alias("table_name"), F.lit(a.column).alias("column_name"),
-                     F.lit(a.rule).alias("rule"), check_unique(df, a.column).cast("long").alias("failures"))
+                     F.lit(a.rule).alias("rule"), _subquery_check(df, a).cast("long").alias("failures"))
             for a, agg in checks if agg is None
         ]
         parts.append(counts.select(F.inline(F.array(*entries))))

@@ -58,9 +58,12 @@ class BatchLedger:
             return files
         return files.join(records.select(F.col("file_name").alias(key)), key, "left_anti")
 
-    def write_part(self, part: str, batch_id: int, df: DataFrame) -> None:
+    def write_part(self, part: str, batch_id: int, df: DataFrame, partition_by: str | None = None) -> None:
         """Write (or rewrite) one batch's output; invisible until the batch is committed."""
-        df.write.mode("overwrite").parquet(self._path(part, batch_id))
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(self._path(part, batch_id))
 
     def commit(self, batch_id: int, records: DataFrame) -> None:
         """Record the batch; a single file, so the record appears in one step."""
