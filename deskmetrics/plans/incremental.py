@@ -114,15 +114,17 @@ def incremental_daily_kpis(spark: SparkSession, rows: DataFrame, files: DataFram
     loaded rows and the new daily version are committed together.
     """
     def step(ledger: BatchLedger, batch_id: int, batch: DataFrame, batch_rows: DataFrame) -> None:
-        new_raw = extract_exports(batch_rows).withColumn("_day", F.to_date("inc_sys_created_on"))
-        # Loaded rows are stored by creation day, so recomputing the touched days
-        # reads only their folders (dynamic partition pruning on the semi-join).
-        ledger.write_part("raw", batch_id, new_raw, partition_by="_day")
-        touched_days = new_raw.where(F.col("_day").isNotNull()).select("_day").distinct()
+        new_raw = extract_exports(batch_rows).withColumn(
+            "_month", F.trunc(F.to_date("inc_sys_created_on"), "month"))
+        # Loaded rows are stored by creation month, so recomputing the touched days
+        # reads only their months' folders (dynamic partition pruning on the semi-join).
+        ledger.write_part("raw", batch_id, new_raw, partition_by="_month")
+        touched = new_raw.where(F.col("inc_sys_created_on").isNotNull()).select(
+            F.to_date("inc_sys_created_on").alias("created_date")).distinct()
+        months = touched.select(F.trunc("created_date", "month").alias("_month")).distinct()
         loaded = ledger.read_part("raw", ledger.committed_ids() + [batch_id])
-        affected_raw = loaded.join(touched_days, "_day", "left_semi").select(*RAW_COLUMNS)
-        affected = stage_incidents(conform_raw(affected_raw), as_of)
-        touched = touched_days.select(F.col("_day").alias("created_date"))
+        in_months = loaded.join(months, "_month", "left_semi").select(*RAW_COLUMNS)
+        affected = stage_incidents(conform_raw(in_months), as_of).join(touched, "created_date", "left_semi")
         fresh = daily_kpis(incident_summary(affected, as_of), as_of)
         previous = ledger.read_latest("daily")
         if previous is None:
