@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskmetrics.schema import RAW_SCHEMA
@@ -71,11 +72,13 @@ def load_raw(spark: SparkSession, extract: DataFrame, handoff_path: str, table_p
     created with the typed layout if absent; otherwise a Parquet folder.
     """
     write_csv(extract, handoff_path)
-    staged = conform_raw(read_csv(spark, handoff_path))
+    # The loaded row count is observed while the table is written (no extra job).
+    loaded = Observation("raw_load")
+    staged = conform_raw(read_csv(spark, handoff_path)).observe(loaded, F.count(F.lit(1)).alias("rows"))
     if table_name is None:
         table = replace_table(staged, table_path)
     else:
         create_table_if_absent(spark, table_name, table_path)
         table = replace_catalog_table(staged, table_name)
-    log.info("loaded %d rows into the raw table", table.count())
+    log.info("loaded %d rows into the raw table", loaded.get["rows"])
     return table
