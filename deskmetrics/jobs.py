@@ -36,6 +36,7 @@ from deskmetrics.plans.refresh import daily_refresh as run_daily_refresh
 from deskmetrics.sources import csv_records as CSV
 from deskmetrics.streaming import tickets as S
 from deskmetrics.sources import exports as X
+from deskmetrics.functions.expressions import six_places
 from deskmetrics.sources.handoff import load_raw, replace_table, write_csv, write_report_csv
 
 
@@ -82,6 +83,17 @@ def daily_count_table(spark: SparkSession, folder: str, as_of: datetime = DEFAUL
                   lambda: daily_counts(incident_table(spark, folder, as_of), as_of))
 
 
+# Published means and interpolated percentiles are carried to 6 decimals.
+DAILY_FRACTIONS = ["avg_resolution_time_hours", "median_resolution_time_hours", "p90_resolution_time_hours"]
+GROUP_FRACTIONS = DAILY_FRACTIONS + ["avg_open_age_days"]
+
+
+def published(df: DataFrame, *columns: str) -> DataFrame:
+    """The frame with the given fractional columns carried to 6 decimals, in place."""
+    present = [c for c in columns if c in df.columns]
+    return df.withColumns({c: six_places(c) for c in present}) if present else df
+
+
 # --- models ---------------------------------------------------------------
 
 def stage_incidents(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -100,13 +112,14 @@ def incident_summary(spark: SparkSession, folder: str, as_of: datetime = DEFAULT
 def daily_kpis(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The daily table, replaced in full; rows newest date first."""
     path = os.path.join(run_dir(spark, "daily_kpis"), "daily")
-    return replace_table(daily_table(spark, folder, as_of), path).orderBy(F.col("created_date").desc())
+    return replace_table(published(daily_table(spark, folder, as_of), *DAILY_FRACTIONS), path).orderBy(
+        F.col("created_date").desc())
 
 
 def group_performance(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The group table, replaced in full; rows by volume descending."""
     path = os.path.join(run_dir(spark, "group_performance"), "groups")
-    return replace_table(group_table(spark, folder, as_of), path).orderBy(
+    return replace_table(published(group_table(spark, folder, as_of), *GROUP_FRACTIONS), path).orderBy(
         F.col("total_assigned_incidents").desc(), F.col("assignment_group").asc()
     )
 
@@ -127,11 +140,11 @@ def recent_daily_volume(spark: SparkSession, folder: str, as_of: datetime = DEFA
 
 
 def group_leaderboard(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return leaderboard(group_table(spark, folder, as_of, with_percentiles=False))
+    return published(leaderboard(group_table(spark, folder, as_of, with_percentiles=False)), *GROUP_FRACTIONS)
 
 
 def top_groups(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return first_page(group_table(spark, folder, as_of, with_percentiles=False))
+    return published(first_page(group_table(spark, folder, as_of, with_percentiles=False)), *GROUP_FRACTIONS)
 
 
 # --- reports over the raw and staged tables -------------------------------------
@@ -145,7 +158,7 @@ def monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolution_by_category_priority(spark: SparkSession, folder: str) -> DataFrame:
-    return REP.resolution_by_category_priority(raw_table(spark, folder))
+    return published(REP.resolution_by_category_priority(raw_table(spark, folder)), "avg_resolution_seconds")
 
 
 def closure_rate_by_group(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,15 +203,15 @@ def volume_trend(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_
 
 
 def sla_headline(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return D.sla_headline(daily_count_table(spark, folder, as_of), as_of)
+    return published(D.sla_headline(daily_count_table(spark, folder, as_of), as_of), "avg_sla_compliance_pct")
 
 
 def fcr_headline(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return D.fcr_headline(daily_count_table(spark, folder, as_of), as_of)
+    return published(D.fcr_headline(daily_count_table(spark, folder, as_of), as_of), "avg_fcr_rate_pct")
 
 
 def weekly_sla_trend(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return D.weekly_sla_trend(daily_count_table(spark, folder, as_of), as_of)
+    return published(D.weekly_sla_trend(daily_count_table(spark, folder, as_of), as_of), "avg_sla_compliance_pct")
 
 
 def priority_distribution(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -306,23 +319,23 @@ def quality_report(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_A
 # --- further breakdowns ---------------------------------------------------------
 
 def group_daily_kpis(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return B.group_daily_kpis(incident_table(spark, folder, as_of))
+    return published(B.group_daily_kpis(incident_table(spark, folder, as_of)), *GROUP_FRACTIONS)
 
 
 def group_monthly_scorecard(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return B.group_monthly_scorecard(incident_table(spark, folder, as_of))
+    return published(B.group_monthly_scorecard(incident_table(spark, folder, as_of)), *GROUP_FRACTIONS)
 
 
 def priority_category_sla(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return B.priority_category_sla(incident_table(spark, folder, as_of))
+    return published(B.priority_category_sla(incident_table(spark, folder, as_of)), *GROUP_FRACTIONS)
 
 
 def business_service_summary(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return B.business_service_summary(incident_table(spark, folder, as_of))
+    return published(B.business_service_summary(incident_table(spark, folder, as_of)), *GROUP_FRACTIONS)
 
 
 def agent_workload(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return B.agent_workload(incident_table(spark, folder, as_of))
+    return published(B.agent_workload(incident_table(spark, folder, as_of)), *GROUP_FRACTIONS)
 
 
 def configuration_item_hotspots(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -443,8 +456,9 @@ def upsert_current_tickets(spark: SparkSession, folder: str,
 def incremental_daily_kpis(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
                            files_per_batch: int = INC.DEFAULT_FILES_PER_BATCH) -> DataFrame:
     rows, files = _rows_and_files(spark, folder)
-    return INC.incremental_daily_kpis(spark, rows, files, run_dir(spark, "incremental_daily_kpis"),
-                                      as_of, files_per_batch)
+    daily = INC.incremental_daily_kpis(spark, rows, files, run_dir(spark, "incremental_daily_kpis"),
+                                       as_of, files_per_batch)
+    return published(daily, *DAILY_FRACTIONS)
 
 
 # --- streaming ------------------------------------------------------------------
