@@ -85,14 +85,3 @@ def date_range_filter(date_col: Column | str, start: Column, end: Column) -> Col
     """Half-open range start <= d < end."""
     d = F.col(date_col) if isinstance(date_col, str) else date_col
     return (d >= start) & (d < end)
-
-
-def six_places(x: Column | str) -> Column:
-    """A published fraction carried to 6 decimals: floor(x·10^6 + 0.501) / 10^6.
-
-    Means and interpolated percentiles depend on summation order in their last
-    bits; fixing 6 decimals makes published values identical across engines and
-    partitionings.  The offset keeps values a hair below a tie from splitting.
-    """
-    x = F.col(x) if isinstance(x, str) else x
-    return F.floor(x * F.lit(1e6) + F.lit(0.501)) / F.lit(1e6)

@@ -1,27 +1,11 @@
-"""Exact, interpolated percentiles that stay bounded per task under key skew.
+"""Exact, interpolated percentiles without a buffer that grows with a group.
 
 Spark's ``percentile`` aggregate keeps every distinct value of a group in one
 buffer, so a support group holding a third of all rows would put a third of
-the data into a single task.  This operator gets the same answer without that
-buffer:
-
-1. One aggregation per group computes the row count ``n`` and a bounded
-   ``percentile_approx`` sketch, which brackets each wanted rank between two
-   values ``lo`` and ``hi``.  Groups of at most ``small_group_rows`` values take
-   their whole range as the bracket.
-2. Each row then contributes either to a per-group "below the bracket" count
-   (pre-aggregated map side) or, if inside the bracket, to a count per distinct
-   value.  Only the bracketed values reach the ranking window, which is a small
-   fraction of a large group.
-3. A running sum over the bracketed values finds the values at the two ranks
-   around ``p·(n-1)`` and interpolates linearly between them, exactly as
-   ``percentile`` / ``percentile_cont`` do.
-
-The sketch's rank error is at most n/accuracy, so a bracket of half-width
-``bracket`` >= 1/accuracy + 2/n always contains both ranks; the defaults
-give twice that margin for every group above ``small_group_rows``.  Should
-the bound ever be broken, the job fails with an error rather than return an
-inexact value.
+the data into a single task.  Here the values are counted per group and whole
+number (for durations: per hour).  Running sums over those few bins show which
+of them hold the wanted ranks, and only the distinct values of these bins are
+ranked.  A large group is spread over its bins in every shuffle.
 """
 
 from __future__ import annotations
@@ -31,101 +15,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10_000
-# Bracket half-width in quantile units: at least the sketch's rank error
-# (1/accuracy) plus two ranks for every group above ``small_group_rows``.
-DEFAULT_BRACKET = 5e-4
-# Groups up to this many values may use a buffering aggregate (about 32 MB
-# per group at most); larger ones use the bracket method.
-DEFAULT_SMALL_GROUP_ROWS = 1_000_000
-
 
-def exact_percentiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str | Column,
-    probs: Sequence[float],
-    names: Sequence[str],
-    *,
-    accuracy: int = DEFAULT_ACCURACY,
-    bracket: float = DEFAULT_BRACKET,
-    small_group_rows: int = DEFAULT_SMALL_GROUP_ROWS,
-    strategy: str = "auto",
-) -> DataFrame:
+def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str | Column, probs: Sequence[float],
+                      names: Sequence[str]) -> DataFrame:
     """Per group of ``keys``: one column per probability with the exact
     linearly interpolated percentile of the non-NULL ``value``s.
 
     Groups without any non-NULL value are absent; join the result to the
-    group table with a left join to get NULLs for them.
-
-    ``strategy``: ``"bracket"`` always uses the bounded method above;
-    ``"buffer"`` uses Spark's ``percentile`` aggregate; ``"auto"`` first
-    finds the largest group (one small aggregation) and uses ``percentile``
-    only when no group holds more than ``small_group_rows`` values, so no
-    buffer can grow with the data.
+    group table with a left join to get NULLs for them.  Without keys the
+    result is one row, with NULLs if there is no value.
     """
-    if strategy == "auto":
-        largest = _largest_group(df, list(keys), value)
-        strategy = "buffer" if largest <= small_group_rows else "bracket"
-    if strategy == "buffer":
-        return _buffered_percentiles(df, list(keys), value, probs, names)
     keys = list(keys)
     value = F.col(value) if isinstance(value, str) else value
-    if not keys:
-        # A whole-table percentile: one constant key keeps every join an equi-join.
-        out = exact_percentiles(
-            df.withColumn("_all", F.lit(0)), ["_all"], value, probs, names,
-            accuracy=accuracy, bracket=bracket, small_group_rows=small_group_rows, strategy="bracket",
-        )
-        return out.drop("_all")
-    vals = df.select(*[F.col(k) for k in keys], value.cast("double").alias("_v")).where(
-        F.col("_v").isNotNull()
-    )
-
-    bounds: list[float] = []
-    for p in probs:
-        bounds += [max(p - bracket, 0.0), min(p + bracket, 1.0)]
-    stats = vals.groupBy(*keys).agg(
-        F.count("*").alias("_n"),
-        F.percentile_approx("_v", bounds, accuracy).alias("_q"),
-    )
-
-    def brackets(small_limit: int) -> list[tuple[Column, Column]]:
-        out = []
-        for i in range(len(probs)):
-            # The bracket is only guaranteed when (bracket - 1/accuracy)·n >= 2.
-            margin = bracket - 1.0 / accuracy
-            whole = (F.col("_n") <= F.lit(small_limit)) | (F.col("_n") * F.lit(margin) < F.lit(2.0))
-            lo = F.when(whole, F.lit(float("-inf"))).otherwise(F.col("_q")[2 * i])
-            hi = F.when(whole, F.lit(float("inf"))).otherwise(F.col("_q")[2 * i + 1])
-            out.append((lo, hi))
-        return out
-
-    found = _select_ranks(vals, stats, keys, probs, brackets(small_group_rows))
-    checked = F.when(
-        F.col("_val").isNull(),
-        F.raise_error(F.lit("percentile bracket missed its ranks; raise the accuracy or the bracket")),
-    ).otherwise(F.col("_val"))
-    return found.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_i") == F.lit(i), checked)).alias(names[i]) for i in range(len(probs))]
-    )
-
-
-def _largest_group(df: DataFrame, keys: list[str], value: str | Column) -> int:
-    """Non-NULL values in the largest group (0 when there are none)."""
-    value = F.col(value) if isinstance(value, str) else value
-    sizes = df.where(value.isNotNull()).groupBy(*[F.col(k) for k in keys]).agg(F.count("*").alias("_n"))
-    return sizes.agg(F.max("_n")).first()[0] or 0
-
-
-def _buffered_percentiles(df: DataFrame, keys: list[str], value: str | Column, probs: Sequence[float],
-                          names: Sequence[str]) -> DataFrame:
-    """Spark's exact ``percentile`` aggregate; only for groups known to be small."""
-    value = F.col(value) if isinstance(value, str) else value
-    out = df.where(value.isNotNull()).groupBy(*[F.col(k) for k in keys]).agg(
-        F.percentile(value.cast("double"), [float(p) for p in probs]).alias("_p")
-    )
-    return out.select(*keys, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+    counted = (df.select(*keys, value.cast("double").alias("_v")).where(F.col("_v").isNotNull())
+               .groupBy(*keys, F.floor("_v").alias("_bin"), "_v").agg(F.count("*").alias("_c")))
+    in_group = Window.partitionBy(*keys)
+    so_far = in_group.orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bins = (counted.groupBy(*keys, "_bin").agg(F.sum("_c").alias("_in_bin"))
+            .withColumn("_n", F.sum("_in_bin").over(in_group))
+            .withColumn("_before", F.sum("_in_bin").over(so_far) - F.col("_in_bin")))
+    places = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
+    ranks = [rank for place in places for rank in (F.floor(place), F.ceil(place))]
+    end = F.col("_before") + F.col("_in_bin")
+    wanted = bins.where(F.exists(F.array(*ranks), lambda r: (F.col("_before") <= r) & (r < end)))
+
+    in_bin = Window.partitionBy(*keys, "_bin").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = F.col("_before") + F.sum("_c").over(in_bin)
+    ranked = (join_null_safe(counted, wanted.drop("_in_bin"), [*keys, "_bin"])
+              .withColumn("_last", last).withColumn("_first", F.col("_last") - F.col("_c")))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_first") <= rank) & (rank < F.col("_last")), F.col("_v")))
+
+    columns = []
+    for place, name in zip(places, names):
+        low, high, share = at(F.floor(place)), at(F.ceil(place)), F.max(place - F.floor(place))
+        columns.append((low * (1 - share) + high * share).alias(name))
+    return ranked.groupBy(*keys).agg(*columns)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -133,62 +59,3 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
-def _select_ranks(vals: DataFrame, stats: DataFrame, keys: list[str], probs: Sequence[float],
-                  bounds: list[tuple[Column, Column]]) -> DataFrame:
-    """Values at ranks floor/ceil of p·(n-1) per group and percentile index ``_i``.
-
-    ``_val`` is NULL where the bracket did not contain both ranks.
-    """
-    cols = [F.col(k) for k in keys]
-    elems = []
-    for i, (lo, hi) in enumerate(bounds):
-        # Values below the bracket keep a NULL value so they collapse into one count.
-        elems.append(
-            F.when(F.col("_v") <= hi,
-                   F.struct(F.lit(i).alias("i"),
-                            F.when(F.col("_v") >= lo, F.col("_v")).alias("cv")))
-        )
-    stats_cols = ["_n", "_q"]
-    joined = join_null_safe(vals, stats.select(*keys, *stats_cols), keys)
-    exploded = joined.select(
-        *cols, "_n",
-        F.explode(F.filter(F.array(*elems), lambda e: e.isNotNull())).alias("_e"),
-    )
-    counted = exploded.groupBy(*cols, "_n", F.col("_e.i").alias("_i"), F.col("_e.cv").alias("_cv")).agg(
-        F.count("*").alias("_c")
-    )
-    w = (
-        Window.partitionBy(*cols, "_i")
-        .orderBy(F.col("_cv").asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    prob = F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1)
-    pos = prob * (F.col("_n") - 1).cast("double")
-    lower = F.floor(pos)
-    higher = F.ceil(pos)
-    ranked = counted.withColumn("_hi_rank", F.sum("_c").over(w)).withColumn(
-        "_lo_rank", F.col("_hi_rank") - F.col("_c")
-    ).withColumn("_pos", pos).withColumn("_lower", lower).withColumn("_higher", higher)
-
-    def covers(rank: Column) -> Column:
-        return F.col("_cv").isNotNull() & (F.col("_lo_rank") <= rank) & (rank < F.col("_hi_rank"))
-
-    picked = ranked.groupBy(*cols, "_i").agg(
-        F.max(F.when(covers(F.col("_lower")), F.col("_cv"))).alias("_v0"),
-        F.max(F.when(covers(F.col("_higher")), F.col("_cv"))).alias("_v1"),
-        F.first("_pos").alias("_pos"),
-        F.first("_lower").alias("_lower"),
-        F.first("_higher").alias("_higher"),
-    )
-    interpolated = F.when(
-        F.col("_higher") == F.col("_lower"), F.col("_v0")
-    ).otherwise(
-        (F.col("_higher") - F.col("_pos")) * F.col("_v0")
-        + (F.col("_pos") - F.col("_lower")) * F.col("_v1")
-    )
-    return picked.select(
-        *cols, "_i",
-        F.when(F.col("_v0").isNotNull() & F.col("_v1").isNotNull(), interpolated).alias("_val"),
-    )

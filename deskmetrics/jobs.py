@@ -9,7 +9,6 @@ the caller sees what a downstream reader would see.
 from __future__ import annotations
 
 import os
-import weakref
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,43 +28,29 @@ from deskmetrics.operators.staging import stage_incidents as build_staged
 from deskmetrics.operators.staging import staging_rejects as build_rejects
 from deskmetrics.operators.summary import incident_summary as build_incidents
 from deskmetrics.rules import DEFAULT_AS_OF
-from deskmetrics.session import run_dir
+from deskmetrics.session import job_dir
 from deskmetrics.plans import incremental as INC
 from deskmetrics.plans.dashboard_refresh import dashboard_refresh as refresh_dashboard
 from deskmetrics.plans.refresh import daily_refresh as run_daily_refresh
 from deskmetrics.sources import csv_records as CSV
 from deskmetrics.streaming import tickets as S
 from deskmetrics.sources import exports as X
-from deskmetrics.functions.expressions import six_places
 from deskmetrics.sources.handoff import load_raw, replace_table, write_csv, write_report_csv
 
 
 # --- shared derivations ---------------------------------------------------
-# The derived tables are lazy plans; building one issues many calls to the
-# JVM, so a session reuses the plan object for the same folder and as_of.
-# Each job still executes its whole plan over the whole tables.
-
-_PLANS: "weakref.WeakKeyDictionary[SparkSession, dict]" = weakref.WeakKeyDictionary()
-
-
-def _reuse(spark: SparkSession, key: tuple, build):
-    plans = _PLANS.setdefault(spark, {})
-    if key not in plans:
-        plans[key] = build()
-    return plans[key]
-
+# Every call builds its plan anew, so it sees the files that are there by then.
 
 def raw_table(spark: SparkSession, folder: str) -> DataFrame:
-    return _reuse(spark, ("raw", folder), lambda: X.raw_tickets(spark, folder))
+    return X.raw_tickets(spark, folder)
 
 
 def staged_table(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return _reuse(spark, ("staged", folder, as_of), lambda: build_staged(raw_table(spark, folder), as_of))
+    return build_staged(raw_table(spark, folder), as_of)
 
 
 def incident_table(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return _reuse(spark, ("incidents", folder, as_of),
-                  lambda: build_incidents(staged_table(spark, folder, as_of), as_of))
+    return build_incidents(staged_table(spark, folder, as_of), as_of)
 
 
 def daily_table(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -79,19 +64,7 @@ def group_table(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_O
 
 def daily_count_table(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The daily table without percentile columns, for reports that do not show them."""
-    return _reuse(spark, ("daily_counts", folder, as_of),
-                  lambda: daily_counts(incident_table(spark, folder, as_of), as_of))
-
-
-# Published means and interpolated percentiles are carried to 6 decimals.
-DAILY_FRACTIONS = ["avg_resolution_time_hours", "median_resolution_time_hours", "p90_resolution_time_hours"]
-GROUP_FRACTIONS = DAILY_FRACTIONS + ["avg_open_age_days"]
-
-
-def published(df: DataFrame, *columns: str) -> DataFrame:
-    """The frame with the given fractional columns carried to 6 decimals, in place."""
-    present = [c for c in columns if c in df.columns]
-    return df.withColumns({c: six_places(c) for c in present}) if present else df
+    return daily_counts(incident_table(spark, folder, as_of), as_of)
 
 
 # --- models ---------------------------------------------------------------
@@ -105,28 +78,28 @@ def stage_incidents(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_
 
 def incident_summary(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The incident table, replaced in full and read back."""
-    path = os.path.join(run_dir(spark, "incident_summary"), "incidents")
+    path = os.path.join(job_dir(spark, "incident_summary", folder), "incidents")
     return replace_table(incident_table(spark, folder, as_of), path)
 
 
 def daily_kpis(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The daily table, replaced in full; rows newest date first."""
-    path = os.path.join(run_dir(spark, "daily_kpis"), "daily")
-    return replace_table(published(daily_table(spark, folder, as_of), *DAILY_FRACTIONS), path).orderBy(
+    path = os.path.join(job_dir(spark, "daily_kpis", folder), "daily")
+    return replace_table(daily_table(spark, folder, as_of), path).orderBy(
         F.col("created_date").desc())
 
 
 def group_performance(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The group table, replaced in full; rows by volume descending."""
-    path = os.path.join(run_dir(spark, "group_performance"), "groups")
-    return replace_table(published(group_table(spark, folder, as_of), *GROUP_FRACTIONS), path).orderBy(
+    path = os.path.join(job_dir(spark, "group_performance", folder), "groups")
+    return replace_table(group_table(spark, folder, as_of), path).orderBy(
         F.col("total_assigned_incidents").desc(), F.col("assignment_group").asc()
     )
 
 
 def staging_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Rows staging drops, written to a quarantine table and read back."""
-    path = os.path.join(run_dir(spark, "staging_rejects"), "rejects")
+    path = os.path.join(job_dir(spark, "staging_rejects", folder), "rejects")
     return replace_table(build_rejects(raw_table(spark, folder)), path)
 
 
@@ -140,34 +113,34 @@ def recent_daily_volume(spark: SparkSession, folder: str, as_of: datetime = DEFA
 
 
 def group_leaderboard(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return published(leaderboard(group_table(spark, folder, as_of, with_percentiles=False)), *GROUP_FRACTIONS)
+    return leaderboard(group_table(spark, folder, as_of, with_percentiles=False))
 
 
 def top_groups(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return published(first_page(group_table(spark, folder, as_of, with_percentiles=False)), *GROUP_FRACTIONS)
+    return first_page(group_table(spark, folder, as_of, with_percentiles=False))
 
 
 # --- reports over the raw and staged tables -------------------------------------
 
 def monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly table, written in full; rows by month ascending."""
-    path = os.path.join(run_dir(spark, "monthly_summary"), "monthly")
+    path = os.path.join(job_dir(spark, "monthly_summary", folder), "monthly")
     return replace_table(REP.monthly_summary(raw_table(spark, folder)), path).orderBy(
         F.col("ticket_month").asc_nulls_first()
     )
 
 
 def resolution_by_category_priority(spark: SparkSession, folder: str) -> DataFrame:
-    return published(REP.resolution_by_category_priority(raw_table(spark, folder)), "avg_resolution_seconds")
+    return REP.resolution_by_category_priority(raw_table(spark, folder))
 
 
 def closure_rate_by_group(spark: SparkSession, folder: str) -> DataFrame:
     return REP.closure_rate_by_group(raw_table(spark, folder))
 
 
-def _published_breakdown(spark: SparkSession, df: DataFrame, job: str, headers: list[str]) -> DataFrame:
+def _published_breakdown(spark: SparkSession, folder: str, df: DataFrame, job: str, headers: list[str]) -> DataFrame:
     """Write a published breakdown file and return the rows in their published order."""
-    path = os.path.join(run_dir(spark, job), f"{job}.csv")
+    path = os.path.join(job_dir(spark, job, folder), f"{job}.csv")
     table = replace_table(df, os.path.join(os.path.dirname(path), "table"))
     ordered = table.orderBy(F.col("count").desc(), F.col(table.columns[0]).asc_nulls_last())
     write_report_csv(ordered, path, headers)
@@ -175,17 +148,17 @@ def _published_breakdown(spark: SparkSession, df: DataFrame, job: str, headers:
 
 
 def category_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    return _published_breakdown(spark, REP.category_breakdown(raw_table(spark, folder)),
+    return _published_breakdown(spark, folder, REP.category_breakdown(raw_table(spark, folder)),
                                 "category_breakdown", ["Category", "Count", "Percentage"])
 
 
 def priority_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    return _published_breakdown(spark, REP.priority_breakdown(raw_table(spark, folder)),
+    return _published_breakdown(spark, folder, REP.priority_breakdown(raw_table(spark, folder)),
                                 "priority_breakdown", ["Priority", "Count", "Percentage"])
 
 
 def dataset_summary(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    path = os.path.join(run_dir(spark, "dataset_summary"), "dataset_summary.csv")
+    path = os.path.join(job_dir(spark, "dataset_summary", folder), "dataset_summary.csv")
     table = replace_table(REP.dataset_summary(staged_table(spark, folder, as_of)),
                           os.path.join(os.path.dirname(path), "table"))
     write_report_csv(table, path, ["Metric", "Value"])
@@ -203,15 +176,15 @@ def volume_trend(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_
 
 
 def sla_headline(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return published(D.sla_headline(daily_count_table(spark, folder, as_of), as_of), "avg_sla_compliance_pct")
+    return D.sla_headline(daily_count_table(spark, folder, as_of), as_of)
 
 
 def fcr_headline(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return published(D.fcr_headline(daily_count_table(spark, folder, as_of), as_of), "avg_fcr_rate_pct")
+    return D.fcr_headline(daily_count_table(spark, folder, as_of), as_of)
 
 
 def weekly_sla_trend(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return published(D.weekly_sla_trend(daily_count_table(spark, folder, as_of), as_of), "avg_sla_compliance_pct")
+    return D.weekly_sla_trend(daily_count_table(spark, folder, as_of), as_of)
 
 
 def priority_distribution(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -289,7 +262,7 @@ def refresh_tables(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_A
     Checks that touch every table then scan stored Parquet instead of
     re-deriving the staging chain for each check.
     """
-    out = run_dir(spark, job)
+    out = job_dir(spark, job, folder)
     raw = replace_table(raw_table(spark, folder), os.path.join(out, "raw"))
     staged = build_staged(raw, as_of)
     incidents = replace_table(build_incidents(staged, as_of), os.path.join(out, "incidents"))
@@ -303,8 +276,10 @@ def refresh_tables(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_A
 
 
 def reconcile_counts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    t = refresh_tables(spark, folder, as_of, "reconcile_counts")
-    return Q.reconcile_counts(t["staged"], t["incidents"], t["daily"], t["groups"])
+    """Row counts of the refresh's tables; percentiles and texts play no part in them."""
+    incidents = incident_table(spark, folder, as_of)
+    return Q.reconcile_counts(staged_table(spark, folder, as_of), incidents, daily_counts(incidents, as_of),
+                              build_groups(incidents, as_of, with_percentiles=False))
 
 
 def quality_report(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
@@ -319,23 +294,23 @@ def quality_report(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_A
 # --- further breakdowns ---------------------------------------------------------
 
 def group_daily_kpis(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return published(B.group_daily_kpis(incident_table(spark, folder, as_of)), *GROUP_FRACTIONS)
+    return B.group_daily_kpis(incident_table(spark, folder, as_of))
 
 
 def group_monthly_scorecard(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return published(B.group_monthly_scorecard(incident_table(spark, folder, as_of)), *GROUP_FRACTIONS)
+    return B.group_monthly_scorecard(incident_table(spark, folder, as_of))
 
 
 def priority_category_sla(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return published(B.priority_category_sla(incident_table(spark, folder, as_of)), *GROUP_FRACTIONS)
+    return B.priority_category_sla(incident_table(spark, folder, as_of))
 
 
 def business_service_summary(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return published(B.business_service_summary(incident_table(spark, folder, as_of)), *GROUP_FRACTIONS)
+    return B.business_service_summary(incident_table(spark, folder, as_of))
 
 
 def agent_workload(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return published(B.agent_workload(incident_table(spark, folder, as_of)), *GROUP_FRACTIONS)
+    return B.agent_workload(incident_table(spark, folder, as_of))
 
 
 def configuration_item_hotspots(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -373,7 +348,7 @@ def approx_group_resolution_percentiles(spark: SparkSession, folder: str,
 def extract_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Raw Data rows of every export with hours; writes the CSV hand-off and logs its profile."""
     extract = extract_table(spark, folder)
-    out = run_dir(spark, "extract_exports")
+    out = job_dir(spark, "extract_exports", folder)
     write_csv(extract, os.path.join(out, "handoff"))
     Q.log_extract_profile(extract, X.raw_sheet_rows(X.ticket_rows(spark, folder)), Q.EXTRACT_PROFILE_COLUMNS)
     return extract
@@ -381,13 +356,13 @@ def extract_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_raw_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Extract → CSV hand-off → the typed raw table, replaced in full; returns the table read back."""
-    out = run_dir(spark, "load_raw_tickets")
+    out = job_dir(spark, "load_raw_tickets", folder)
     return load_raw(spark, extract_table(spark, folder), os.path.join(out, "handoff"), os.path.join(out, "raw"))
 
 
 def parse_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     """Good CSV records as typed rows; bad ones go to a quarantine table; per-file counts are logged."""
-    out = run_dir(spark, "parse_csv_records")
+    out = job_dir(spark, "parse_csv_records", folder)
     records = X.read_table(spark, folder, "csv_records")
     good, bad = CSV.parse_csv_records(records)
     bad.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
@@ -442,23 +417,23 @@ def first_export_lag(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_export_load(spark: SparkSession, folder: str,
                             files_per_batch: int = INC.DEFAULT_FILES_PER_BATCH) -> DataFrame:
     rows, files = _rows_and_files(spark, folder)
-    return INC.incremental_export_load(spark, rows, files, run_dir(spark, "incremental_export_load"),
+    return INC.incremental_export_load(spark, rows, files, job_dir(spark, "incremental_export_load", folder),
                                        files_per_batch)
 
 
 def upsert_current_tickets(spark: SparkSession, folder: str,
                            files_per_batch: int = INC.DEFAULT_FILES_PER_BATCH) -> DataFrame:
     rows, files = _rows_and_files(spark, folder)
-    return INC.upsert_current_tickets(spark, rows, files, run_dir(spark, "upsert_current_tickets"),
+    return INC.upsert_current_tickets(spark, rows, files, job_dir(spark, "upsert_current_tickets", folder),
                                       files_per_batch)
 
 
 def incremental_daily_kpis(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
                            files_per_batch: int = INC.DEFAULT_FILES_PER_BATCH) -> DataFrame:
     rows, files = _rows_and_files(spark, folder)
-    daily = INC.incremental_daily_kpis(spark, rows, files, run_dir(spark, "incremental_daily_kpis"),
+    daily = INC.incremental_daily_kpis(spark, rows, files, job_dir(spark, "incremental_daily_kpis", folder),
                                        as_of, files_per_batch)
-    return published(daily, *DAILY_FRACTIONS)
+    return daily
 
 
 # --- streaming ------------------------------------------------------------------
@@ -469,23 +444,23 @@ def _stream_args(spark: SparkSession, folder: str, table: str):
 
 def streaming_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     source, schema = _stream_args(spark, folder, "ticket_rows")
-    return S.streaming_daily_volume(spark, source, schema, run_dir(spark, "streaming_daily_volume"))
+    return S.streaming_daily_volume(spark, source, schema, job_dir(spark, "streaming_daily_volume", folder))
 
 
 def streaming_raw_checks(spark: SparkSession, folder: str) -> DataFrame:
     source, schema = _stream_args(spark, folder, "ticket_rows")
-    return S.streaming_raw_checks(spark, source, schema, run_dir(spark, "streaming_raw_checks"))
+    return S.streaming_raw_checks(spark, source, schema, job_dir(spark, "streaming_raw_checks", folder))
 
 
 def streaming_current_tickets(spark: SparkSession, folder: str) -> DataFrame:
     source, schema = _stream_args(spark, folder, "ticket_rows")
     return S.streaming_current_tickets(spark, source, schema, X.export_files(spark, folder),
-                                       run_dir(spark, "streaming_current_tickets"))
+                                       job_dir(spark, "streaming_current_tickets", folder))
 
 
 def streaming_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     source, schema = _stream_args(spark, folder, "csv_records")
-    return S.streaming_csv_ingest(spark, source, schema, run_dir(spark, "streaming_csv_ingest"))
+    return S.streaming_csv_ingest(spark, source, schema, job_dir(spark, "streaming_csv_ingest", folder))
 
 
 # --- composite plans --------------------------------------------------------------
@@ -493,14 +468,14 @@ def streaming_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
                   strict: bool = False) -> DataFrame:
     """The whole refresh into a fresh run folder; returns the quality report."""
-    return run_daily_refresh(spark, X.ticket_rows(spark, folder), run_dir(spark, "daily_refresh"), as_of,
+    return run_daily_refresh(spark, X.ticket_rows(spark, folder), job_dir(spark, "daily_refresh", folder), as_of,
                              strict=strict)
 
 
 def dashboard_refresh(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Data of all twelve charts for the default and every saved selection, stored and read back."""
     incidents = incident_table(spark, folder, as_of)
-    out = run_dir(spark, "dashboard_refresh")
+    out = job_dir(spark, "dashboard_refresh", folder)
     stored = replace_table(incidents, os.path.join(out, "incidents"))
     charts = refresh_dashboard(
         spark, stored, daily_counts(stored, as_of), build_groups(stored, as_of, with_percentiles=False),
@@ -509,8 +484,13 @@ def dashboard_refresh(spark: SparkSession, folder: str, as_of: datetime = DEFAUL
     return replace_table(charts, os.path.join(out, "charts"))
 
 
+#: What the watch list needs of each ticket's snapshots; the rest is never read.
+WATCHED_COLUMNS = ["inc_priority", "inc_sys_created_on", "inc_resolved_at", "inc_state", "inc_assignment_group"]
+
+
 def sla_breach_watchlist(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Open tickets by their newest export, with SLA target, hours open and hours left."""
     rows, files = _rows_and_files(spark, folder)
-    current = X.add_resolution_hours(H.current_tickets(rows, files).select("export_file", *X.EXPORT_COLUMNS))
-    return B.sla_breach_watchlist(build_staged(X.conform_raw(current), as_of), as_of)
+    current = X.add_resolution_hours(H.current_tickets(rows, files, WATCHED_COLUMNS))
+    unused = {c: F.lit(None).cast("string") for c in X.EXPORT_COLUMNS if c not in current.columns}
+    return B.sla_breach_watchlist(build_staged(X.conform_raw(current.withColumns(unused)), as_of), as_of)

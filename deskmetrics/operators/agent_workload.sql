@@ -1,10 +1,6 @@
--- Means and interpolated percentiles are published to 6 decimals.
-SELECT * REPLACE (floor(avg_resolution_time_hours * 1e6 + 0.501) / 1e6 AS avg_resolution_time_hours)
-FROM (
 SELECT assigned_to, count(*) AS total_incidents, count(*) FILTER (WHERE current_state = 'Closed') AS incidents_closed,
        count(*) FILTER (WHERE current_state IN ('New', 'In Progress', 'On Hold')) AS incidents_open,
        count(DISTINCT assignment_group) AS groups_served,
        avg(resolution_time_hours) FILTER (WHERE current_state = 'Closed') AS avg_resolution_time_hours,
        CASE WHEN (count(*) FILTER (WHERE sla_status <> 'Unknown')) > 0 THEN (((count(*) FILTER (WHERE sla_status = 'Met')) * 20000 + (count(*) FILTER (WHERE sla_status <> 'Unknown'))) // (2 * (count(*) FILTER (WHERE sla_status <> 'Unknown')))) / 100.0::DOUBLE ELSE 0.0 END AS sla_compliance_pct
 FROM incidents WHERE assigned_to IS NOT NULL GROUP BY assigned_to
-) AS exact

@@ -1,6 +1 @@
--- Means and interpolated percentiles are published to 6 decimals.
-SELECT * REPLACE (floor(avg_resolution_time_hours * 1e6 + 0.501) / 1e6 AS avg_resolution_time_hours, floor(median_resolution_time_hours * 1e6 + 0.501) / 1e6 AS median_resolution_time_hours, floor(p90_resolution_time_hours * 1e6 + 0.501) / 1e6 AS p90_resolution_time_hours)
-FROM (
 SELECT * FROM daily ORDER BY created_date DESC
-) AS exact
-ORDER BY created_date DESC

@@ -1,5 +1 @@
--- Means and interpolated percentiles are published to 6 decimals.
-SELECT * REPLACE (floor(avg_fcr_rate_pct * 1e6 + 0.501) / 1e6 AS avg_fcr_rate_pct)
-FROM (
 SELECT avg(fcr_rate_pct) AS avg_fcr_rate_pct FROM daily WHERE created_date >= DATE '2024-06-01' AND created_date < DATE '2024-07-01'
-) AS exact

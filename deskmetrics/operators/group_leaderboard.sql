@@ -1,8 +1,3 @@
--- Means and interpolated percentiles are published to 6 decimals.
-SELECT * REPLACE (floor(avg_resolution_time_hours * 1e6 + 0.501) / 1e6 AS avg_resolution_time_hours)
-FROM (
 SELECT assignment_group, total_assigned_incidents, avg_resolution_time_hours, sla_compliance_pct
 FROM groups
 ORDER BY sla_compliance_pct DESC, total_assigned_incidents DESC, assignment_group
-) AS exact
-ORDER BY sla_compliance_pct DESC, total_assigned_incidents DESC, assignment_group

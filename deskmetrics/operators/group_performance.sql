@@ -1,6 +1 @@
--- Means and interpolated percentiles are published to 6 decimals.
-SELECT * REPLACE (floor(avg_resolution_time_hours * 1e6 + 0.501) / 1e6 AS avg_resolution_time_hours, floor(median_resolution_time_hours * 1e6 + 0.501) / 1e6 AS median_resolution_time_hours, floor(p90_resolution_time_hours * 1e6 + 0.501) / 1e6 AS p90_resolution_time_hours, floor(avg_open_age_days * 1e6 + 0.501) / 1e6 AS avg_open_age_days)
-FROM (
 SELECT * FROM groups ORDER BY total_assigned_incidents DESC, assignment_group
-) AS exact
-ORDER BY total_assigned_incidents DESC, assignment_group

@@ -29,15 +29,15 @@ def _manifest(files: DataFrame) -> DataFrame:
     return files.select(F.col("file_name").alias("export_file"), "exported_at")
 
 
-def ticket_snapshots(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per (ticket number, file): the snapshot, with its row count in that file.
+def ticket_snapshots(rows: DataFrame, files: DataFrame, columns: list[str] = SNAPSHOT_COLUMNS) -> DataFrame:
+    """One row per (ticket number, file): ``columns`` of the snapshot, with its row count in that file.
 
     Rows are collapsed per (number, file) before the manifest join, so copies
     and large files are reduced map side before anything is shuffled.
     """
     known = raw_sheet_rows(rows).where(F.col("inc_number").isNotNull())
     per_file = known.groupBy("inc_number", "export_file").agg(
-        F.max(F.struct(*[F.col(c) for c in SNAPSHOT_COLUMNS])).alias("_s"),
+        F.max(F.struct(*[F.col(c) for c in columns])).alias("_s"),
         F.count("*").alias("_rows"),
     )
     return per_file.join(_manifest(files), "export_file", "inner").select(
@@ -53,7 +53,7 @@ def _differs(a: Column, b: Column) -> Column:
     return ~a.eqNullSafe(b)
 
 
-def current_tickets(rows: DataFrame, files: DataFrame) -> DataFrame:
+def current_tickets(rows: DataFrame, files: DataFrame, columns: list[str] = SNAPSHOT_COLUMNS) -> DataFrame:
     """One current row per ticket number: the snapshot of the latest export wins.
 
     Ties on ``exported_at`` go to the larger file name.  One aggregation over
@@ -61,10 +61,10 @@ def current_tickets(rows: DataFrame, files: DataFrame) -> DataFrame:
     late-delivered older files can never overwrite newer states, whatever the
     processing order.
     """
-    snaps = ticket_snapshots(rows, files)
+    snaps = ticket_snapshots(rows, files, columns)
     return snaps.groupBy("inc_number").agg(
         F.max_by(
-            F.struct(*[F.col(c) for c in SNAPSHOT_COLUMNS], "export_file", "exported_at"),
+            F.struct(*[F.col(c) for c in columns], "export_file", "exported_at"),
             F.struct("exported_at", "export_file"),
         ).alias("_w"),
         F.sum("_rows").cast("long").alias("snapshot_count"),
@@ -94,7 +94,7 @@ def merge_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 def ticket_history_summary(rows: DataFrame, files: DataFrame) -> DataFrame:
     """First and last sighting and state, state and group changes, and reopening per ticket."""
-    snaps = ticket_snapshots(rows, files)
+    snaps = ticket_snapshots(rows, files, ["inc_state", "inc_assignment_group"])
     w = snapshot_order()
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     closed = F.coalesce(F.col("inc_state") == F.lit(R.CLOSED_STATE), F.lit(False))
@@ -123,7 +123,7 @@ def ticket_history_summary(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 def group_reassignment_flows(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Hand-overs between groups in consecutive snapshots (NULL counts as a group)."""
-    snaps = ticket_snapshots(rows, files)
+    snaps = ticket_snapshots(rows, files, ["inc_assignment_group"])
     w = snapshot_order()
     pairs = snaps.select(
         "inc_number",
@@ -156,7 +156,7 @@ def backlog_history(rows: DataFrame, files: DataFrame) -> DataFrame:
     and stops being its newest.  Summing events per day and a running sum
     over the calendar (one row per day) gives both counts.
     """
-    snaps = ticket_snapshots(rows, files)
+    snaps = ticket_snapshots(rows, files, ["inc_state"])
     w = snapshot_order()
     day = F.to_date("exported_at")
     staged = snaps.select(

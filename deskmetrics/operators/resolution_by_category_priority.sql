@@ -1,7 +1,3 @@
--- Means and interpolated percentiles are published to 6 decimals.
-SELECT * REPLACE (floor(avg_resolution_seconds * 1e6 + 0.501) / 1e6 AS avg_resolution_seconds)
-FROM (
 SELECT inc_category, inc_priority,
        avg((epoch_us(inc_resolved_at) - epoch_us(inc_sys_created_on)) / 1000000.0) AS avg_resolution_seconds
 FROM raw GROUP BY inc_category, inc_priority
-) AS exact

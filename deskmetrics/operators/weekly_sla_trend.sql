@@ -1,7 +1,3 @@
--- Means and interpolated percentiles are published to 6 decimals.
-SELECT * REPLACE (floor(avg_sla_compliance_pct * 1e6 + 0.501) / 1e6 AS avg_sla_compliance_pct)
-FROM (
 SELECT created_week, avg(sla_compliance_pct) AS avg_sla_compliance_pct FROM daily
 WHERE created_date >= DATE '2024-07-01' - INTERVAL 84 DAY AND created_date < DATE '2024-07-01'
 GROUP BY created_week
-) AS exact

@@ -53,7 +53,8 @@ def _run_batches(spark: SparkSession, root: str, files: DataFrame, rows: DataFra
             break
         batch = spark.createDataFrame(chosen, batch_files.schema)
         batch_id = ledger.next_id()
-        batch_rows = rows.join(batch.select(F.col("file_name").alias("export_file")), "export_file")
+        # The names stand in the filter itself, so the scan skips what other files delivered.
+        batch_rows = rows.where(F.col("export_file").isin([row["file_name"] for row in chosen]))
         step(ledger, batch_id, batch, batch_rows)
         counts = raw_sheet_rows(batch_rows).groupBy("export_file").agg(F.count("*").alias("row_count"))
         records = batch.join(counts.withColumnRenamed("export_file", "file_name"), "file_name", "left").select(
@@ -122,7 +123,7 @@ def incremental_daily_kpis(spark: SparkSession, rows: DataFrame, files: DataFram
         touched = new_raw.where(F.col("inc_sys_created_on").isNotNull()).select(
             F.to_date("inc_sys_created_on").alias("created_date")).distinct()
         months = touched.select(F.trunc("created_date", "month").alias("_month")).distinct()
-        loaded = ledger.read_part("raw", ledger.committed_ids() + [batch_id])
+        loaded = ledger.read_part("raw", batch_id)
         in_months = loaded.join(months, "_month", "left_semi").select(*RAW_COLUMNS)
         affected = stage_incidents(conform_raw(in_months), as_of).join(touched, "created_date", "left_semi")
         fresh = daily_kpis(incident_summary(affected, as_of), as_of)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
-import uuid
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -43,21 +44,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and checkpoints.
 
     Uses ``deskmetrics.output.dir`` when set, else the session's
-    ``spark.checkpoint.dir``, else the SQL warehouse folder.  It must be on
-    storage every executor reaches.
+    ``spark.checkpoint.dir``; it must be on storage every executor reaches.
+    A session on a single machine gets a temporary folder if both are unset.
     """
-    conf = spark.conf
     for key in (OUTPUT_DIR_CONF, "spark.checkpoint.dir"):
-        value = conf.get(key, None)
-        if value:
+        if value := spark.conf.get(key, None):
             return value
-    checkpoint = spark.sparkContext.getCheckpointDir()
-    if checkpoint:
-        return os.path.dirname(checkpoint.rstrip("/"))
-    # Managed tables live in the warehouse, which a cluster places on shared storage.
-    return conf.get("spark.sql.warehouse.dir")
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        if not (context.master or "").startswith("local"):
+            raise ValueError(f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="deskmetrics-"))
+    return os.path.dirname(context.getCheckpointDir().rstrip("/"))
 
 
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job under the shared folder."""
-    return os.path.join(shared_dir(spark), "deskmetrics", job, f"run-{uuid.uuid4().hex[:12]}")
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The lasting folder of a job's tables, ledgers and stream progress, one for each source folder."""
+    return os.path.join(shared_dir(spark), "deskmetrics", job, hashlib.sha256(source.encode()).hexdigest()[:12])

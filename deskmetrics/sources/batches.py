@@ -31,25 +31,28 @@ class BatchLedger:
         return base if batch_id is None else os.path.join(base, f"batch_id={batch_id}")
 
     def _read(self, part: str) -> DataFrame | None:
+        return self._read_path(self._path(part))
+
+    def _read_path(self, path: str) -> DataFrame | None:
+        """The table at a path; none if the path does not exist. Any other fault is raised."""
         try:
-            return self.spark.read.parquet(self._path(part))
-        except AnalysisException:
-            return None
+            return self.spark.read.parquet(path)
+        except AnalysisException as fault:
+            if fault.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
     def records(self) -> DataFrame | None:
         """Ledger records (file_name, delivered_at, row_count, batch_id) of committed batches."""
         return self._read(LEDGER)
 
-    def committed_ids(self) -> list[int]:
-        """Committed batch numbers (one small row per batch)."""
+    def last_id(self) -> int | None:
+        """The newest committed batch number."""
         records = self.records()
-        if records is None:
-            return []
-        return sorted(r[0] for r in records.select("batch_id").distinct().collect())
+        return None if records is None else records.agg(F.max("batch_id")).first()[0]
 
     def next_id(self) -> int:
-        ids = self.committed_ids()
-        return (ids[-1] + 1) if ids else 1
+        return (self.last_id() or 0) + 1
 
     def pending(self, files: DataFrame, key: str = "file_name") -> DataFrame:
         """Files not yet recorded in the ledger."""
@@ -71,22 +74,17 @@ class BatchLedger:
             "overwrite"
         ).parquet(self._path(LEDGER, batch_id))
 
-    def read_part(self, part: str, ids: list[int] | None = None) -> DataFrame | None:
-        """Committed batches of one output (partition pruning keeps only those folders)."""
-        ids = self.committed_ids() if ids is None else ids
-        if not ids:
-            return None
-        df = self._read(part)
-        if df is None:
+    def read_part(self, part: str, and_batch: int | None = None) -> DataFrame | None:
+        """Committed batches of one output, and one that is not committed yet.
+
+        Batches are committed in the order of their numbers, so all up to the newest are complete.
+        """
+        last, df = self.last_id(), self._read(part)
+        if df is None or last is None and and_batch is None:
             return None
-        return df.where(F.col("batch_id").isin(*ids))
+        return df.where((F.col("batch_id") <= F.lit(last or 0)) | (F.col("batch_id") == F.lit(and_batch or 0)))
 
     def read_latest(self, part: str) -> DataFrame | None:
         """The output of the newest committed batch (for outputs that hold a full state per batch)."""
-        ids = self.committed_ids()
-        if not ids:
-            return None
-        try:
-            return self.spark.read.parquet(self._path(part, ids[-1]))
-        except AnalysisException:
-            return None
+        last = self.last_id()
+        return None if last is None else self._read_path(self._path(part, last))

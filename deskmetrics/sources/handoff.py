@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskmetrics.schema import RAW_SCHEMA
+from deskmetrics.sources.batches import BatchLedger
 from deskmetrics.sources.exports import conform_raw
 
 log = logging.getLogger(__name__)
@@ -47,9 +48,22 @@ def write_report_csv(df: DataFrame, path: str, header_names: list[str]) -> None:
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Full-refresh load: replace the Parquet table at ``path`` and return it read back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Full-refresh load: replace the table at ``path`` and return it read back.
+
+    The new version is written in full before readers are pointed to it, so
+    an interrupted run leaves the old one readable.  Old versions stay on disk.
+    """
+    ledger = BatchLedger(df.sparkSession, path)
+    version = ledger.next_id()
+    ledger.write_part("rows", version, df)
+    ledger.commit(version, df.sparkSession.range(1).select(
+        F.lit("rows").alias("file_name"), F.current_timestamp().alias("delivered_at"), F.lit(None).alias("row_count")))
+    return ledger.read_latest("rows")
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of a table that ``replace_table`` wrote."""
+    return BatchLedger(spark, path).read_latest("rows")
 
 
 def create_table_if_absent(spark: SparkSession, name: str, path: str, schema: StructType = RAW_SCHEMA) -> None:

@@ -28,13 +28,10 @@ def _rows(seed):
     return rows
 
 
-@pytest.mark.parametrize("strategy,small_group_rows",
-                         [("bracket", 10_000), ("bracket", 0), ("buffer", 10_000), ("auto", 10_000), ("auto", 100)])
-def test_matches_brute_force(spark, strategy, small_group_rows):
+def test_matches_brute_force(spark):
     rows = _rows(7)
     df = spark.createDataFrame(rows, "g string, v double")
-    got = exact_percentiles(df, ["g"], "v", [0.5, 0.9], ["p50", "p90"],
-                            small_group_rows=small_group_rows, strategy=strategy).collect()
+    got = exact_percentiles(df, ["g"], "v", [0.5, 0.9], ["p50", "p90"]).collect()
     got = {r["g"]: (r["p50"], r["p90"]) for r in got}
     groups = {}
     for g, v in rows:
@@ -51,3 +48,10 @@ def test_whole_table(spark):
     got = exact_percentiles(df, [], "v", [0.5, 0.9], ["m", "p"]).collect()[0]
     assert got["m"] == pytest.approx(2.5)
     assert got["p"] == pytest.approx(7.9)
+
+
+@pytest.mark.parametrize("keys", [[], ["g"]])
+def test_plan_pairs_no_rows_without_a_key(spark, keys):
+    df = spark.createDataFrame([("a", 1.0)], "g string, v double")
+    plan = exact_percentiles(df, keys, "v", [0.5], ["m"])._jdf.queryExecution().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
