@@ -23,6 +23,7 @@ from deskmetrics.llm.hashing import mixed, sequence_hashes, word_hashes_by_line
 
 IDENTITY_LANES, LIKENESS_LANES = 4, 256
 SEQUENCE_WORDS = 3
+ROWS_AT_ONCE = 1000
 _LEAST = -(2**63)
 
 
@@ -99,7 +100,8 @@ def with_next(docs: DataFrame, lots: int | None = None) -> DataFrame:
 
     def followed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting = None
-        for batch in batches:
+        # Two texts a row: small frames keep little of them in memory at once.
+        for batch in (batch.iloc[k : k + ROWS_AT_ONCE] for batch in batches for k in range(0, len(batch), ROWS_AT_ONCE)):
             out = []
             for lot, follows, doc_id, text in zip(batch["range"], batch["follows"], batch["doc_id"], batch["text"]):
                 if waiting and waiting[0] == lot:
