@@ -68,21 +68,31 @@ def _moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for quality, part in batch.groupby("quality"):
-            rows = np.array([[1.0, *statistics(x)] for x in part["text"]])
+            rows = np.array([[1.0, *x] for x in part["statistics"]])
             sums[quality] = sums.get(quality, 0) + rows.T @ rows
     for quality, total in sums.items():
         yield pd.DataFrame({"quality": quality, "place": np.arange(total.size), "value": total.ravel()})
 
 
-def fit_quality(texts: DataFrame) -> QualityModel | None:
-    """Learn from all rows of text and quality (0 or 1; others are ignored). None if a class has no row."""
+def text_statistics(text: Column) -> Column:
+    """The statistics of each text as an array. Null counts as empty."""
+
+    @F.pandas_udf("array<double>")
+    def described(texts: pd.Series) -> pd.Series:
+        return pd.Series([list(map(float, statistics(x))) for x in texts], index=texts.index, dtype=object)
+
+    return described(text)
+
+
+def fit_quality(rows: DataFrame) -> QualityModel | None:
+    """Learn from all rows of statistics and quality (0 or 1; others are ignored). None if a class has no row."""
     size = 1 + len(statistics(""))
-    rows = (texts.select("text", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
+    sums = (rows.select("statistics", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
             .mapInPandas(_moments, "quality int, place int, value double")
             .groupBy("quality", "place").agg(F.sum("value").alias("value")).toPandas())
-    if rows["quality"].nunique() < 2:
+    if sums["quality"].nunique() < 2:
         return None
-    sums = {k: p.sort_values("place")["value"].to_numpy().reshape(size, size) for k, p in rows.groupby("quality")}
+    sums = {k: p.sort_values("place")["value"].to_numpy().reshape(size, size) for k, p in sums.groupby("quality")}
     n = {k: s[0, 0] for k, s in sums.items()}
     mean = {k: s[0, 1:] / n[k] for k, s in sums.items()}
     scatter = {k: s[1:, 1:] - n[k] * np.outer(mean[k], mean[k]) for k, s in sums.items()}
@@ -96,13 +106,13 @@ def fit_quality(texts: DataFrame) -> QualityModel | None:
     return QualityModel(*classes)
 
 
-def quality_score(text: Column, model: QualityModel | None) -> Column:
-    """The probability (0 to 1) that a text is of class 1; 0.5 for all texts without a model. Null counts as empty."""
+def quality_score(described: Column, model: QualityModel | None) -> Column:
+    """The probability (0 to 1) that a text of these statistics is of class 1; 0.5 for all texts without a model."""
 
     @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        if model is None or texts.empty:
-            return pd.Series(0.5, index=texts.index)
-        return pd.Series(model.scores(np.array([statistics(x) for x in texts])), index=texts.index)
+    def scored(rows: pd.Series) -> pd.Series:
+        if model is None or rows.empty:
+            return pd.Series(0.5, index=rows.index)
+        return pd.Series(model.scores(np.stack(rows.to_list())), index=rows.index)
 
-    return scored(text)
+    return scored(described)

@@ -7,14 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmetrics.llm.common import is_held_out, read_table
+from deskmetrics.llm.common import is_held_out, read_table, saved
 from deskmetrics.llm.fingerprints import fingerprint, replaced_tail, with_next
 from deskmetrics.llm.html_text import fit_trees, main_text
 from deskmetrics.llm.language_id import language, learn_languages
 from deskmetrics.llm.near_duplicates import near_duplicates
 from deskmetrics.llm.packing import pack, token_pieces
 from deskmetrics.llm.phrase_index import contamination
-from deskmetrics.llm.quality import fit_quality, quality_score
+from deskmetrics.llm.quality import fit_quality, quality_score, text_statistics
 from deskmetrics.llm.secret_scan import KINDS, fit_markov, secrets
 from deskmetrics.llm.sharding import deal_into_shards
 
@@ -65,9 +65,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, learned from labelled documents that are not held out."""
     docs = read_table(spark, folder, "documents")
+    # The texts are read once and never shuffled: labels join the few numbers that describe each.
+    described = saved(docs.select("doc_id", is_held_out().alias("held_out"), text_statistics(F.col("text")).alias("statistics")))
     labels = read_table(spark, folder, "labels").where("quality in (0, 1)").select("doc_id", "quality").distinct()
-    model = fit_quality(docs.select("doc_id", "text").where(~is_held_out()).join(labels, "doc_id"))
-    return (docs.select("doc_id", is_held_out().alias("held_out"), quality_score(F.col("text"), model).alias("score"))
+    model = fit_quality(described.where("not held_out").join(labels, "doc_id"))
+    return (described.select("doc_id", "held_out", quality_score(F.col("statistics"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= ACCEPTED_QUALITY).cast("int")))
 
 

@@ -12,7 +12,7 @@ from deskmetrics.llm.common import is_held_out, read_table
 from deskmetrics.llm.html_blocks import read_page
 from deskmetrics.llm.html_text import fit_trees, kept_blocks, main_text
 from deskmetrics.llm.language_id import language, learn_languages
-from deskmetrics.llm.quality import fit_quality, quality_score
+from deskmetrics.llm.quality import fit_quality, quality_score, text_statistics
 from deskmetrics.llm.queries import document_secrets
 from deskmetrics.llm.secret_scan import fit_markov, redacted, secret_spans, secrets
 
@@ -33,14 +33,15 @@ def test_languages_of_held_out_texts(spark, mid_dir):
 
 def test_quality_of_held_out_texts(spark, mid_dir):
     docs = read_table(spark, mid_dir, "documents").join(read_table(spark, mid_dir, "labels"), "doc_id")
+    docs = docs.withColumn("statistics", text_statistics(F.col("text")))
     model = fit_quality(docs.where(~is_held_out()))
-    rows = docs.where(is_held_out()).select("quality", quality_score(F.col("text"), model).alias("score")).collect()
+    rows = docs.where(is_held_out()).select("quality", quality_score(F.col("statistics"), model).alias("score")).collect()
     good, poor = ([r["score"] for r in rows if r["quality"] == k] for k in (1, 0))
     assert sum(a > b for a in good for b in poor) >= 0.95 * len(good) * len(poor)
-    odd = spark.createDataFrame([(x,) for x in ODD], "text string")
-    assert all(0 <= r[0] <= 1 for r in odd.select(quality_score(F.col("text"), model)).collect())
+    odd = spark.createDataFrame([(x,) for x in ODD], "text string").select(text_statistics(F.col("text")).alias("statistics"))
+    assert all(0 <= r[0] <= 1 for r in odd.select(quality_score(F.col("statistics"), model)).collect())
     assert fit_quality(docs.where("quality = 1")) is None
-    assert {r[0] for r in odd.select(quality_score(F.col("text"), None)).collect()} == {0.5}
+    assert {r[0] for r in odd.select(quality_score(F.col("statistics"), None)).collect()} == {0.5}
 
 
 @pytest.fixture(scope="module")
