@@ -42,9 +42,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     fixed = F.filter("found", lambda s: s["kind"] != KINDS[-1])
-    return found.select("doc_id", *counts, F.sha2(joined(fixed), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+    return found.select("doc_id", *map(count, KINDS), F.sha2(joined(fixed), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

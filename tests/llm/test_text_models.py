@@ -68,9 +68,13 @@ def test_spans_and_redaction(spark, ratios):
         assert (row["clean"] == row["text"]) == (not row["want"])
 
 
-def test_secret_report_has_every_document(spark, small_dir):
-    report = document_secrets(spark, small_dir)
-    assert report.count() == read_table(spark, small_dir, "documents").count()
+def test_secret_report_counts_its_spans(spark, mid_dir):
+    report = document_secrets(spark, mid_dir).collect()
+    assert len(report) == read_table(spark, mid_dir, "documents").count()
+    for row in report:
+        kinds = [x.split(":")[0] for x in row["spans"].split(",") if x]
+        assert [row[f"n_{k}"] for k in ("assign", "access", "hex", "random")] == [kinds.count(k) for k in ("assign", "access", "hex", "random")]
+    assert sum(row["n_hex"] for row in report) > 0
 
 
 def test_main_text_of_pages(spark, small_dir):
