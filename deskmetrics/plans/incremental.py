@@ -11,6 +11,7 @@ with a distributed top-k over the pending files, and only its file list
 from __future__ import annotations
 
 import logging
+import os
 from collections.abc import Callable
 from datetime import datetime
 
@@ -25,6 +26,7 @@ from deskmetrics.rules import DEFAULT_AS_OF
 from deskmetrics.schema import RAW_COLUMNS
 from deskmetrics.sources.batches import BatchLedger
 from deskmetrics.sources.exports import conform_raw, extract_exports, raw_sheet_rows
+from deskmetrics.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -91,17 +93,21 @@ def upsert_current_tickets(spark: SparkSession, rows: DataFrame, files: DataFram
                            max_batches: int | None = None) -> DataFrame:
     """Merge each batch of files into the current-ticket table; returns the current table.
 
-    Each batch writes a new version of the table (the previous version merged
-    with the batch's newest snapshots); the ledger makes a rerun of a batch a
-    no-op, so snapshot counts never double.
+    A batch rewrites only the buckets its ticket numbers fall into; the ledger
+    makes a rerun of a batch a no-op, so snapshot counts never double.
     """
+    table = current_ticket_table(spark, os.path.join(root, "current"), rows, files)
+
     def step(ledger: BatchLedger, batch_id: int, batch: DataFrame, batch_rows: DataFrame) -> None:
-        previous = ledger.read_latest("current")
-        merged = merge_current(previous, current_tickets(batch_rows, files))
-        ledger.write_part("current", batch_id, merged)
+        table.merge(batch_id, current_tickets(batch_rows, files), merge_current)
 
     ledger = _run_batches(spark, root, files, rows, step, files_per_batch, max_batches)
-    return ledger.read_latest("current")
+    return table.read(ledger.last_id() or 0)
+
+
+def current_ticket_table(spark: SparkSession, path: str, rows: DataFrame, files: DataFrame) -> KeyedTable:
+    """The stored table of the newest snapshot of every ticket number."""
+    return KeyedTable(spark, path, "inc_number", current_tickets(rows, files).schema)
 
 
 def incremental_daily_kpis(spark: SparkSession, rows: DataFrame, files: DataFrame, root: str,

@@ -1 +1 @@
-"""Readers and writers: export tables, the CSV hand-off, CSV drops, workbooks and stored tables."""
+"""Readers and writers: export tables, the CSV hand-off, CSV drops and stored tables."""

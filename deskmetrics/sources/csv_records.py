@@ -1,36 +1,40 @@
 """Parse staged CSV drops, one logical record per row, into typed ticket rows.
 
-Records are split with built-in functions (JVM side, no Python per row): a
-comma separates fields only when an even number of double quotes follows it,
-i.e. outside quotes.  A field wrapped in quotes is unquoted and its doubled
-quotes become one; an empty unquoted field is NULL.  Each file's header
-record (record 0) maps field positions to columns by name.  Good records have
-exactly 15 fields and empty or valid times; every other record is
-quarantined with its reason.
+Records are split with built-in functions (JVM side, no Python per row), from
+left to right.  A field wrapped in quotes is unquoted and its doubled quotes
+become one; an empty unquoted field is NULL.  Each file's header record
+(record 0) maps field positions to columns by name.  Good records have exactly
+15 fields and empty or valid times; every other record is quarantined with its
+reason.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.expressions import hours_between
 from deskmetrics.schema import EXPORT_COLUMNS, RAW_COLUMNS, TIME_COLUMNS
 
-# A comma followed by an even number of quotes up to the end of the record.
-FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+# A comma and the field after it: quoted (up to the closing quote, or to the end if there is none) or plain.
+FIELD = r',("[^"]*+(?:""[^"]*+)*+(?:"[^,]*+|\z)|[^,]*+)'
 # yyyy-MM-dd HH:mm:ss with an optional dot and 1 to 6 fraction digits.
 TIME_TEXT = r"\A\d{4}-\d{2}-\d{2} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?\z"
 FIELD_COUNT_ERROR = "field_count"
 TIME_ERROR = "time"
 
+#: Header orders of up to so many files (under 200 bytes each) are sent to every executor; more are joined by shuffle.
+BROADCAST_FILES = 50_000
+
 PARSED_COLUMNS = ["file_name", "record_no"] + EXPORT_COLUMNS
 QUARANTINE_COLUMNS = ["file_name", "record_no", "record", "reason"]
 
 
 def split_fields(record: Column) -> Column:
     """Raw field texts of one record, quotes still in place."""
-    return F.split(record, FIELD_SEPARATOR, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), F.lit(1))
 
 
 def field_value(raw: Column) -> Column:
@@ -53,65 +57,74 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(TIME_TEXT), made)
 
 
-def _field_at(column: str) -> Column:
-    """The field under ``column``'s header position; NULL when the header lacks it or the record is short."""
-    pos = F.array_position(F.col("_header"), F.lit(column)).cast("int")
-    return F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
+def header_orders(records: DataFrame) -> DataFrame:
+    """Per file, the position (from 0) of each export column in its header; -1 if the header lacks it.
+
+    Repeated header records count once; of differing ones the smallest order is taken.
+    """
+    headers = records.where(F.col("record_no") == 0).select(
+        "file_name", F.transform(split_fields(F.col("record")), field_value).alias("_names"))
+    order = F.array(*[F.coalesce(F.array_position("_names", F.lit(c)), F.lit(0)).cast("int") - 1 for c in EXPORT_COLUMNS])
+    return headers.groupBy("file_name").agg(F.min(order).alias("_order"))
+
+
+def with_header_order(records: DataFrame) -> DataFrame:
+    """The records with the column order of their file, NULL for the standard order.
+
+    Only files with another order are joined.  They are few, so the records
+    stay where they are; their number is counted first.
+    """
+    standard = F.array(*[F.lit(i) for i in range(len(EXPORT_COLUMNS))])
+    unusual = header_orders(records).where(F.col("_order") != standard)
+    few = unusual.count() <= BROADCAST_FILES
+    return records.join(F.broadcast(unusual) if few else unusual, "file_name", "left")
 
 
-def assess_records(records: DataFrame, use_headers: bool = True) -> DataFrame:
+def assess_records(ordered: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every non-header record with its parsed columns and a NULL or error ``reason``.
 
-    Headers are one row per file; adaptive execution broadcasts them when
-    small.  A file without a header record, or any record when
-    ``use_headers`` is false, uses the standard column order.
+    ``ordered`` holds records with ``_order``, the column order of their file (NULL: the standard one);
+    its columns in ``keep`` are passed on.
     """
-    body = records.where(F.col("record_no") > 0).select(
-        "file_name", "record_no", "record",
+    fields = ordered.where(F.col("record_no") > 0).select(
+        "file_name", "record_no", "record", "_order",
         F.transform(split_fields(F.col("record")), field_value).alias("_fields"),
     )
-    standard = F.array(*[F.lit(c) for c in EXPORT_COLUMNS])
-    if use_headers:
-        headers = records.where(F.col("record_no") == 0).select(
-            "file_name", F.transform(split_fields(F.col("record")), field_value).alias("_header")
-        )
-        joined = body.join(headers, "file_name", "left").select(
-            "file_name", "record_no", "record", "_fields",
-            F.coalesce(F.col("_header"), standard).alias("_header"),
-        )
-    else:
-        joined = body.select("file_name", "record_no", "record", "_fields", standard.alias("_header"))
-    texts = joined.select(
-        "file_name", "record_no", "record", F.size("_fields").alias("_n"),
-        *[_field_at(c).alias(c) for c in EXPORT_COLUMNS],
+    texts = fields.select(
+        "file_name", "record_no", "record", *keep, F.coalesce(F.size("_fields"), F.lit(0)).alias("_n"),
+        *[F.get("_fields", F.coalesce(F.get("_order", F.lit(i)), F.lit(i))).alias(c) for i, c in enumerate(EXPORT_COLUMNS)],
     )
     typed = texts.select(
-        "file_name", "record_no", "record", "_n",
+        "file_name", "record_no", "record", *keep, "_n",
         *[(parse_time(F.col(c)) if c in TIME_COLUMNS else F.col(c)).alias(c) for c in EXPORT_COLUMNS],
         *[F.col(c).alias(f"_text_{c}") for c in TIME_COLUMNS],
     )
-    bad_time = None
+    bad_time = F.lit(False)
     for c in TIME_COLUMNS:
-        cond = F.col(f"_text_{c}").isNotNull() & (F.col(f"_text_{c}") != F.lit("")) & F.col(c).isNull()
-        bad_time = cond if bad_time is None else (bad_time | cond)
+        bad_time |= F.col(f"_text_{c}").isNotNull() & (F.col(f"_text_{c}") != F.lit("")) & F.col(c).isNull()
     reason = (
         F.when(F.col("_n") != F.lit(len(EXPORT_COLUMNS)), F.lit(FIELD_COUNT_ERROR))
         .when(bad_time, F.lit(TIME_ERROR))
     )
-    return typed.select("file_name", "record_no", "record", *EXPORT_COLUMNS, reason.alias("reason"))
+    return typed.select("file_name", "record_no", "record", *EXPORT_COLUMNS, reason.alias("reason"), *keep)
+
+
+def good_rows(assessed: DataFrame) -> DataFrame:
+    return assessed.where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
+
+
+def quarantined(assessed: DataFrame) -> DataFrame:
+    return assessed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
 def parse_csv_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good rows, quarantined records) of a set of CSV drops."""
-    assessed = assess_records(records)
-    good = assessed.where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
-    bad = assessed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    return good, bad
+    assessed = assess_records(with_header_order(records))
+    return good_rows(assessed), quarantined(assessed)
 
 
-def csv_quarantine_summary(records: DataFrame) -> DataFrame:
+def count_by_file(assessed: DataFrame) -> DataFrame:
     """Per file: non-header records, good ones, and the two kinds of error."""
-    assessed = assess_records(records)
     reason = F.col("reason")
     return assessed.groupBy("file_name").agg(
         F.count("*").alias("records"),
@@ -121,6 +134,10 @@ def csv_quarantine_summary(records: DataFrame) -> DataFrame:
     )
 
 
+def csv_quarantine_summary(records: DataFrame) -> DataFrame:
+    return count_by_file(assess_records(with_header_order(records)))
+
+
 def csv_as_raw(parsed: DataFrame) -> DataFrame:
     """Parsed CSV rows in the raw layout: the file is the export file; hours are added."""
     return parsed.select(

@@ -47,7 +47,7 @@ def write_report_csv(df: DataFrame, path: str, header_names: list[str]) -> None:
     renamed.coalesce(1).write.options(**CSV_OPTIONS).mode("overwrite").csv(path)
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
+def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Full-refresh load: replace the table at ``path`` and return it read back.
 
     The new version is written in full before readers are pointed to it, so
@@ -55,7 +55,7 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     """
     ledger = BatchLedger(df.sparkSession, path)
     version = ledger.next_id()
-    ledger.write_part("rows", version, df)
+    ledger.write_part("rows", version, df, partition_by)
     ledger.commit(version, df.sparkSession.range(1).select(
         F.lit("rows").alias("file_name"), F.current_timestamp().alias("delivered_at"), F.lit(None).alias("row_count")))
     return ledger.read_latest("rows")

@@ -1,13 +1,12 @@
 """Structured Streaming jobs over export rows and CSV drops.
 
-Each job reads its source as a file stream, keeps its running aggregates in
-Spark's state store (no watermark: late rows of any creation date still
-count, and the state is one row per key), and writes every micro-batch with
-``foreachBatch`` into ``<sink>/batch_id=N``.  Writing a batch overwrites its
-own folder, so a batch replayed after a failure replaces itself; together
-with the checkpoint this gives exactly-once results.  Readers take, per key,
-the row of the newest batch (the changelog holds the latest aggregate
-values, as emitted in ``update`` mode).
+Each job reads its source as a file stream and writes every micro-batch with
+``foreachBatch`` into folders of its own, so a batch replayed after a failure
+replaces itself; together with the checkpoint this gives exactly-once results.
+Running counts are kept in Spark's state store (no watermark: late rows of any
+creation date still count, and the state is one row per key); readers take,
+per key, the values of the newest batch.  Current tickets are merged into a
+stored table, batch by batch.
 """
 
 from __future__ import annotations
@@ -22,14 +21,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskmetrics.functions.expressions import count_where, is_closed
-from deskmetrics.operators.history import SNAPSHOT_COLUMNS
+from deskmetrics.operators.history import current_tickets, merge_current
 from deskmetrics.operators.quality import duration_outlier
 from deskmetrics.operators.staging import stage_incidents
-from deskmetrics.sources.csv_records import PARSED_COLUMNS, QUARANTINE_COLUMNS, assess_records
+from deskmetrics.plans.incremental import current_ticket_table
+from deskmetrics.sources import csv_records as CSV
 from deskmetrics.sources.exports import add_resolution_hours, conform_raw, extract_exports, raw_sheet_rows
 
 log = logging.getLogger(__name__)
 
+#: What the running checks of raw rows warn of.
+RAW_CHECKS = {
+    "repeated": "ticket numbers occur on more than one row",
+    "outliers": "rows have a resolution time below 0 or above the outlier limit",
+}
+
 
 def stream_source(folder: str, table: str) -> str:
     """Stream path of a table in a folder; the bracket makes it a pattern, which a
@@ -44,14 +50,9 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files: i
     return reader.parquet(path)
 
 
-def run_to_changelog(df: DataFrame, sink: str, checkpoint: str, output_mode: str = "update",
-                     on_batch: Callable[[DataFrame, int], None] | None = None) -> None:
+def run_to_end(df: DataFrame, checkpoint: str, write_batch: Callable[[DataFrame, int], None],
+               output_mode: str = "append") -> None:
     """Process everything available now, then stop; a later call resumes from the checkpoint."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
-        if on_batch is not None:
-            on_batch(batch, batch_id)
-
     query = (
         df.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
@@ -62,11 +63,26 @@ def run_to_changelog(df: DataFrame, sink: str, checkpoint: str, output_mode: str
     query.awaitTermination()
 
 
+def run_to_changelog(df: DataFrame, sink: str, checkpoint: str,
+                     on_batch: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Write the aggregates that each batch changes; ``on_batch`` gets them as stored, so they are computed once."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        path = os.path.join(sink, f"batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(path)
+        if on_batch is not None:
+            on_batch(batch.sparkSession.read.schema(batch.schema).parquet(path), batch_id)
+
+    run_to_end(df, checkpoint, write_batch, "update")
+
+
 def read_changelog(spark: SparkSession, sink: str) -> DataFrame | None:
+    """All batches written so far; none if there are none. Any other fault is raised."""
     try:
         return spark.read.parquet(sink)
-    except AnalysisException:
-        return None
+    except AnalysisException as fault:
+        if fault.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def latest_per_key(changelog: DataFrame, keys: list[str]) -> DataFrame:
@@ -109,20 +125,27 @@ def raw_checks_stream(rows: DataFrame) -> DataFrame:
     )
 
 
-def _warn_raw_checks(batch: DataFrame, batch_id: int) -> None:
-    found = batch.agg(
-        count_where(F.col("rows") > 1).alias("repeated"), F.sum("outliers").alias("outliers")
-    ).first()
-    if found["repeated"] or found["outliers"]:
-        log.warning("batch %d: %d repeated ticket numbers updated; outlier durations now %s",
-                    batch_id, found["repeated"], found["outliers"])
-
-
 def streaming_raw_checks(spark: SparkSession, source: str, schema: StructType, root: str,
                          max_files: int | None = None) -> DataFrame:
-    sink = os.path.join(root, "changes")
+    """Repeated ticket numbers and outlier durations so far; warns when either count rises above zero."""
+    sink, seen_path = os.path.join(root, "changes"), os.path.join(root, "seen")
+
+    def warn(changed: DataFrame, batch_id: int) -> None:
+        # Counts per number only grow, so a number above its limit once stays there.
+        found = changed.agg(F.coalesce(F.max(F.col("rows") > 1), F.lit(False)).alias("repeated"),
+                            F.coalesce(F.max(F.col("outliers") > 0), F.lit(False)).alias("outliers")).first()
+        earlier = read_changelog(changed.sparkSession, seen_path)
+        before = set() if earlier is None else {
+            row["kind"] for row in earlier.where(F.col("batch_id") < batch_id).select("kind").distinct().collect()}
+        new = [kind for kind in RAW_CHECKS if found[kind] and kind not in before]
+        for kind in new:
+            log.warning("batch %d: %s", batch_id, RAW_CHECKS[kind])
+        if new:
+            changed.sparkSession.createDataFrame([(kind,) for kind in new], "kind string").coalesce(1).write.mode(
+                "overwrite").parquet(os.path.join(seen_path, f"batch_id={batch_id}"))
+
     run_to_changelog(raw_checks_stream(read_stream(spark, source, schema, max_files)),
-                     sink, os.path.join(root, "checkpoint"), on_batch=_warn_raw_checks)
+                     sink, os.path.join(root, "checkpoint"), on_batch=warn)
     per_number = latest_per_key(read_changelog(spark, sink), ["inc_number"])
     return per_number.agg(
         count_where(F.col("rows") > 1).alias("duplicate_numbers"),
@@ -132,53 +155,49 @@ def streaming_raw_checks(spark: SparkSession, source: str, schema: StructType, r
 
 # --- current tickets ------------------------------------------------------------
 
-def current_tickets_stream(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Newest snapshot per ticket number; a stream-static join adds each file's export time."""
-    manifest = files.select(F.col("file_name").alias("export_file"), "exported_at")
-    known = raw_sheet_rows(rows).where(F.col("inc_number").isNotNull()).join(manifest, "export_file")
-    return known.groupBy("inc_number").agg(
-        F.max_by(
-            F.struct(*[F.col(c) for c in SNAPSHOT_COLUMNS], "export_file", "exported_at"),
-            F.struct("exported_at", "export_file"),
-        ).alias("_w"),
-        F.count("*").alias("snapshot_count"),
-    ).select("inc_number", "_w.*", "snapshot_count")
-
-
 def streaming_current_tickets(spark: SparkSession, source: str, schema: StructType, files: DataFrame,
                               root: str, max_files: int | None = None) -> DataFrame:
-    sink = os.path.join(root, "changes")
-    run_to_changelog(current_tickets_stream(read_stream(spark, source, schema, max_files), files),
-                     sink, os.path.join(root, "checkpoint"))
-    return latest_per_key(read_changelog(spark, sink), ["inc_number"])
+    """Merge every batch into the current-ticket table, which can be read between batches."""
+    rows = read_stream(spark, source, schema, max_files)
+    table = current_ticket_table(spark, os.path.join(root, "current"), rows, files)
+    run_to_end(rows, os.path.join(root, "checkpoint"),
+               lambda batch, batch_id: table.merge(batch_id, current_tickets(batch, files), merge_current))
+    return table.read()
 
 
 # --- CSV drops ------------------------------------------------------------------
 
 def streaming_csv_ingest(spark: SparkSession, source: str, schema: StructType, root: str,
                          max_files: int | None = None) -> DataFrame:
-    """Parse CSV records as they land: good rows to ``parsed``, bad records to ``quarantine``.
+    """Parse CSV records as they land, by the header of their file; returns the good rows.
 
-    Each record is assessed on its own (standard column order), since a file's
-    header may arrive in another batch than its records.
+    Each batch writes its records once, partitioned by state: ``good``, ``bad``
+    (with a reason) or ``waiting`` for a header that has not come yet.  Waiting
+    records are taken up again by each batch.  Those that still wait at the
+    end are read in the standard column order.
     """
-    parsed = os.path.join(root, "parsed")
-    quarantine = os.path.join(root, "quarantine")
+    headers, records = os.path.join(root, "headers"), os.path.join(root, "records")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        assessed = assess_records(batch, use_headers=False)
-        assessed.where(F.col("reason").isNull()).select(*PARSED_COLUMNS).write.mode("overwrite").parquet(
-            os.path.join(parsed, f"batch_id={batch_id}"))
-        assessed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
-            os.path.join(quarantine, f"batch_id={batch_id}"))
-
-    query = (
-        read_stream(spark, source, schema, max_files).writeStream
-        .option("checkpointLocation", os.path.join(root, "checkpoint"))
-        .foreachBatch(write_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    out = read_changelog(spark, parsed)
-    return out.select(*PARSED_COLUMNS) if out is not None else None
+        session = batch.sparkSession
+        CSV.header_orders(batch).write.mode("overwrite").parquet(os.path.join(headers, f"batch_id={batch_id}"))
+        known = session.read.parquet(headers).where(F.col("batch_id") <= batch_id).groupBy("file_name").agg(
+            F.min("_order").alias("_order"))
+        body = batch.where(F.col("record_no") > 0).select("file_name", "record_no", "record")
+        if (stored := read_changelog(session, records)) is not None:
+            waiting = stored.where((F.col("batch_id") == batch_id - 1) & (F.col("state") == F.lit("waiting")))
+            body = body.unionByName(waiting.select(*body.columns))
+        ordered = body.join(known, "file_name", "left")
+        state = F.when(F.col("_order").isNull(), "waiting").when(F.col("reason").isNull(), "good").otherwise("bad")
+        CSV.assess_records(ordered, keep=["_order"]).withColumn("state", state).drop("_order").write.mode(
+            "overwrite").partitionBy("state").parquet(os.path.join(records, f"batch_id={batch_id}"))
+
+    run_to_end(read_stream(spark, source, schema, max_files), os.path.join(root, "checkpoint"), write_batch)
+    return CSV.good_rows(settled_records(spark, root))
+
+
+def settled_records(spark: SparkSession, root: str) -> DataFrame | None:
+    """All records of the CSV stream with their columns and reason, each once."""
+    stored = read_changelog(spark, os.path.join(root, "records"))
+    last = spark.read.parquet(os.path.join(root, "headers")).agg(F.max("batch_id")).scalar()
+    return stored.where((F.col("state") != F.lit("waiting")) | (F.col("batch_id") == last))

@@ -105,5 +105,46 @@ def test_csv_stream_equals_batch_parse(spark, small_dir):
     parsed = S.streaming_csv_ingest(spark, source, records.schema, os.path.join(root, "out"), max_files=1)
     good, bad = CSV.parse_csv_records(records)
     same(parsed, good)
-    quarantined = spark.read.parquet(os.path.join(root, "out", "quarantine")).drop("batch_id")
-    same(quarantined, bad)
+    same(CSV.quarantined(S.settled_records(spark, os.path.join(root, "out"))), bad)
+
+
+def test_csv_records_wait_for_the_header_of_their_file(spark):
+    root = scratch()
+    source, out = os.path.join(root, "in"), os.path.join(root, "out")
+    turned = list(reversed(CSV.EXPORT_COLUMNS))
+    # Made-up records: the first file's columns are in reverse, and its header comes last.
+    body = ",".join("INC1" if c == "inc_number" else "" for c in turned)
+    batches = [[("a.csv", 1, body), ("a.csv", 2, "too,few")], [("b.csv", 0, ",".join(CSV.EXPORT_COLUMNS))],
+               [("a.csv", 0, ",".join(turned))]]
+    schema = "file_name string, record_no long, record string"
+    for batch in batches:
+        records = spark.createDataFrame(batch, schema)
+        records.write.mode("append").parquet(source)
+        parsed = S.streaming_csv_ingest(spark, source, records.schema, out)
+    same(parsed, CSV.parse_csv_records(spark.createDataFrame(sum(batches, []), schema))[0])
+    assert [(r["record_no"], r["inc_number"]) for r in parsed.collect()] == [(1, "INC1")]
+    assert [r["record_no"] for r in CSV.quarantined(S.settled_records(spark, out)).collect()] == [2]
+
+
+def test_current_tickets_can_be_read_between_batches(spark, small_dir, caplog):
+    rows, files = X.ticket_rows(spark, small_dir), X.export_files(spark, small_dir)
+    root = scratch()
+    source = os.path.join(root, "in")
+    names = [r[0] for r in rows.select("export_file").distinct().collect()]
+    half = rows.where(F.col("export_file").isin(names[::2]))
+    half.write.parquet(source)
+    same(S.streaming_current_tickets(spark, source, rows.schema, files, os.path.join(root, "out")), current_tickets(half, files))
+    table = INC.current_ticket_table(spark, os.path.join(root, "out", "current"), rows, files)
+    same(table.read(), current_tickets(half, files))
+    # A batch that runs again starts from the batches before it.
+    table.merge(0, current_tickets(half, files), INC.merge_current)
+    same(table.read(), current_tickets(half, files))
+
+
+def test_raw_checks_warn_once_per_kind(spark, small_dir, caplog):
+    rows = X.ticket_rows(spark, small_dir)
+    root = scratch()
+    for _ in range(2):
+        rows.coalesce(1).write.mode("append").parquet(os.path.join(root, "in"))
+        S.streaming_raw_checks(spark, os.path.join(root, "in"), rows.schema, os.path.join(root, "out"))
+    assert sum(S.RAW_CHECKS["repeated"] in r.getMessage() for r in caplog.records) == 1
