@@ -30,7 +30,7 @@ from deskmetrics.operators.summary import incident_summary as build_incidents
 from deskmetrics.rules import DEFAULT_AS_OF
 from deskmetrics.session import job_dir
 from deskmetrics.plans import incremental as INC
-from deskmetrics.plans.dashboard_refresh import dashboard_refresh as refresh_dashboard
+from deskmetrics.plans import dashboard_refresh as DR
 from deskmetrics.plans.refresh import daily_refresh as run_daily_refresh
 from deskmetrics.sources import csv_records as CSV
 from deskmetrics.streaming import tickets as S
@@ -257,13 +257,10 @@ def validate_sla(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_
 
 def refresh_tables(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
                    job: str = "refresh_tables") -> dict[str, DataFrame]:
-    """The tables of one refresh, written once under a run folder and read back.
-
-    Checks that touch every table then scan stored Parquet instead of
-    re-deriving the staging chain for each check.
-    """
+    """The tables of one refresh.  The incident, daily and group tables are stored;
+    raw and staged rows are plain projections of the source and are read from it."""
     out = job_dir(spark, job, folder)
-    raw = replace_table(raw_table(spark, folder), os.path.join(out, "raw"))
+    raw = raw_table(spark, folder)
     staged = build_staged(raw, as_of)
     incidents = replace_table(build_incidents(staged, as_of), os.path.join(out, "incidents"))
     return {
@@ -361,16 +358,18 @@ def load_raw_tickets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_csv_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Good CSV records as typed rows; bad ones go to a quarantine table; per-file counts are logged."""
+    """Good CSV records as typed rows.
+
+    The records are parsed once, into one table partitioned by the reason for
+    quarantine (none for good rows); counts per file are a table beside it.
+    """
     out = job_dir(spark, "parse_csv_records", folder)
-    records = X.read_table(spark, folder, "csv_records")
-    good, bad = CSV.parse_csv_records(records)
-    bad.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    parsed = replace_table(good, os.path.join(out, "parsed"))
-    for r in CSV.csv_quarantine_summary(records).collect():
-        Q.log.info("%s: %d good, %d bad records", r["file_name"], r["good_records"],
-                   r["records"] - r["good_records"])
-    return parsed
+    records = CSV.with_header_order(X.read_table(spark, folder, "csv_records"))
+    assessed = replace_table(CSV.assess_records(records), os.path.join(out, "records"), partition_by="reason")
+    counts = replace_table(CSV.count_by_file(assessed), os.path.join(out, "file_counts"))
+    total = counts.agg(F.sum("records").alias("records"), F.sum("good_records").alias("good")).first()
+    Q.log.info("%s of %s CSV records are good; counts per file are in %s", total["good"], total["records"], out)
+    return CSV.good_rows(assessed)
 
 
 def csv_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -408,6 +407,18 @@ def backlog_history(spark: SparkSession, folder: str) -> DataFrame:
     return H.backlog_history(*_rows_and_files(spark, folder))
 
 
+def ticket_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every ticket with the time it was valid; written in full, so late files correct earlier versions."""
+    path = os.path.join(job_dir(spark, "ticket_version_history", folder), "versions")
+    return replace_table(H.ticket_version_history(*_rows_and_files(spark, folder)), path)
+
+
+def reopen_rate_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each group's tickets that were reopened, and the mean time to reopen."""
+    rows, files = _rows_and_files(spark, folder)
+    return H.reopen_rate_by_group(rows, X.read_table(spark, folder, "status_updates"), files)
+
+
 def first_export_lag(spark: SparkSession, folder: str) -> DataFrame:
     return H.first_export_lag(*_rows_and_files(spark, folder))
 
@@ -474,10 +485,20 @@ def daily_refresh(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS
 
 def dashboard_refresh(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Data of all twelve charts for the default and every saved selection, stored and read back."""
+    return _stored_charts(spark, folder, "dashboard_refresh", as_of)
+
+
+def saved_view_charts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each saved view's chart under its own date, priority and category selection."""
+    charts = _stored_charts(spark, folder, "saved_view_charts", as_of)
+    return DR.saved_view_charts(charts, X.read_table(spark, folder, "saved_filters"))
+
+
+def _stored_charts(spark: SparkSession, folder: str, job: str, as_of: datetime) -> DataFrame:
     incidents = incident_table(spark, folder, as_of)
-    out = job_dir(spark, "dashboard_refresh", folder)
+    out = job_dir(spark, job, folder)
     stored = replace_table(incidents, os.path.join(out, "incidents"))
-    charts = refresh_dashboard(
+    charts = DR.dashboard_refresh(
         spark, stored, daily_counts(stored, as_of), build_groups(stored, as_of, with_percentiles=False),
         X.read_table(spark, folder, "saved_filters"), as_of, work_dir=out,
     )
@@ -494,3 +515,9 @@ def sla_breach_watchlist(spark: SparkSession, folder: str, as_of: datetime = DEF
     current = X.add_resolution_hours(H.current_tickets(rows, files, WATCHED_COLUMNS))
     unused = {c: F.lit(None).cast("string") for c in X.EXPORT_COLUMNS if c not in current.columns}
     return B.sla_breach_watchlist(build_staged(X.conform_raw(current.withColumns(unused)), as_of), as_of)
+
+
+def sla_breach_forecast(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Open tickets of each group ranked by the time left to their SLA target."""
+    rows, files = _rows_and_files(spark, folder)
+    return H.sla_breach_forecast(H.current_tickets(rows, files, WATCHED_COLUMNS), as_of)

@@ -174,25 +174,25 @@ def top_first_page(groups: DataFrame, k: int = DEFAULT_RULES.top_groups) -> Data
 
 # --- saved selections ---------------------------------------------------------
 
+def default_days(chart: Column, rules: Rules = DEFAULT_RULES) -> Column:
+    """How many days before ``as_of`` a chart shows by default; NULL for the age of open tickets, which shows all."""
+    return F.when(chart == F.lit("weekly_sla_trend"), F.lit(rules.dashboard_weeks * 7)).when(
+        chart.eqNullSafe(F.lit("aging_distribution")), F.lit(None)).otherwise(F.lit(rules.dashboard_days))
+
+
 def selection_dates(filters: DataFrame, incidents: DataFrame, as_of: datetime = DEFAULT_AS_OF,
                     rules: Rules = DEFAULT_RULES) -> DataFrame:
     """(filter_id, created_date) for every date a saved selection covers within the data's span.
 
-    A NULL start means the chart's default range start (``default_days``
-    before the date of ``as_of`` when the selection has that column, else the
-    dashboard default; a NULL ``default_days`` means no lower bound).  A NULL
-    end means the date of ``as_of``.
+    A NULL start or end means that end of the chart's default range, and no
+    bound for a chart without one.
     """
-    end_default = as_of.date()
-    if "default_days" in filters.columns:
-        start_default = F.date_sub(date_literal(end_default), F.col("default_days").cast("int"))
-    else:
-        start_default = date_literal(default_range(as_of, rules.dashboard_days)[0])
+    today, days = date_literal(as_of.date()), default_days(F.col("chart"), rules)
     span = incidents.agg(F.min("created_date").alias("a"), F.max("created_date").alias("b"))
     first_day = span.select("a").scalar()
-    last_day = span.select("b").scalar()
-    start = F.greatest(F.coalesce(F.col("date_from"), start_default, first_day), first_day)
-    end = F.least(F.coalesce(F.col("date_to"), date_literal(end_default)), F.date_add(last_day, 1))
+    after_last = F.date_add(span.select("b").scalar(), 1)
+    start = F.greatest(F.coalesce(F.col("date_from"), F.date_sub(today, days), first_day), first_day)
+    end = F.least(F.coalesce(F.col("date_to"), F.when(days.isNotNull(), today), after_last), after_last)
     dates = F.when(start < end, F.sequence(start, F.date_sub(end, 1)))
     return filters.select("filter_id", F.explode(dates).alias("created_date"))
 

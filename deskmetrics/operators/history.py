@@ -14,11 +14,13 @@ never pairs every ticket with every day.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmetrics import rules as R
-from deskmetrics.functions.expressions import hours_between
+from deskmetrics.functions.expressions import hours_between, ntz_literal, pct
 from deskmetrics.schema import EXPORT_COLUMNS
 from deskmetrics.sources.exports import raw_sheet_rows
 
@@ -136,6 +138,69 @@ def group_reassignment_flows(rows: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def ticket_version_history(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Versions of each ticket: runs of consecutive snapshots that are equal in every column."""
+    w = snapshot_order()
+    content = F.struct(*SNAPSHOT_COLUMNS)
+    starts = ticket_snapshots(rows, files).withColumn(
+        "_new", F.lag("exported_at").over(w).isNull() | _differs(content, F.lag(content).over(w))).where("_new")
+    return starts.select(
+        "inc_number", F.row_number().over(w).cast("long").alias("version"), *SNAPSHOT_COLUMNS,
+        F.col("exported_at").alias("valid_from"), F.lead("exported_at").over(w).alias("valid_to"))
+
+
+def reopen_rate_by_group(rows: DataFrame, updates: DataFrame, files: DataFrame) -> DataFrame:
+    """Tickets, reopened tickets and mean hours to reopen per support group.
+
+    ``updates`` are further snapshots (number, state, group, file).  A ticket
+    is reopened when an open snapshot follows its first closed one; it counts
+    for the group of that closed snapshot, else for that of its newest one.
+    """
+    columns = ["inc_number", "export_file", "inc_state", "inc_assignment_group"]
+    seen = raw_sheet_rows(rows).select(*columns).unionByName(updates.select(*columns)).where(F.col("inc_number").isNotNull())
+    per_file = seen.groupBy("inc_number", "export_file").agg(F.max(F.struct("inc_state", "inc_assignment_group")).alias("_s"))
+    snaps = per_file.join(_manifest(files), "export_file").select("inc_number", "export_file", "exported_at", "_s.*")
+    order = F.struct("exported_at", "export_file")
+    closed = F.when(F.col("inc_state") == F.lit(R.CLOSED_STATE), order)
+    marked = snaps.withColumn("_closed", F.min(closed).over(Window.partitionBy("inc_number")))
+    follows = F.col("inc_state").isin(*R.OPEN_STATES) & (order > F.col("_closed"))
+    tickets = marked.groupBy("inc_number").agg(
+        F.max_by("inc_assignment_group", F.struct((order == F.col("_closed")).alias("first_closed"), order.alias("o"))).alias("_by_closed"),
+        F.max_by("inc_assignment_group", order).alias("_newest"),
+        F.first("_closed").alias("_closed"),
+        F.min(F.when(follows, F.col("exported_at"))).alias("_reopened"),
+    ).select(
+        F.when(F.col("_closed").isNull(), F.col("_newest")).otherwise(F.col("_by_closed")).alias("inc_assignment_group"),
+        "_reopened", hours_between("_closed.exported_at", "_reopened").alias("_hours"))
+    return tickets.groupBy("inc_assignment_group").agg(
+        F.count("*").alias("tickets"), F.count("_reopened").alias("reopened_tickets"), F.avg("_hours").alias("mean_hours_to_reopen"),
+    ).select("inc_assignment_group", "tickets", "reopened_tickets", pct("reopened_tickets", "tickets").alias("reopen_rate_pct"),
+             "mean_hours_to_reopen")
+
+
+def sla_breach_forecast(current: DataFrame, as_of: datetime = R.DEFAULT_AS_OF) -> DataFrame:
+    """Open tickets with an SLA target, ranked within their group by the hours left; negative once breached.
+
+    A group is ranked day by day: the rank within a day is added to the number
+    of tickets due earlier, so no task sorts a whole group.
+    """
+    hours = dict(R.SLA_TARGET_HOURS)
+    target = F.coalesce(*[F.when(F.col("inc_priority") == F.lit(raw), F.lit(hours[level])) for raw, level, _ in R.PRIORITY_LEVELS])
+    due = F.timestamp_add("HOUR", target, F.col("inc_sys_created_on"))
+    left = current.where(F.col("inc_state").isin(*R.OPEN_STATES)).select(
+        "inc_assignment_group", "inc_number", "inc_priority", due.alias("due_at"),
+        hours_between(ntz_literal(as_of), due).alias("hours_left"),
+    ).where(F.col("due_at").isNotNull()).withColumn("_day", F.floor(F.col("hours_left") / 24))
+    earlier = Window.partitionBy("_group").orderBy("_due_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = left.groupBy(F.col("inc_assignment_group").alias("_group"), F.col("_day").alias("_due_day")).agg(
+        F.count("*").alias("_n")).withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    ranked = left.withColumn("_rank", F.row_number().over(
+        Window.partitionBy("inc_assignment_group", "_day").orderBy("hours_left", "inc_number")))
+    return ranked.join(days, F.col("inc_assignment_group").eqNullSafe(F.col("_group")) & (F.col("_day") == F.col("_due_day"))).select(
+        "inc_assignment_group", (F.col("_before") + F.col("_rank")).cast("long").alias("group_rank"), "inc_number",
+        "inc_priority", "due_at", "hours_left")
+
+
 def first_export_lag(rows: DataFrame, files: DataFrame) -> DataFrame:
     """How long after creation each ticket first appeared in an export."""
     known = raw_sheet_rows(rows).where(F.col("inc_number").isNotNull())

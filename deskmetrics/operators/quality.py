@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,11 +82,11 @@ def duplicate_number_detail(extract: DataFrame) -> DataFrame:
     """Every repeated ticket number with its rows, files and exact copies.
 
     Three aggregations from fine to coarse keys: identical rows, then
-    (number, file), then number.  Each shuffles partials, so a number or a
-    group of copies holding many rows is reduced map side before it moves.
+    (number, file), then number.  Rows are told apart by a 256-bit digest, so
+    no text is shuffled, and copies are counted map side before they move.
     """
-    cols = [F.col(c) for c in RAW_COLUMNS]
-    identical = extract.groupBy(*cols).agg(F.count("*").alias("_copies"))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*RAW_COLUMNS), {"ignoreNullFields": "false"}), 256))
+    identical = extract.groupBy("inc_number", "export_file", digest.alias("_row")).agg(F.count("*").alias("_copies"))
     per_file = identical.groupBy("inc_number", "export_file").agg(
         F.sum("_copies").alias("_rows"), F.count("*").alias("_distinct_rows")
     )
@@ -186,14 +187,15 @@ def check_not_null(df: DataFrame, column: str) -> Column:
     return count_where(F.col(column).isNull())
 
 
-def check_accepted_values(df: DataFrame, column: str, values) -> Column:
-    """Scalar subquery: distinct non-NULL values outside the accepted list.
+def check_accepted_values(df: DataFrame, columns: dict[str, tuple]) -> DataFrame:
+    """One row: per column, its distinct non-NULL values outside the accepted ones, all from one pass.
 
-    Its own filtered aggregation, so only out-of-domain values are shuffled and
-    the table's row-level checks stay a plain (non-distinct) aggregation.
+    Only values outside are shuffled.
     """
-    c = F.col(column)
-    return df.where(c.isNotNull() & ~c.isin(*values)).agg(F.count_distinct(c)).scalar()
+    outside = F.array(*[F.when(~F.col(c).isin(*values), F.struct(F.lit(c).alias("column"), F.col(c).alias("value")))
+                        for c, values in columns.items()])
+    found = df.select(F.explode(F.filter(outside, lambda e: e.isNotNull())).alias("e")).select("e.*").distinct()
+    return found.agg(*[count_where(F.col("column") == F.lit(c)).alias(c) for c in columns])
 
 
 def check_expression(df: DataFrame, predicate: str) -> Column:
@@ -208,49 +210,31 @@ def check_unique(df: DataFrame, column: str) -> Column:
     return repeated.agg(F.count("*")).scalar()
 
 
-def _subquery_check(df: DataFrame, a: Assertion) -> Column:
-    if a.rule == "unique":
-        return check_unique(df, a.column)
-    return check_accepted_values(df, a.column, a.values)
-
-
 def quality_report(tables: dict[str, DataFrame], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per assertion: (table_name, column_name, rule, failures, passed).
 
-    Per table, all row-level checks share one aggregation; each uniqueness or
-    accepted-values check is one more grouped aggregation, evaluated as a
-    scalar subquery.
+    Per table, all row-level checks share one aggregation and all accepted
+    values another; each uniqueness check is one more.
     """
-    by_table: dict[str, list[tuple[Assertion, Column]]] = {}
+    by_table: dict[str, dict[str, list[Assertion]]] = {}
     for a in declared_assertions(rules):
-        df = tables[a.table]
-        if a.rule == "not_null":
-            agg = check_not_null(df, a.column)
-        elif a.rule == "expression":
-            agg = check_expression(df, a.expression)
-        else:
-            agg = None
-        by_table.setdefault(a.table, []).append((a, agg))
+        kind = a.rule if a.rule in ("unique", "accepted_values") else "row"
+        by_table.setdefault(a.table, {}).setdefault(kind, []).append(a)
     parts = []
-    for table, checks in by_table.items():
+    for table, kinds in by_table.items():
         df = tables[table]
-        row_checks = [(a, agg) for a, agg in checks if agg is not None]
-        counts = df.agg(*[agg.alias(f"_c{i}") for i, (_a, agg) in enumerate(row_checks)])
-        entries = [
-            F.struct(F.lit(a.table).alias("table_name"), F.lit(a.column).alias("column_name"),
-                     F.lit(a.rule).alias("rule"), F.col(f"_c{i}").cast("long").alias("failures"))
-            for i, (a, _agg) in enumerate(row_checks)
-        ]
-        entries += [
-            F.struct(F.lit(a.table).alias("table_name"), F.lit(a.column).alias("column_name"),
-                     F.lit(a.rule).alias("rule"), _subquery_check(df, a).cast("long").alias("failures"))
-            for a, agg in checks if agg is None
-        ]
-        parts.append(counts.select(F.inline(F.array(*entries))))
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
-    return report.select("*", (F.col("failures") == 0).alias("passed"))
+        for kind, checks in kinds.items():
+            if kind == "accepted_values":
+                counts = check_accepted_values(df, {a.column: a.values for a in checks}).toDF(*map(str, range(len(checks))))
+            elif kind == "unique":
+                counts = df.sparkSession.range(1).select(*[check_unique(df, a.column).alias(str(i)) for i, a in enumerate(checks)])
+            else:
+                counts = df.agg(*[(check_not_null(df, a.column) if a.rule == "not_null" else check_expression(df, a.expression))
+                                  .alias(str(i)) for i, a in enumerate(checks)])
+            parts.append(counts.select(F.inline(F.array(*[
+                F.struct(F.lit(a.table).alias("table_name"), F.lit(a.column).alias("column_name"), F.lit(a.rule).alias("rule"),
+                         F.col(str(i)).cast("long").alias("failures")) for i, a in enumerate(checks)]))))
+    return reduce(DataFrame.unionByName, parts).select("*", (F.col("failures") == 0).alias("passed"))
 
 
 class QualityError(RuntimeError):

@@ -1,7 +1,8 @@
 WITH f AS (
     SELECT filter_id, chart, priority_levels, categories,
-           coalesce(date_from, DATE '2024-06-01') AS d0,
-           coalesce(date_to, DATE '2024-07-01') AS d1
+           coalesce(date_from, CASE chart WHEN 'aging_distribution' THEN DATE '0001-01-01'
+                                         WHEN 'weekly_sla_trend' THEN DATE '2024-04-08' ELSE DATE '2024-06-01' END) AS d0,
+           coalesce(date_to, CASE chart WHEN 'aging_distribution' THEN DATE '9999-12-31' ELSE DATE '2024-07-01' END) AS d1
     FROM saved_filters
 ),
 m AS (

@@ -8,10 +8,13 @@ bucket); the number of cells is bounded by the date span and the label
 domains, not by the row count.  Selections are expanded into the creation
 dates they cover and equi-joined with the cells, so each chart is one small
 aggregation keyed by (selection, chart label).  Only the histogram needs the
-hours themselves, and only for its own selections.  Daily charts take the
+hours themselves, counted per date, level and category, and only for its own
+selections.  Daily charts take the
 date range alone; priority and category selections apply to incident
 charts.  The result is one long table:
-chart, filter_id (NULL for the default view), label, count, value.
+chart, filter_id (NULL for the default view), label, count, value (a share or
+mean; the bin number of the histogram) and hours (mean resolution hours of the
+top groups).
 """
 
 from __future__ import annotations
@@ -21,30 +24,19 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from deskmetrics.functions.expressions import is_closed, is_open, pct
 from deskmetrics.operators import dashboard as D
 from deskmetrics.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from deskmetrics.sources.handoff import replace_table
 
-# Charts and the default length of their date range in days (NULL: no range).
-CHARTS = {
-    "volume_trend": DEFAULT_RULES.dashboard_days,
-    "sla_headline": DEFAULT_RULES.dashboard_days,
-    "priority_distribution": DEFAULT_RULES.dashboard_days,
-    "category_distribution": DEFAULT_RULES.dashboard_days,
-    "resolution_histogram": DEFAULT_RULES.dashboard_days,
-    "top_groups": None,
-    "hourly_pattern": DEFAULT_RULES.dashboard_days,
-    "fcr_headline": DEFAULT_RULES.dashboard_days,
-    "aging_distribution": None,
-    "weekly_sla_trend": DEFAULT_RULES.dashboard_weeks * 7,
-    "close_code_distribution": DEFAULT_RULES.dashboard_days,
-    "business_hours_split": DEFAULT_RULES.dashboard_days,
-}
-
-OUTPUT_COLUMNS = ["chart", "filter_id", "label", "count", "value"]
+CHARTS = (
+    "volume_trend", "sla_headline", "priority_distribution", "category_distribution", "resolution_histogram", "top_groups",
+    "hourly_pattern", "fcr_headline", "aging_distribution", "weekly_sla_trend", "close_code_distribution",
+    "business_hours_split",
+)
+
+OUTPUT_COLUMNS = ["chart", "filter_id", "label", "count", "value", "hours"]
 CELL_KEYS = [
     "created_date", "priority_level", "category", "created_hour", "close_code", "_closed", "_open",
     "created_during_business_hours", "aging_bucket",
@@ -53,19 +45,18 @@ CELL_KEYS = [
 
 def chart_selections(spark: SparkSession, saved: DataFrame) -> DataFrame:
     """Saved selections plus one default selection (filter_id NULL) per chart, keyed by ``_sel``."""
-    schema = StructType([StructField("chart", StringType()), StructField("default_days", LongType())])
-    charts = spark.createDataFrame([(c, d) for c, d in CHARTS.items()], schema)
+    charts = spark.createDataFrame([(c,) for c in CHARTS], "chart string")
     defaults = charts.select(
         F.lit(None).cast("long").alias("filter_id"), "chart",
         F.lit(None).cast("date").alias("date_from"), F.lit(None).cast("date").alias("date_to"),
         F.lit(None).cast("array<string>").alias("priority_levels"),
         F.lit(None).cast("array<string>").alias("categories"),
     )
-    selections = saved.select("filter_id", "chart", "date_from", "date_to", "priority_levels", "categories")
-    return selections.unionByName(defaults).join(charts, "chart", "inner").select(
+    selections = saved.select(*defaults.columns).join(charts, "chart", "left_semi")
+    return selections.unionByName(defaults).select(
         # The default view of a chart gets its own negative key.
         F.coalesce("filter_id", -F.abs(F.hash("chart")).cast("long") - F.lit(1)).alias("_sel"),
-        "filter_id", "chart", "date_from", "date_to", "priority_levels", "categories", "default_days",
+        "filter_id", "chart", "date_from", "date_to", "priority_levels", "categories",
     )
 
 
@@ -78,18 +69,19 @@ def incident_cells(incidents: DataFrame) -> DataFrame:
     ).groupBy(*CELL_KEYS).agg(F.count("*").alias("n"))
 
 
-def _long(df: DataFrame, chart: str, label: Column, count: Column | None, value: Column | None) -> DataFrame:
+def _long(df: DataFrame, chart: str, label: Column, count: Column | None, value: Column | None,
+          hours: Column | None = None) -> DataFrame:
     return df.select(
         F.lit(chart).alias("chart"), "filter_id",
         label.cast("string").alias("label"),
         (count if count is not None else F.lit(None)).cast("long").alias("count"),
         (value if value is not None else F.lit(None)).cast("double").alias("value"),
+        (hours if hours is not None else F.lit(None)).cast("double").alias("hours"),
     )
 
 
 def _as_filters(sel: DataFrame) -> DataFrame:
-    return sel.select(F.col("_sel").alias("filter_id"), "date_from", "date_to", "priority_levels",
-                      "categories", "default_days")
+    return sel.select(F.col("_sel").alias("filter_id"), "chart", "date_from", "date_to", "priority_levels", "categories")
 
 
 def dashboard_refresh(spark: SparkSession, incidents: DataFrame, daily: DataFrame, groups: DataFrame,
@@ -124,7 +116,9 @@ def dashboard_refresh(spark: SparkSession, incidents: DataFrame, daily: DataFram
         return _long(summed(df, chart, key), chart, F.col(key), F.col("n"), None)
 
     histogram_sel = sel.where(F.col("chart") == F.lit("resolution_histogram"))
-    histogram_rows = D.selection_matches(_as_filters(histogram_sel), incidents, as_of, rules).withColumnRenamed(
+    hour_cells = incidents.where(F.col("resolution_time_hours").isNotNull()).groupBy(
+        "created_date", "priority_level", "category", "resolution_time_hours").agg(F.count("*").alias("n"))
+    histogram_rows = D.selection_matches(_as_filters(histogram_sel), hour_cells, as_of, rules).withColumnRenamed(
         "filter_id", "_sel").join(ids, "_sel")
 
     parts = [
@@ -152,14 +146,13 @@ def dashboard_refresh(spark: SparkSession, incidents: DataFrame, daily: DataFram
 
 
 def _histograms(tagged: DataFrame, bins: int) -> DataFrame:
-    rows = tagged.where(F.col("resolution_time_hours").isNotNull())
-    edges = rows.groupBy("_sel").agg(F.min("resolution_time_hours").alias("lo"),
+    edges = tagged.groupBy("_sel").agg(F.min("resolution_time_hours").alias("lo"),
                                      F.max("resolution_time_hours").alias("hi"))
-    placed = rows.join(edges, "_sel").withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
+    placed = tagged.join(edges, "_sel").withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
     binned = placed.select(
-        "_sel", "filter_id", "lo", "w",
+        "_sel", "filter_id", "lo", "w", "n",
         D.histogram_bin(F.col("resolution_time_hours"), F.col("lo"), F.col("w"), bins).alias("bin"),
-    ).groupBy("_sel", "filter_id", "lo", "w", "bin").agg(F.count("*").alias("n"))
+    ).groupBy("_sel", "filter_id", "lo", "w", "bin").agg(F.sum("n").alias("n"))
     low = F.col("lo") + (F.col("bin") - 1).cast("double") * F.col("w")
     high = F.col("lo") + F.col("bin").cast("double") * F.col("w")
     label = F.format_string("[%s, %s)", low.cast("string"), high.cast("string"))
@@ -170,4 +163,22 @@ def _top_groups(groups: DataFrame, ids: DataFrame, k: int) -> DataFrame:
     """The first page of groups by volume; selections do not narrow the group table."""
     top = D.top_first_page(groups, k).withColumn("chart", F.lit("top_groups"))
     return _long(top.join(ids, "chart"), "top_groups", F.col("assignment_group"),
-                 F.col("total_assigned_incidents"), F.col("sla_compliance_pct"))
+                 F.col("total_assigned_incidents"), F.col("sla_compliance_pct"), F.col("avg_resolution_time_hours"))
+
+
+def saved_view_charts(charts: DataFrame, saved: DataFrame) -> DataFrame:
+    """One label and value per row of each saved view, from the rows of ``dashboard_refresh``.
+
+    The value is the count or total, else the mean.  A headline without a day
+    in its range has one row without a value.
+    """
+    is_histogram = F.col("chart") == F.lit("resolution_histogram")
+    rows = charts.where(F.col("filter_id").isNotNull()).select(
+        "filter_id", "chart",
+        F.when(is_histogram, F.col("value").cast("int").cast("string")).otherwise(F.col("label")).alias("label"),
+        F.coalesce(F.col("count").cast("double"), "value").alias("value"),
+    )
+    headlines = saved.where(F.col("chart").isin("sla_headline", "fcr_headline")).select("filter_id", "chart")
+    empty = headlines.join(rows, "filter_id", "left_anti").select(
+        "*", F.lit(None).cast("string").alias("label"), F.lit(None).cast("double").alias("value"))
+    return rows.unionByName(empty)
