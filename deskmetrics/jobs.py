@@ -31,6 +31,7 @@ from deskmetrics.rules import DEFAULT_AS_OF
 from deskmetrics.session import job_dir
 from deskmetrics.plans import incremental as INC
 from deskmetrics.plans import dashboard_refresh as DR
+from deskmetrics.plans.publish import publish_tables
 from deskmetrics.plans.refresh import daily_refresh as run_daily_refresh
 from deskmetrics.sources import csv_records as CSV
 from deskmetrics.streaming import tickets as S
@@ -494,6 +495,11 @@ def saved_view_charts(spark: SparkSession, folder: str, as_of: datetime = DEFAUL
     return DR.saved_view_charts(charts, X.read_table(spark, folder, "saved_filters"))
 
 
+def publish_reporting_tables(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """All reporting tables from one set of exports, under fixed names; returns the size of each."""
+    return publish_tables(spark, raw_table(spark, folder), job_dir(spark, "tables", folder), as_of)
+
+
 def _stored_charts(spark: SparkSession, folder: str, job: str, as_of: datetime) -> DataFrame:
     incidents = incident_table(spark, folder, as_of)
     out = job_dir(spark, job, folder)

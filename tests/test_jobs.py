@@ -47,3 +47,23 @@ def test_history_reads_no_notes(spark, small_dir):
     for job in (jobs.ticket_history_summary, jobs.group_reassignment_flows, jobs.backlog_history, jobs.sla_breach_watchlist):
         plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert "inc_close_notes" not in plan.replace("null AS inc_close_notes", ""), job.__name__
+
+
+def test_published_tables_are_read_by_name_and_replaced(spark, small_dir):
+    first = {r["table_name"]: r["row_count"] for r in jobs.publish_reporting_tables(spark, small_dir).collect()}
+    assert {r["table_name"]: r["row_count"] for r in jobs.publish_reporting_tables(spark, small_dir).collect()} == first
+    assert first["stg_incidents"] == first["mart_incident_summary"]
+    assert spark.table("mart_daily_kpis").groupBy().sum("total_incidents").first()[0] == first["stg_incidents"]
+    assert spark.table("raw_tickets").schema == jobs.raw_table(spark, small_dir).schema
+
+
+def test_saved_views_follow_their_selection(spark, small_dir):
+    views = jobs.saved_view_charts(spark, small_dir).collect()
+    matched = {r["filter_id"]: r["matched_rows"] for r in jobs.saved_filter_counts(spark, small_dir).collect()}
+    totals = {}
+    for row in views:
+        if row["chart"] in ("priority_distribution", "category_distribution", "hourly_pattern", "business_hours_split"):
+            totals[row["filter_id"]] = totals.get(row["filter_id"], 0) + row["value"]
+    assert totals and totals == {k: matched[k] for k in totals}
+    keys = [(r["filter_id"], r["label"]) for r in views]
+    assert len(keys) == len(set(keys))
