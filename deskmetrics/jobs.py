@@ -14,11 +14,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmetrics.functions.expressions import ntz_literal
 from deskmetrics.operators import breakdowns as B
 from deskmetrics.operators import dashboard as D
 from deskmetrics.operators import quality as Q
 from deskmetrics.operators import reports as REP
 from deskmetrics.operators import history as H
+from deskmetrics.operators import sla_model as M
 from deskmetrics.operators.daily import daily_counts
 from deskmetrics.operators.daily import daily_kpis as build_daily
 from deskmetrics.operators.groups import group_leaderboard as leaderboard
@@ -26,6 +28,7 @@ from deskmetrics.operators.groups import group_performance as build_groups
 from deskmetrics.operators.groups import top_groups as first_page
 from deskmetrics.operators.staging import stage_incidents as build_staged
 from deskmetrics.operators.staging import staging_rejects as build_rejects
+from deskmetrics.operators.suggestions import resolution_suggestions as suggest
 from deskmetrics.operators.summary import incident_summary as build_incidents
 from deskmetrics.rules import DEFAULT_AS_OF
 from deskmetrics.session import job_dir
@@ -36,6 +39,7 @@ from deskmetrics.plans.refresh import daily_refresh as run_daily_refresh
 from deskmetrics.sources import csv_records as CSV
 from deskmetrics.streaming import tickets as S
 from deskmetrics.sources import exports as X
+from deskmetrics.sources import workbooks as W
 from deskmetrics.sources.handoff import load_raw, replace_table, write_csv, write_report_csv
 
 
@@ -352,6 +356,24 @@ def extract_exports(spark: SparkSession, folder: str) -> DataFrame:
     return extract
 
 
+def workbook_files_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw ticket rows read from the workbooks themselves.
+
+    Workbooks that can't be read, and files whose rows differ from the sheet
+    rows in ``ticket_rows``, are listed in the tables ``unreadable`` and
+    ``differences`` beside the result.
+    """
+    out = job_dir(spark, "workbook_files_extract", folder)
+    files = X.read_table(spark, folder, "workbook_files")
+    read = replace_table(W.read_workbooks(files), os.path.join(out, "read"))
+    rows = read.where("problem is null").drop("problem")
+    unreadable = replace_table(read.where("problem is not null").select("export_file", "problem"), os.path.join(out, "unreadable"))
+    delivered = extract_table(spark, folder).join(files.select(F.col("file_name").alias("export_file")), "export_file", "left_semi")
+    differences = replace_table(W.differing_files(rows, delivered), os.path.join(out, "differences"))
+    Q.log.info("%d workbooks can't be read, %d differ from the sheet rows; see %s", unreadable.count(), differences.count(), out)
+    return rows
+
+
 def load_raw_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Extract → CSV hand-off → the typed raw table, replaced in full; returns the table read back."""
     out = job_dir(spark, "load_raw_tickets", folder)
@@ -527,3 +549,33 @@ def sla_breach_forecast(spark: SparkSession, folder: str, as_of: datetime = DEFA
     """Open tickets of each group ranked by the time left to their SLA target."""
     rows, files = _rows_and_files(spark, folder)
     return H.sla_breach_forecast(H.current_tickets(rows, files, WATCHED_COLUMNS), as_of)
+
+
+PREDICTION_COLUMNS = ["inc_priority", "inc_caller_id", "inc_cmdb_ci", "inc_sys_created_on", "inc_resolved_at"]
+#: The SLA model learns from tickets created before this time and is applied to the others.
+LEARNED_UNTIL = datetime(2024, 6, 1)
+SUGGESTION_COLUMNS = ["inc_state", "inc_resolved_at", "inc_short_description", "inc_close_code", "inc_close_notes"]
+
+
+def resolution_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """For every open ticket, how up to three tickets with similar subject lines were solved."""
+    out = job_dir(spark, "resolution_suggestions", folder)
+    current = H.current_tickets(*_rows_and_files(spark, folder), SUGGESTION_COLUMNS)
+    return suggest(replace_table(current, os.path.join(out, "tickets")))
+
+
+def sla_miss_prediction(spark: SparkSession, folder: str, learned_until: datetime = LEARNED_UNTIL) -> DataFrame:
+    """How likely each ticket created since ``learned_until`` is to miss its SLA target.
+
+    The tables ``model``, for later scoring, and ``errors``, its error beside
+    that of guessing by priority, are replaced on every run.
+    """
+    out = job_dir(spark, "sla_miss_prediction", folder)
+    current = H.current_tickets(*_rows_and_files(spark, folder), PREDICTION_COLUMNS).where("inc_sys_created_on is not null")
+    tickets = replace_table(M.described(current), os.path.join(out, "tickets"))
+    is_past = F.col("inc_sys_created_on") < ntz_literal(learned_until)
+    model = replace_table(M.fit_sla_model(tickets.where(is_past)), os.path.join(out, "model"))
+    scored = M.miss_probability(tickets.where(~is_past), model)
+    errors = replace_table(M.prediction_errors(scored), os.path.join(out, "errors")).first()
+    Q.log.info("SLA model: error %s, plain guess %s, over %d tickets", errors["model_error"], errors["guess_error"], errors["tickets"])
+    return scored.select("inc_number", "miss_probability")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +33,15 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a CSV hand-off (replaces any previous files at ``path``)."""
-    df.write.options(**CSV_OPTIONS).mode("overwrite").csv(path)
+def write_csv(df: DataFrame, path: str) -> str:
+    """Write a CSV hand-off into a new folder below ``path`` and return it.
+
+    Folders are named by the time of writing, so the newest one sorts last;
+    earlier ones stay until you delete them.
+    """
+    target = os.path.join(path, f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+    df.write.options(**CSV_OPTIONS).csv(target)
+    return target
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType = RAW_SCHEMA) -> DataFrame:
@@ -42,10 +49,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType = RAW_SCHEMA) ->
     return spark.read.schema(schema).options(multiLine="true", mode="FAILFAST", **CSV_OPTIONS).csv(path)
 
 
-def write_report_csv(df: DataFrame, path: str, header_names: list[str]) -> None:
-    """A published report file with display headers (one file; reports are small aggregates)."""
-    renamed = df.toDF(*header_names)
-    renamed.coalesce(1).write.options(**CSV_OPTIONS).mode("overwrite").csv(path)
+def write_report_csv(df: DataFrame, path: str, header_names: list[str]) -> str:
+    """A published report file with display headers (one file; reports are small aggregates), written as ``write_csv`` does."""
+    return write_csv(df.toDF(*header_names).coalesce(1), path)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -91,10 +97,10 @@ def load_raw(spark: SparkSession, extract: DataFrame, handoff_path: str, table_p
     With ``table_name`` the raw table is a catalog table at ``table_path``,
     created with the typed layout if absent; otherwise a Parquet folder.
     """
-    write_csv(extract, handoff_path)
+    written = write_csv(extract, handoff_path)
     # The loaded row count is observed while the table is written (no extra job).
     loaded = Observation("raw_load")
-    staged = conform_raw(read_csv(spark, handoff_path)).observe(loaded, F.count(F.lit(1)).alias("rows"))
+    staged = conform_raw(read_csv(spark, written)).observe(loaded, F.count(F.lit(1)).alias("rows"))
     if table_name is None:
         table = replace_table(staged, table_path)
     else:

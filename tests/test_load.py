@@ -29,8 +29,7 @@ def _odd_rows(spark):
 def test_csv_round_trip_keeps_values_and_nulls_empty_text(spark):
     df = _odd_rows(spark)
     path = os.path.join(tempfile.mkdtemp(prefix="handoff-"), "csv")
-    write_csv(df, path)
-    back = X.conform_raw(read_csv(spark, path))
+    back = X.conform_raw(read_csv(spark, write_csv(df, path)))
     assert sorted(rows_of(back), key=sort_key) == sorted(rows_of(X.conform_raw(df)), key=sort_key)
     notes = {r["inc_number"]: r["inc_close_notes"] for r in back.collect()}
     assert notes["INC0"] == 'a, "b"\r\nc' and notes["INC1"] == "  spaced  " and notes["INC2"] is None
