@@ -175,49 +175,54 @@ def open_ticket_aging(spark: SparkSession, folder: str, as_of: datetime = DEFAUL
 
 
 # --- dashboard charts ---------------------------------------------------------
+# Each takes a selection: levels, categories and clicked values, as in ``selected_incidents``.
 
-def volume_trend(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return D.volume_trend(daily_count_table(spark, folder, as_of), as_of)
+def chart_incidents(spark: SparkSession, folder: str, as_of: datetime, **selection) -> DataFrame:
+    return D.selected_incidents(incident_table(spark, folder, as_of), **selection)
 
 
-def sla_headline(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return D.sla_headline(daily_count_table(spark, folder, as_of), as_of)
+def volume_trend(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **selection) -> DataFrame:
+    return D.volume_trend(daily_counts(chart_incidents(spark, folder, as_of, **selection), as_of), as_of)
 
 
-def fcr_headline(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return D.fcr_headline(daily_count_table(spark, folder, as_of), as_of)
+def sla_headline(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **selection) -> DataFrame:
+    return D.sla_headline(daily_counts(chart_incidents(spark, folder, as_of, **selection), as_of), as_of)
 
 
-def weekly_sla_trend(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return D.weekly_sla_trend(daily_count_table(spark, folder, as_of), as_of)
+def fcr_headline(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **selection) -> DataFrame:
+    return D.fcr_headline(daily_counts(chart_incidents(spark, folder, as_of, **selection), as_of), as_of)
 
 
-def priority_distribution(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return D.priority_distribution(incident_table(spark, folder, as_of), as_of)
+def weekly_sla_trend(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **selection) -> DataFrame:
+    return D.weekly_sla_trend(daily_counts(chart_incidents(spark, folder, as_of, **selection), as_of), as_of)
 
 
-def category_distribution(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return D.category_distribution(incident_table(spark, folder, as_of), as_of)
+def priority_distribution(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **selection) -> DataFrame:
+    return D.priority_distribution(chart_incidents(spark, folder, as_of, **selection), as_of)
 
 
-def resolution_histogram(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return D.resolution_histogram(incident_table(spark, folder, as_of), as_of)
+def category_distribution(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **selection) -> DataFrame:
+    return D.category_distribution(chart_incidents(spark, folder, as_of, **selection), as_of)
 
 
-def hourly_pattern(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return D.hourly_pattern(incident_table(spark, folder, as_of), as_of)
+def resolution_histogram(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **selection) -> DataFrame:
+    return D.resolution_histogram(chart_incidents(spark, folder, as_of, **selection), as_of)
 
 
-def aging_distribution(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return D.aging_distribution(incident_table(spark, folder, as_of))
+def hourly_pattern(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **selection) -> DataFrame:
+    return D.hourly_pattern(chart_incidents(spark, folder, as_of, **selection), as_of)
 
 
-def close_code_distribution(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return D.close_code_distribution(incident_table(spark, folder, as_of), as_of)
+def aging_distribution(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **selection) -> DataFrame:
+    return D.aging_distribution(chart_incidents(spark, folder, as_of, **selection))
 
 
-def business_hours_split(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return D.business_hours_split(incident_table(spark, folder, as_of), as_of)
+def close_code_distribution(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **selection) -> DataFrame:
+    return D.close_code_distribution(chart_incidents(spark, folder, as_of, **selection), as_of)
+
+
+def business_hours_split(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **selection) -> DataFrame:
+    return D.business_hours_split(chart_incidents(spark, folder, as_of, **selection), as_of)
 
 
 def saved_filter_counts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

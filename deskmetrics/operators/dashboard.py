@@ -54,6 +54,12 @@ def cross_filter(df: DataFrame, selections: Mapping[str, Sequence] | None = None
     return df
 
 
+def selected_incidents(incidents: DataFrame, levels: Sequence[str] | None = None, categories: Sequence[str] | None = None,
+                       clicked: Mapping[str, Sequence] | None = None) -> DataFrame:
+    """The incidents behind a chart: chosen priority levels and categories, and values clicked in other charts."""
+    return cross_filter(filter_category(filter_priority(incidents, levels), categories), clicked)
+
+
 def in_default_range(df: DataFrame, as_of: datetime, days: int) -> DataFrame:
     start, end = default_range(as_of, days)
     return filter_time_range(df, start, end)

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+from deskmetrics import jobs
 from deskmetrics.operators.dashboard import (
     cross_filter,
     default_range,
@@ -40,3 +41,14 @@ def test_cross_filter_combines_selections(spark):
     df = frame(spark)
     assert cross_filter(df, {"priority_level": ["Critical", "Unknown"], "category": ["Network"]}).count() == 1
     assert cross_filter(df, {}).count() == 4
+
+
+def test_chart_jobs_follow_a_selection(spark, small_dir):
+    def shown(**selection):
+        return {r["priority_level"]: r["count"] for r in jobs.priority_distribution(spark, small_dir, **selection).collect()}
+
+    everything, network = shown(), shown(categories=["Network"])
+    assert shown(levels=["High"]) == {"High": everything["High"]}
+    assert 0 < sum(network.values()) < sum(everything.values())
+    assert shown(clicked={"category": ["Network"]}) == network
+    assert jobs.volume_trend(spark, small_dir, levels=[]).isEmpty()
