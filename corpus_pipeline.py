@@ -33,8 +33,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-duplicates, and one of repeated rows."""
-    kept = without(docs.where("doc_id is not null"), near_duplicates(docs).where("not kept"))
+    """Keep the document with the smallest doc_id of each group of near-duplicates, and one of repeated rows.
+
+    Documents are near-duplicates from 80 % common shingles on.
+    """
+    kept = without(docs.where("doc_id is not null"), near_duplicates(docs, percent=80).where("not kept"))
     copy = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
     once = kept.select(F.struct(*kept.columns).alias("row"), copy.alias("copy")).where("copy = 1").select("row.*")
     return once.unionByName(docs.where("doc_id is null"))

@@ -7,8 +7,8 @@
    split into blocks, and pairs of blocks are compared in separate tasks.
 4. Connected components of the confirmed links are the groups of duplicates.
 
-With 32 bands of 8 ranks, two texts at a similarity of 0.85 miss each other
-with a probability of 0.00004, and more similar texts with a smaller one.
+The bands follow from the similarity asked for: two texts just as similar miss
+each other with a probability below 0.0001, more similar ones with a smaller one.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from deskmetrics.llm.components import connected_components
 from deskmetrics.llm.hashing import mixed, sequence_hashes, word_hashes
 
 SHINGLE_WORDS = 5
-BANDS, RANKS = 32, 8
+#: Ranks in a signature at most, and how likely two texts at the similarity asked for may miss each other.
+SIGNATURE, MISSED = 256, 0.0001
 #: A comparison task holds two blocks of about so many sets and shingles at most.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 20
 
@@ -59,24 +60,20 @@ def super_minhash(elements: np.ndarray, size: int) -> np.ndarray:
     return registers
 
 
-def band_keys(signature: np.ndarray) -> np.ndarray:
+def bands_and_ranks(percent: int) -> tuple[int, int]:
+    """The number of bands and of ranks in each: the longest bands that still find texts at ``percent`` % similarity (4 or more)."""
+    ranks = max(k for k in range(1, SIGNATURE + 1) if (1 - (percent / 100) ** k) ** (SIGNATURE // k) < MISSED)
+    return SIGNATURE // ranks, ranks
+
+
+def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
     """One 64-bit key per band; equal keys mean equal ranks throughout the band."""
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for column in signature.reshape(BANDS, RANKS).T:
+    keys = np.arange(bands, dtype=np.uint64)
+    for column in signature.reshape(bands, -1).T:
         keys = mixed(keys ^ column)
     return keys.view(np.int64)
 
 
-def _described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            found = shingle_set(text)
-            key = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
-            rows.append((doc_id, len(found), key, band_keys(super_minhash(found, BANDS * RANKS)) if len(found) else None))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "bands"])
-
-
 def _with_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         batch["shingles"] = [shingle_set(text).tobytes() for text in batch["text"]]
@@ -129,8 +126,19 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     fewer than five words are one shingle.  Rows without a doc_id are linked
     with nothing.  A repeated doc_id counts once in each group.
     """
+    bands, ranks = bands_and_ranks(percent)
+
+    def with_bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                found = shingle_set(text)
+                key = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
+                rows.append((doc_id, len(found), key, band_keys(super_minhash(found, bands * ranks), bands) if len(found) else None))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "bands"])
+
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = saved(docs.mapInPandas(_described, "doc_id long, n_shingles long, set_key binary, bands array<long>"))
+    described = saved(docs.mapInPandas(with_bands, "doc_id long, n_shingles long, set_key binary, bands array<long>"))
     classes = (described.where("n_shingles > 0 and doc_id is not null").groupBy("set_key", "n_shingles", "bands")
                .agg(F.min("doc_id").alias("first_id")))
 

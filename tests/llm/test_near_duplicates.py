@@ -73,3 +73,10 @@ def test_signatures_estimate_similarity():
     a, b = N.super_minhash(values[:200], 256), N.super_minhash(values[100:], 256)
     assert abs((a == b).mean() - 1 / 3) < 0.12
     assert (N.super_minhash(values[::-1], 256) == N.super_minhash(values, 256)).all()
+
+
+def test_bands_follow_the_similarity():
+    assert N.bands_and_ranks(85) == (32, 8) and N.bands_and_ranks(80) == (42, 6)
+    for percent in (4, 50, 80, 85, 95, 100):
+        bands, ranks = N.bands_and_ranks(percent)
+        assert bands * ranks <= 256 and (1 - (percent / 100) ** ranks) ** bands < 0.0001

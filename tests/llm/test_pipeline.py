@@ -26,3 +26,13 @@ def test_stages_take_effect(spark, tmp_path):
     empty = docs.where("false")
     for _, stage in C.STAGES:
         assert stage(spark, empty, str(tmp_path)).count() == 0
+
+
+def test_near_copies_from_80_percent_on_are_dropped(spark):
+    words = [f"word{k}" for k in range(100)]
+    changed = [*words[:50], "other", *words[51:]]  # 91 of 101 shingles in common, then 86 of 106, then 81 of 111
+    twice, thrice = [*changed[:20], "other", *changed[21:]], [*changed[:20], "other", *changed[21:80], "other", *changed[81:]]
+    schema = "doc_id long, text string"
+    for copy, kept in ((changed, [1]), (twice, [1]), (thrice, [1, 2])):
+        docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy))], schema)
+        assert sorted(r[0] for r in C.keep_one_of_each_group(spark, docs, "").collect()) == kept
