@@ -25,7 +25,12 @@ PATTERNS = (
     ("hex", re.compile(r"[0-9a-f]+"), 0, 16),
 )
 KINDS = (*(kind for kind, *_ in PATTERNS), "random")
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=@.-])[A-Za-z0-9+/_=-]{20,}(?![A-Za-z0-9+/_=@-])")
+#: Dots, colons and '@' end a token: web tokens and addresses with a password hold secrets between them.
+TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: E-mail addresses, and host names after // or @ or of three or more parts; a password before '@' is part of neither.
+NAME = re.compile(r"""(?:(?<![^\s"'<>()\[\],;])|(?<=mailto:))[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,18}(?![A-Za-z0-9+_=@-]|\.[A-Za-z0-9])
+    |(?:(?<=//)|(?<=@))(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,18}(?![A-Za-z0-9+_=@-]|\.[A-Za-z0-9])
+    |(?<![A-Za-z0-9+/_=@.-])(?:[a-z0-9-]++\.){2,}[a-z]{2,18}(?![A-Za-z0-9+_=@-]|\.[A-Za-z0-9])""", re.X)
 #: Tokens are judged from this mean log-likelihood ratio per character on.
 THRESHOLD = 0.5
 #: Ordinary identifiers are learned from about so many texts, random strings from so many drawn ones per alphabet.
@@ -89,11 +94,16 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
                   if len(m[group]) >= least)
 
 
+def tokens(text: str) -> Iterator[re.Match[str]]:
+    """The strings that may be random, outside of e-mail addresses and host names."""
+    return TOKEN.finditer(NAME.sub(lambda m: " " * len(m[0]), text) if TOKEN.search(text) else "")
+
+
 def secret_spans(text: str, ratios: np.ndarray) -> list[tuple[int, int, int]]:
     """Pattern spans, and those of random tokens that touch none of them."""
     spans = pattern_spans(text)
     more = []
-    for m in TOKEN.finditer(text):
+    for m in tokens(text):
         codes = _CODE[np.frombuffer(m[0].encode("ascii"), np.uint8)]
         if ratios[codes[:-1], codes[1:]].mean() >= THRESHOLD and not any(a < m.end() and m.start() < b for a, _, b in spans):
             more.append((m.start(), len(PATTERNS), m.end()))

@@ -58,6 +58,21 @@ def test_random_strings_are_told_from_identifiers(ratios):
         assert secret_spans(f"see {plain} here", ratios) == []
 
 
+def test_secrets_between_dots_and_at_signs(ratios):
+    draw = random.Random(9)  # all keys and passwords are made up
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    key = lambda: "".join(draw.choice(letters) for _ in range(40))
+    found = dict.fromkeys(("Bearer eyJhbGciOiJIUzI1NiJ9.{}.{}", "SG.{}.{}", "postgres://admin:{}@db.example.com/{}", "https://{}@example.com {}"), 0)
+    for text in found:
+        for _ in range(50):
+            keys = key(), key()
+            spans = secret_spans(text.format(*keys), ratios)
+            found[text] += sum(any(a <= text.format(*keys).index(k) and text.format(*keys).index(k) + 40 <= b for a, _, b in spans) for k in keys)
+    assert min(found.values()) >= 95, found
+    for plain in ("{}@example.com", "mailto:{}@mail.example.com", "https://{}.example.com/", "see {}.cdn.example.com.", "postgres://admin:secret@{}.example.com:5432"):
+        assert not any(secret_spans(plain.format("q" + key().lower()), ratios) for _ in range(20)), plain
+
+
 def test_spans_and_redaction(spark, ratios):
     rows = [("é API_KEY: 'abcdefghijkl' x", "assign:2:24"), ("token: secret: abcdefghijklmno", ""), ("AKIAABCDEFGHIJKLMN", "access:0:18"),
             ("password=0123456789abcdef01", "assign:0:27,hex:9:27"), ("deadbeefdeadbeef!", "hex:0:16"), ("deadbeef", ""), (None, ""), ("", "")]
