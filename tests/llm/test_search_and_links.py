@@ -89,3 +89,19 @@ def test_tool_calls(spark):
         (1, "a"): (0, "linked", "arguments.y: not of type integer"), (1, "b"): (1, "no_result", None), (1, "lost"): (0, "no_call", None),
         (2, "a"): (0, "no_result", "name: unknown tool"), (2, "c"): (None, "no_result", None), (2, "d"): (None, "no_result", None)}
     assert got[1, "a"]["message"] == '{"arguments":{"x":1,"y":"two"},"id":"a","name":"add","result":"é"}'
+
+
+def test_calls_that_use_an_id_again(spark):
+    def call(*arguments):
+        return "assistant", json.dumps({"tool_calls": [{"id": "call_0", "name": "add", "arguments": {"x": x}} for x in arguments]})
+
+    def result(content):
+        return "tool", json.dumps({"tool_call_id": "call_0", "content": content})
+
+    rows = [(1, 1, *call(1)), (1, 3, *call(3)), (1, 4, *result("c")), (1, 5, *call({"$result": "call_0"})), (1, 6, *result("e")), (1, 7, *result("f")),
+            (2, 1, *call(1, 2)), (2, 1, *result("a")), (2, 1, *result("b")), (2, None, *call(9)), (2, None, *result("z"))]
+    got = link_tool_calls(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), {"add": {}}).collect()
+    found = [(r["conv_id"], r["turn"], r["level"], r["status"], json.loads(r["message"])["arguments"].get("x"), json.loads(r["message"])["result"]) for r in got]
+    assert sorted(found, key=str) == sorted([
+        (1, 1, 0, "no_result", 1, None), (1, 3, 0, "linked", 3, "c"), (1, 5, 1, "linked", {"$result": "call_0"}, "e"), (1, 7, 0, "no_call", None, "f"),
+        (2, 1, 0, "linked", 1, "a"), (2, 1, 0, "linked", 2, "b"), (2, None, 0, "linked", 9, "z")], key=str)
