@@ -16,19 +16,16 @@ Then every piece finds its place by its length and its rank within that length.
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmetrics.llm.common import saved
+from deskmetrics.llm.vocabularies import byte_encoder
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
@@ -38,16 +35,6 @@ GROUPS = 2048
 #: Pieces of one length are ranked in so many separate lots.
 RANK_LOTS = 1024
 
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-@lru_cache(maxsize=1)
-def byte_bpe(folder: str) -> tiktoken.Encoding:
-    """The public byte-level vocabulary of 50,257 ids, read from ``folder``."""
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": 50256})
-
 
 def cut(n_tokens: int, size: int) -> list[tuple[int, int]]:
     """(start, length) of the pieces of a document: whole, or full pieces after a first one that may be shorter."""
@@ -59,11 +46,11 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, size: int = SEQUENCE_TOKEN
     """The pieces of every document: doc_id, piece, start, length, ids_crc32. A null text counts as empty."""
 
     def tokenised(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = byte_bpe(tokenizer_dir)
+        encode = byte_encoder(tokenizer_dir)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encoding.encode(text or "", allowed_special="all"), SEPARATOR], "<u4")
+                ids = np.array([*encode(text or ""), SEPARATOR], "<u4")
                 rows += [(doc_id, k, start, length, zlib.crc32(ids[start : start + length]))
                          for k, (start, length) in enumerate(cut(len(ids), size))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmetrics.llm.common import is_held_out, read_table, saved
+from deskmetrics.llm.common import is_held_out, new_folder, read_table, saved
 from deskmetrics.llm.fingerprints import fingerprint, replaced_tail, with_next
 from deskmetrics.llm.html_text import fit_trees, main_text
 from deskmetrics.llm.language_id import language, learn_languages
+from deskmetrics.llm.merkle import digest, folded, with_proofs
 from deskmetrics.llm.near_duplicates import near_duplicates
 from deskmetrics.llm.packing import pack, token_pieces
 from deskmetrics.llm.phrase_index import contamination
 from deskmetrics.llm.quality import fit_quality, quality_score, text_statistics
 from deskmetrics.llm.secret_scan import KINDS, fit_markov, secrets
 from deskmetrics.llm.sharding import deal_into_shards
+from deskmetrics.llm.token_alignment import token_alignment
+from deskmetrics.llm.token_files import read_token_files, write_token_files
 
 SHARDS = 24
 ACCEPTED_QUALITY = 0.7
@@ -113,3 +117,33 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, and the one document that stays of each."""
     return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in one Merkle tree over all, and whether a third of them, with capitals lowered, still prove it."""
+
+    def leaf(text: Column) -> Column:
+        return digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaves = read_table(spark, folder, "documents").select(
+        "doc_id", "lang", leaf(F.col("text")).alias("digest"), F.when(tampered, leaf(lowered)).alias("tampered"))
+    beside = F.array_join(F.transform("path", lambda level: F.concat(level["before"], level["after"])), "")
+    return (with_proofs(leaves, F.col("lang"), "doc_id")
+            .select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"),
+                    folded(F.coalesce("tampered", "digest"), F.col("path")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's ids as read back from the files they were written to."""
+    files = write_token_files(read_table(spark, folder, "documents"), new_folder(spark, "tokens"), os.environ["TOKENIZER_DIR"])
+    return read_token_files(files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document."""
+    found, _ = token_alignment(read_table(spark, folder, "documents"), os.environ["TOKENIZER_DIR"])
+    return found.withColumnRenamed("groups", "groups_sha256")
