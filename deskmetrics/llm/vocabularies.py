@@ -7,7 +7,6 @@ import os
 import re
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import sentencepiece
@@ -19,7 +18,8 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _LONG = 500_000
 _LONG_RUN = re.compile(rf"\s{{{_LONG}}}")
 #: So many words of up to so many characters keep their ids for the next text.
-_KNOWN_WORDS, _KNOWN_LENGTH = 200_000, 40
+_KNOWN_WORDS, _KNOWN_LENGTH = 500_000, 40
+_MARKS = tuple(".,;:!?")
 
 
 def _byte_ranks(folder: str) -> dict[bytes, int]:
@@ -49,13 +49,23 @@ def byte_tokens(folder: str) -> list[bytes]:
 
 
 class _WordIds(dict):
-    """Ids by word, found when first asked for."""
+    """The ids of a word as bytes, found when first asked for."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
-
-    def __missing__(self, word: str) -> list[int]:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        self.normalize, self.split, self.merge = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+
+    def __missing__(self, word: str) -> bytes:
+        if word[-1:] in _MARKS and word[-2:-1].isalpha():
+            # A mark after a letter is a token of its own.
+            ids = self[word[:-1]] + self[word[-1]]
+        elif "<|" in word:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        else:
+            # The tokenizer's own steps one by one take half the time of encode().
+            plain = word.isascii() and word.isalpha()
+            parts = [word.lower()] if plain else [part for part, _ in self.split(self.normalize(word))]
+            ids = np.array([token.id for part in parts for token in self.merge(part)], "<u4").tobytes()
         if len(word) <= _KNOWN_LENGTH:
             if len(self) >= _KNOWN_WORDS:
                 self.clear()
@@ -73,7 +83,7 @@ def word_encoder(folder: str) -> Callable[[str], np.ndarray]:
     known = _WordIds(Tokenizer.from_file(os.path.join(folder, "word_bpe_49k.json")))
 
     def ids(text: str) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(known.__getitem__, text.replace("\n", " ").split(" "))), np.uint32)
+        return np.frombuffer(b"".join(map(known.__getitem__, text.replace("\n", " ").split(" "))), "<u4")
 
     return ids
 
