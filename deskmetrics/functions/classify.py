@@ -47,6 +47,13 @@ def sla_status(level: Column | str, hours: Column | str, rules: Rules = DEFAULT_
     return expr.when(hours.isNull(), F.lit("Unknown")).otherwise(F.lit("Missed"))
 
 
+def sla_due_at(created: Column | str, priority: Column | str) -> Column:
+    """When a ticket's SLA target is reached; NULL without a creation time or a target for its priority."""
+    hours = dict(R.SLA_TARGET_HOURS)
+    target = F.coalesce(*[F.when(_c(priority) == F.lit(raw), F.lit(hours[level])) for raw, level, _ in R.PRIORITY_LEVELS])
+    return F.timestamp_add("HOUR", target, _c(created))
+
+
 def business_days(hours: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
     return _c(hours) / F.lit(rules.business_day_hours)
 

@@ -20,7 +20,11 @@ from deskmetrics.operators import dashboard as D
 from deskmetrics.operators import quality as Q
 from deskmetrics.operators import reports as REP
 from deskmetrics.operators import history as H
+from deskmetrics.operators import duration_sketches as K
+from deskmetrics.operators import durations as T
+from deskmetrics.operators import forecast as FC
 from deskmetrics.operators import sla_model as M
+from deskmetrics.operators import ticket_patterns as P
 from deskmetrics.operators.daily import daily_counts
 from deskmetrics.operators.daily import daily_kpis as build_daily
 from deskmetrics.operators.groups import group_leaderboard as leaderboard
@@ -37,6 +41,7 @@ from deskmetrics.plans import dashboard_refresh as DR
 from deskmetrics.plans.publish import publish_tables
 from deskmetrics.plans.refresh import daily_refresh as run_daily_refresh
 from deskmetrics.sources import csv_records as CSV
+from deskmetrics.streaming import alerts as A
 from deskmetrics.streaming import tickets as S
 from deskmetrics.sources import exports as X
 from deskmetrics.sources import workbooks as W
@@ -451,6 +456,65 @@ def first_export_lag(spark: SparkSession, folder: str) -> DataFrame:
     return H.first_export_lag(*_rows_and_files(spark, folder))
 
 
+def daily_kpi_restatements(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """How far each day's figures moved between the report one week later and the latest one."""
+    return H.daily_kpi_restatements(*_rows_and_files(spark, folder), as_of)
+
+
+def handover_paths(spark: SparkSession, folder: str, min_tickets: int = 5) -> DataFrame:
+    """Routes through support groups that many tickets share."""
+    out = job_dir(spark, "handover_paths", folder)
+    routes = replace_table(P.ticket_routes(*_rows_and_files(spark, folder)), os.path.join(out, "routes"))
+    return P.handover_paths(routes, lambda rows, name: replace_table(rows, os.path.join(out, name)), min_tickets)
+
+
+# --- what current tickets tell ------------------------------------------------------
+
+def _current(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return H.current_tickets(*_rows_and_files(spark, folder), list(columns))
+
+
+def group_backlog_forecast(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Open tickets expected per support group in the coming weeks, beside forecasts of the past four weeks.
+
+    The table ``errors`` holds the error over the past weeks and that of guessing that nothing changes.
+    """
+    out = job_dir(spark, "group_backlog_forecast", folder)
+    tickets = _current(spark, folder, "inc_assignment_group", "inc_state", "inc_sys_created_on", "inc_resolved_at")
+    flows = replace_table(FC.weekly_flows(tickets, as_of), os.path.join(out, "flows"))
+    forecast = FC.group_backlog_forecast(flows, as_of)
+    errors = replace_table(FC.forecast_errors(forecast), os.path.join(out, "errors")).first()
+    Q.log.info("backlog forecast: error %s, plain guess %s, over %s open tickets", errors["forecast_error"], errors["guess_error"], errors["open_tickets"])
+    return forecast.drop("plain_guess")
+
+
+def resolution_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of tickets still unresolved after some hours, per priority level."""
+    return T.resolution_survival(_current(spark, folder, "inc_priority", "inc_state", "inc_sys_created_on", "inc_resolved_at"))
+
+
+def working_time_to_resolve(spark: SparkSession, folder: str) -> DataFrame:
+    """Elapsed and working hours that each ticket took."""
+    return T.working_time_to_resolve(_current(spark, folder, "inc_assignment_group", "inc_priority", "inc_sys_created_on", "inc_resolved_at"))
+
+
+def incident_bursts(spark: SparkSession, folder: str, gap_minutes: int = 60, min_tickets: int = 3) -> DataFrame:
+    """Bursts of tickets on one configuration item."""
+    return P.incident_bursts(_current(spark, folder, "inc_cmdb_ci", "inc_caller_id", "inc_sys_created_on"), gap_minutes, min_tickets)
+
+
+def volume_shifts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, penalty: float = 15.0) -> DataFrame:
+    """The lasting levels of each support group's weekly ticket volume."""
+    return P.volume_shifts(_current(spark, folder, "inc_assignment_group", "inc_sys_created_on"), as_of, penalty)
+
+
+def saved_view_percentiles(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Median and 90th-percentile resolution hours of every saved selection, from the stored table ``sketches``."""
+    path = os.path.join(job_dir(spark, "saved_view_percentiles", folder), "sketches")
+    sketches = replace_table(K.duration_sketches(incident_table(spark, folder, as_of)), path)
+    return K.saved_view_percentiles(X.read_table(spark, folder, "saved_filters"), sketches, as_of)
+
+
 # --- incremental loads ----------------------------------------------------------
 
 def incremental_export_load(spark: SparkSession, folder: str,
@@ -497,6 +561,12 @@ def streaming_current_tickets(spark: SparkSession, folder: str) -> DataFrame:
                                        job_dir(spark, "streaming_current_tickets", folder))
 
 
+def sla_breach_alerts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """One alert for every ticket that was open past its SLA target; each run's notices are stored beside them."""
+    source, schema = _stream_args(spark, folder, "ticket_rows")
+    return A.sla_breach_alerts(spark, source, schema, X.export_files(spark, folder), job_dir(spark, "sla_breach_alerts", folder), as_of)
+
+
 def streaming_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     source, schema = _stream_args(spark, folder, "csv_records")
     return S.streaming_csv_ingest(spark, source, schema, job_dir(spark, "streaming_csv_ingest", folder))

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmetrics import rules as R
-from deskmetrics.functions.expressions import hours_between, ntz_literal, pct
+from deskmetrics.functions.classify import priority_level, sla_due_at, sla_status
+from deskmetrics.functions.expressions import count_where, hours_between, is_closed, ntz_literal, pct
 from deskmetrics.schema import EXPORT_COLUMNS
 from deskmetrics.sources.exports import raw_sheet_rows
 
@@ -184,9 +185,7 @@ def sla_breach_forecast(current: DataFrame, as_of: datetime = R.DEFAULT_AS_OF) -
     A group is ranked day by day: the rank within a day is added to the number
     of tickets due earlier, so no task sorts a whole group.
     """
-    hours = dict(R.SLA_TARGET_HOURS)
-    target = F.coalesce(*[F.when(F.col("inc_priority") == F.lit(raw), F.lit(hours[level])) for raw, level, _ in R.PRIORITY_LEVELS])
-    due = F.timestamp_add("HOUR", target, F.col("inc_sys_created_on"))
+    due = sla_due_at("inc_sys_created_on", "inc_priority")
     left = current.where(F.col("inc_state").isin(*R.OPEN_STATES)).select(
         "inc_assignment_group", "inc_number", "inc_priority", due.alias("due_at"),
         hours_between(ntz_literal(as_of), due).alias("hours_left"),
@@ -201,6 +200,32 @@ def sla_breach_forecast(current: DataFrame, as_of: datetime = R.DEFAULT_AS_OF) -
         "inc_priority", "due_at", "hours_left")
 
 
+def daily_kpi_restatements(rows: DataFrame, files: DataFrame, as_of: datetime = R.DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    """Each creation date's volume, closure and SLA rates as known ``days`` days later and as known at ``as_of``.
+
+    A snapshot counts for its own creation date only, so whether it was the
+    newest one at either moment shows from its ticket's next snapshot.
+    """
+    w = snapshot_order()
+    snaps = ticket_snapshots(rows, files, ["inc_sys_created_on", "inc_resolved_at", "inc_state", "inc_priority"])
+    valid = snaps.withColumn("next_at", F.lead("exported_at").over(w)).where("inc_sys_created_on is not null").select(
+        F.to_date("inc_sys_created_on").alias("created_date"), "exported_at", "next_at", is_closed("inc_state").alias("closed"),
+        sla_status(priority_level("inc_priority"), hours_between("inc_sys_created_on", "inc_resolved_at")).alias("sla"))
+
+    def known_at(moment: Column) -> Column:
+        return (F.col("exported_at") <= moment) & (F.col("next_at").isNull() | (F.col("next_at") > moment))
+
+    first_report = F.date_add("created_date", days).cast("timestamp_ntz")
+    counts = [count.alias(f"{name}_{what}") for name, known in (("first", known_at(first_report)), ("latest", known_at(ntz_literal(as_of))))
+              for what, count in (("tickets", count_where(known)), ("closed", count_where(known & F.col("closed"))),
+                                  ("met", count_where(known & (F.col("sla") == "Met"))), ("applicable", count_where(known & (F.col("sla") != "Unknown"))))]
+    daily = valid.where(first_report <= ntz_literal(as_of)).groupBy("created_date").agg(*counts).where("latest_tickets > 0")
+    return daily.select(
+        "created_date", "first_tickets", "latest_tickets",
+        pct("first_closed", "first_tickets").alias("first_closure_rate_pct"), pct("latest_closed", "latest_tickets").alias("latest_closure_rate_pct"),
+        pct("first_met", "first_applicable").alias("first_sla_compliance_pct"), pct("latest_met", "latest_applicable").alias("latest_sla_compliance_pct"))
+
+
 def first_export_lag(rows: DataFrame, files: DataFrame) -> DataFrame:
     """How long after creation each ticket first appeared in an export."""
     known = raw_sheet_rows(rows).where(F.col("inc_number").isNotNull())
