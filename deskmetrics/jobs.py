@@ -397,9 +397,9 @@ def parse_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     quarantine (none for good rows); counts per file are a table beside it.
     """
     out = job_dir(spark, "parse_csv_records", folder)
-    records = CSV.with_header_order(X.read_table(spark, folder, "csv_records"))
-    assessed = replace_table(CSV.assess_records(records), os.path.join(out, "records"), partition_by="reason")
-    counts = replace_table(CSV.count_by_file(assessed), os.path.join(out, "file_counts"))
+    records = X.read_table(spark, folder, "csv_records")
+    assessed = replace_table(CSV.assess_records(CSV.with_header_order(records)), os.path.join(out, "records"), partition_by="reason")
+    counts = replace_table(CSV.count_by_file(assessed, records), os.path.join(out, "file_counts"))
     total = counts.agg(F.sum("records").alias("records"), F.sum("good_records").alias("good")).first()
     Q.log.info("%s of %s CSV records are good; counts per file are in %s", total["good"], total["records"], out)
     return CSV.good_rows(assessed)

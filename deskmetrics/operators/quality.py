@@ -85,7 +85,7 @@ def duplicate_number_detail(extract: DataFrame) -> DataFrame:
     (number, file), then number.  Rows are told apart by a 256-bit digest, so
     no text is shuffled, and copies are counted map side before they move.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*RAW_COLUMNS), {"ignoreNullFields": "false"}), 256))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*RAW_COLUMNS), {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256))
     identical = extract.groupBy("inc_number", "export_file", digest.alias("_row")).agg(F.count("*").alias("_copies"))
     per_file = identical.groupBy("inc_number", "export_file").agg(
         F.sum("_copies").alias("_rows"), F.count("*").alias("_distinct_rows")

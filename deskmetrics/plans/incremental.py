@@ -42,9 +42,12 @@ def next_batch(ledger: BatchLedger, files: DataFrame, files_per_batch: int) -> D
 
 
 def _run_batches(spark: SparkSession, root: str, files: DataFrame, rows: DataFrame,
-                 step: Callable[[BatchLedger, int, DataFrame, DataFrame], None],
+                 step: Callable[[BatchLedger, int, DataFrame, DataFrame], DataFrame],
                  files_per_batch: int, max_batches: int | None) -> BatchLedger:
-    """Load batches until no file is pending (or ``max_batches`` were done in this call)."""
+    """Load batches until no file is pending (or ``max_batches`` were done in this call).
+
+    ``step`` loads a batch and returns its Raw Data rows, as stored if it stores them, to be counted per file.
+    """
     ledger = BatchLedger(spark, root)
     done = 0
     while max_batches is None or done < max_batches:
@@ -57,8 +60,8 @@ def _run_batches(spark: SparkSession, root: str, files: DataFrame, rows: DataFra
         batch_id = ledger.next_id()
         # The names stand in the filter itself, so the scan skips what other files delivered.
         batch_rows = rows.where(F.col("export_file").isin([row["file_name"] for row in chosen]))
-        step(ledger, batch_id, batch, batch_rows)
-        counts = raw_sheet_rows(batch_rows).groupBy("export_file").agg(F.count("*").alias("row_count"))
+        loaded = step(ledger, batch_id, batch, batch_rows)
+        counts = loaded.groupBy("export_file").agg(F.count("*").alias("row_count"))
         records = batch.join(counts.withColumnRenamed("export_file", "file_name"), "file_name", "left").select(
             "file_name", "delivered_at", F.coalesce("row_count", F.lit(0)).alias("row_count")
         )
@@ -76,16 +79,15 @@ def incremental_export_load(spark: SparkSession, rows: DataFrame, files: DataFra
     ``rows`` are workbook sheet rows (``ticket_rows`` layout).  Rows naming a
     file that is not in ``files`` are never loaded.
     """
-    def step(ledger: BatchLedger, batch_id: int, batch: DataFrame, batch_rows: DataFrame) -> None:
+    schema = extract_exports(rows).schema
+
+    def step(ledger: BatchLedger, batch_id: int, batch: DataFrame, batch_rows: DataFrame) -> DataFrame:
         ledger.write_part("raw", batch_id, extract_exports(batch_rows))
+        return ledger.read_batch("raw", batch_id, schema)
 
     ledger = _run_batches(spark, root, files, rows, step, files_per_batch, max_batches)
-    return loaded_raw(ledger)
-
-
-def loaded_raw(ledger: BatchLedger) -> DataFrame | None:
-    part = ledger.read_part("raw")
-    return None if part is None else part.select(*RAW_COLUMNS)
+    loaded = ledger.read_part("raw", schema=schema)
+    return spark.createDataFrame([], schema) if loaded is None else loaded.select(*RAW_COLUMNS)
 
 
 def upsert_current_tickets(spark: SparkSession, rows: DataFrame, files: DataFrame, root: str,
@@ -98,8 +100,9 @@ def upsert_current_tickets(spark: SparkSession, rows: DataFrame, files: DataFram
     """
     table = current_ticket_table(spark, os.path.join(root, "current"), rows, files)
 
-    def step(ledger: BatchLedger, batch_id: int, batch: DataFrame, batch_rows: DataFrame) -> None:
+    def step(ledger: BatchLedger, batch_id: int, batch: DataFrame, batch_rows: DataFrame) -> DataFrame:
         table.merge(batch_id, current_tickets(batch_rows, files), merge_current)
+        return raw_sheet_rows(batch_rows)
 
     ledger = _run_batches(spark, root, files, rows, step, files_per_batch, max_batches)
     return table.read(ledger.last_id() or 0)
@@ -120,26 +123,36 @@ def incremental_daily_kpis(spark: SparkSession, rows: DataFrame, files: DataFram
     every loaded row of those dates; other dates are carried over.  The
     loaded rows and the new daily version are committed together.
     """
-    def step(ledger: BatchLedger, batch_id: int, batch: DataFrame, batch_rows: DataFrame) -> None:
-        new_raw = extract_exports(batch_rows).withColumn(
-            "_month", F.trunc(F.to_date("inc_sys_created_on"), "month"))
+    def with_month(sheet_rows: DataFrame) -> DataFrame:
+        return extract_exports(sheet_rows).withColumn("_month", F.trunc(F.to_date("inc_sys_created_on"), "month"))
+
+    def refreshed(staged: DataFrame) -> DataFrame:
+        return daily_kpis(incident_summary(staged, as_of), as_of)
+
+    schema = with_month(rows).schema
+    daily_schema = refreshed(stage_incidents(conform_raw(extract_exports(rows)), as_of)).schema
+
+    def step(ledger: BatchLedger, batch_id: int, batch: DataFrame, batch_rows: DataFrame) -> DataFrame:
         # Loaded rows are stored by creation month, so recomputing the touched days
         # reads only their months' folders (dynamic partition pruning on the semi-join).
-        ledger.write_part("raw", batch_id, new_raw, partition_by="_month")
+        ledger.write_part("raw", batch_id, with_month(batch_rows), partition_by="_month")
+        new_raw = ledger.read_batch("raw", batch_id, schema)
         touched = new_raw.where(F.col("inc_sys_created_on").isNotNull()).select(
             F.to_date("inc_sys_created_on").alias("created_date")).distinct()
         months = touched.select(F.trunc("created_date", "month").alias("_month")).distinct()
-        loaded = ledger.read_part("raw", batch_id)
+        loaded = ledger.read_part("raw", batch_id, schema)
         in_months = loaded.join(months, "_month", "left_semi").select(*RAW_COLUMNS)
         affected = stage_incidents(conform_raw(in_months), as_of).join(touched, "created_date", "left_semi")
-        fresh = daily_kpis(incident_summary(affected, as_of), as_of)
-        previous = ledger.read_latest("daily")
+        fresh = refreshed(affected)
+        previous = ledger.read_latest("daily", daily_schema)
         if previous is None:
             merged = fresh
         else:
             kept = previous.join(touched, "created_date", "left_anti")
             merged = kept.unionByName(fresh)
         ledger.write_part("daily", batch_id, merged)
+        return new_raw
 
     ledger = _run_batches(spark, root, files, rows, step, files_per_batch, max_batches)
-    return ledger.read_latest("daily")
+    daily = ledger.read_latest("daily", daily_schema)
+    return spark.createDataFrame([], daily_schema) if daily is None else daily

@@ -17,6 +17,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 LEDGER = "_ledger"
 
@@ -30,13 +31,16 @@ class BatchLedger:
         base = os.path.join(self.root, part)
         return base if batch_id is None else os.path.join(base, f"batch_id={batch_id}")
 
-    def _read(self, part: str) -> DataFrame | None:
-        return self._read_path(self._path(part))
+    def _read(self, part: str, schema: StructType | None = None) -> DataFrame | None:
+        return self._read_path(self._path(part), schema)
 
-    def _read_path(self, path: str) -> DataFrame | None:
-        """The table at a path; none if the path does not exist. Any other fault is raised."""
+    def _read_path(self, path: str, schema: StructType | None = None) -> DataFrame | None:
+        """The table at a path; none if the path does not exist. Any other fault is raised.
+
+        Folders of partitions may hold no rows at all, and then tell no columns: their schema must be given.
+        """
         try:
-            return self.spark.read.parquet(path)
+            return (self.spark.read if schema is None else self.spark.read.schema(schema)).parquet(path)
         except AnalysisException as fault:
             if fault.getCondition() == "PATH_NOT_FOUND":
                 return None
@@ -74,17 +78,21 @@ class BatchLedger:
             "overwrite"
         ).parquet(self._path(LEDGER, batch_id))
 
-    def read_part(self, part: str, and_batch: int | None = None) -> DataFrame | None:
+    def read_part(self, part: str, and_batch: int | None = None, schema: StructType | None = None) -> DataFrame | None:
         """Committed batches of one output, and one that is not committed yet.
 
         Batches are committed in the order of their numbers, so all up to the newest are complete.
         """
-        last, df = self.last_id(), self._read(part)
+        last, df = self.last_id(), self._read(part, schema and StructType([*schema.fields, StructField("batch_id", IntegerType())]))
         if df is None or last is None and and_batch is None:
             return None
         return df.where((F.col("batch_id") <= F.lit(last or 0)) | (F.col("batch_id") == F.lit(and_batch or 0)))
 
-    def read_latest(self, part: str) -> DataFrame | None:
+    def read_batch(self, part: str, batch_id: int, schema: StructType | None = None) -> DataFrame | None:
+        """One batch's output, committed or not."""
+        return self._read_path(self._path(part, batch_id), schema)
+
+    def read_latest(self, part: str, schema: StructType | None = None) -> DataFrame | None:
         """The output of the newest committed batch (for outputs that hold a full state per batch)."""
         last = self.last_id()
-        return None if last is None else self._read_path(self._path(part, last))
+        return None if last is None else self.read_batch(part, last, schema)

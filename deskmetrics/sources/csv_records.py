@@ -25,9 +25,6 @@ TIME_TEXT = r"\A\d{4}-\d{2}-\d{2} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})
 FIELD_COUNT_ERROR = "field_count"
 TIME_ERROR = "time"
 
-#: Header orders of up to so many files (under 200 bytes each) are sent to every executor; more are joined by shuffle.
-BROADCAST_FILES = 50_000
-
 PARSED_COLUMNS = ["file_name", "record_no"] + EXPORT_COLUMNS
 QUARANTINE_COLUMNS = ["file_name", "record_no", "record", "reason"]
 
@@ -71,13 +68,10 @@ def header_orders(records: DataFrame) -> DataFrame:
 def with_header_order(records: DataFrame) -> DataFrame:
     """The records with the column order of their file, NULL for the standard order.
 
-    Only files with another order are joined.  They are few, so the records
-    stay where they are; their number is counted first.
+    Only files with another order are joined.
     """
     standard = F.array(*[F.lit(i) for i in range(len(EXPORT_COLUMNS))])
-    unusual = header_orders(records).where(F.col("_order") != standard)
-    few = unusual.count() <= BROADCAST_FILES
-    return records.join(F.broadcast(unusual) if few else unusual, "file_name", "left")
+    return records.join(header_orders(records).where(F.col("_order") != standard), "file_name", "left")
 
 
 def assess_records(ordered: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -123,19 +117,20 @@ def parse_csv_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good_rows(assessed), quarantined(assessed)
 
 
-def count_by_file(assessed: DataFrame) -> DataFrame:
-    """Per file: non-header records, good ones, and the two kinds of error."""
+def count_by_file(assessed: DataFrame, records: DataFrame) -> DataFrame:
+    """Per file of ``records``: non-header records, good ones, and the two kinds of error; all 0 for a file that holds only its header."""
     reason = F.col("reason")
-    return assessed.groupBy("file_name").agg(
+    counts = assessed.groupBy("file_name").agg(
         F.count("*").alias("records"),
         F.count_if(reason.isNull()).cast("long").alias("good_records"),
         F.count_if(reason == F.lit(FIELD_COUNT_ERROR)).cast("long").alias("field_count_errors"),
         F.count_if(reason == F.lit(TIME_ERROR)).cast("long").alias("time_errors"),
     )
+    return records.select("file_name").distinct().join(counts, "file_name", "left").na.fill(0)
 
 
 def csv_quarantine_summary(records: DataFrame) -> DataFrame:
-    return count_by_file(assess_records(with_header_order(records)))
+    return count_by_file(assess_records(with_header_order(records)), records)
 
 
 def csv_as_raw(parsed: DataFrame) -> DataFrame:

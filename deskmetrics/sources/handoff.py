@@ -65,7 +65,7 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = None) ->
     ledger.write_part("rows", version, df, partition_by)
     ledger.commit(version, df.sparkSession.range(1).select(
         F.lit("rows").alias("file_name"), F.current_timestamp().alias("delivered_at"), F.lit(None).alias("row_count")))
-    return ledger.read_latest("rows")
+    return ledger.read_latest("rows", df.schema)
 
 
 def current_table(spark: SparkSession, path: str) -> DataFrame | None:

@@ -75,10 +75,13 @@ def run_to_changelog(df: DataFrame, sink: str, checkpoint: str,
     run_to_end(df, checkpoint, write_batch, "update")
 
 
-def read_changelog(spark: SparkSession, sink: str) -> DataFrame | None:
-    """All batches written so far; none if there are none. Any other fault is raised."""
+def read_changelog(spark: SparkSession, sink: str, schema: StructType | None = None) -> DataFrame | None:
+    """All batches written so far; none if there are none. Any other fault is raised.
+
+    Batches stored in partitions need a ``schema``, as they may all be empty.
+    """
     try:
-        return spark.read.parquet(sink)
+        return (spark.read if schema is None else spark.read.schema(schema)).parquet(sink)
     except AnalysisException as fault:
         if fault.getCondition() == "PATH_NOT_FOUND":
             return None
@@ -177,6 +180,8 @@ def streaming_csv_ingest(spark: SparkSession, source: str, schema: StructType, r
     end are read in the standard column order.
     """
     headers, records = os.path.join(root, "headers"), os.path.join(root, "records")
+    assessed = CSV.assess_records(CSV.with_header_order(spark.createDataFrame([], schema)))
+    stored_schema = assessed.withColumns({"state": F.lit(""), "batch_id": F.lit(0)}).schema
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -184,7 +189,7 @@ def streaming_csv_ingest(spark: SparkSession, source: str, schema: StructType, r
         known = session.read.parquet(headers).where(F.col("batch_id") <= batch_id).groupBy("file_name").agg(
             F.min("_order").alias("_order"))
         body = batch.where(F.col("record_no") > 0).select("file_name", "record_no", "record")
-        if (stored := read_changelog(session, records)) is not None:
+        if (stored := read_changelog(session, records, stored_schema)) is not None:
             waiting = stored.where((F.col("batch_id") == batch_id - 1) & (F.col("state") == F.lit("waiting")))
             body = body.unionByName(waiting.select(*body.columns))
         ordered = body.join(known, "file_name", "left")
@@ -193,11 +198,11 @@ def streaming_csv_ingest(spark: SparkSession, source: str, schema: StructType, r
             "overwrite").partitionBy("state").parquet(os.path.join(records, f"batch_id={batch_id}"))
 
     run_to_end(read_stream(spark, source, schema, max_files), os.path.join(root, "checkpoint"), write_batch)
-    return CSV.good_rows(settled_records(spark, root))
+    return CSV.good_rows(settled_records(spark, root, stored_schema))
 
 
-def settled_records(spark: SparkSession, root: str) -> DataFrame | None:
+def settled_records(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
     """All records of the CSV stream with their columns and reason, each once."""
-    stored = read_changelog(spark, os.path.join(root, "records"))
+    stored = read_changelog(spark, os.path.join(root, "records"), schema)
     last = spark.read.parquet(os.path.join(root, "headers")).agg(F.max("batch_id")).scalar()
     return stored.where((F.col("state") != F.lit("waiting")) | (F.col("batch_id") == last))
