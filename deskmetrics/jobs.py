@@ -9,6 +9,7 @@ the caller sees what a downstream reader would see.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,7 @@ from deskmetrics.operators.staging import staging_rejects as build_rejects
 from deskmetrics.operators.suggestions import resolution_suggestions as suggest
 from deskmetrics.operators.summary import incident_summary as build_incidents
 from deskmetrics.rules import DEFAULT_AS_OF
-from deskmetrics.session import job_dir
+from deskmetrics.session import job_dir, shared_dir
 from deskmetrics.plans import incremental as INC
 from deskmetrics.plans import dashboard_refresh as DR
 from deskmetrics.plans.publish import publish_tables
@@ -180,54 +181,61 @@ def open_ticket_aging(spark: SparkSession, folder: str, as_of: datetime = DEFAUL
 
 
 # --- dashboard charts ---------------------------------------------------------
-# Each takes a selection: levels, categories and clicked values, as in ``selected_incidents``.
+# Every chart takes the dashboard's filters.  ``dates`` narrows all charts.  Priority levels, categories and
+# clicked values (see ``selected_incidents``) narrow those of tickets; those of daily figures show every ticket.
 
-def chart_incidents(spark: SparkSession, folder: str, as_of: datetime, **selection) -> DataFrame:
-    return D.selected_incidents(incident_table(spark, folder, as_of), **selection)
+def _ticket_chart(chart: Callable[..., DataFrame], spark: SparkSession, folder: str, as_of: datetime,
+                  dates: D.Dates = D.DEFAULT_DATES, **selection) -> DataFrame:
+    return chart(D.selected_incidents(incident_table(spark, folder, as_of), **selection), as_of, dates=dates)
 
 
-def volume_trend(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **selection) -> DataFrame:
-    return D.volume_trend(daily_counts(chart_incidents(spark, folder, as_of, **selection), as_of), as_of)
+def _daily_chart(chart: Callable[..., DataFrame], spark: SparkSession, folder: str, as_of: datetime,
+                 dates: D.Dates = D.DEFAULT_DATES, levels=None, categories=None, clicked=None) -> DataFrame:
+    return chart(daily_count_table(spark, folder, as_of), as_of, dates=dates)
 
 
-def sla_headline(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **selection) -> DataFrame:
-    return D.sla_headline(daily_counts(chart_incidents(spark, folder, as_of, **selection), as_of), as_of)
+def volume_trend(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **filters) -> DataFrame:
+    return _daily_chart(D.volume_trend, spark, folder, as_of, **filters)
 
 
-def fcr_headline(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **selection) -> DataFrame:
-    return D.fcr_headline(daily_counts(chart_incidents(spark, folder, as_of, **selection), as_of), as_of)
+def sla_headline(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **filters) -> DataFrame:
+    return _daily_chart(D.sla_headline, spark, folder, as_of, **filters)
 
 
-def weekly_sla_trend(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **selection) -> DataFrame:
-    return D.weekly_sla_trend(daily_counts(chart_incidents(spark, folder, as_of, **selection), as_of), as_of)
+def fcr_headline(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **filters) -> DataFrame:
+    return _daily_chart(D.fcr_headline, spark, folder, as_of, **filters)
 
 
-def priority_distribution(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **selection) -> DataFrame:
-    return D.priority_distribution(chart_incidents(spark, folder, as_of, **selection), as_of)
+def weekly_sla_trend(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **filters) -> DataFrame:
+    return _daily_chart(D.weekly_sla_trend, spark, folder, as_of, **filters)
 
 
-def category_distribution(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **selection) -> DataFrame:
-    return D.category_distribution(chart_incidents(spark, folder, as_of, **selection), as_of)
+def priority_distribution(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **filters) -> DataFrame:
+    return _ticket_chart(D.priority_distribution, spark, folder, as_of, **filters)
 
 
-def resolution_histogram(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **selection) -> DataFrame:
-    return D.resolution_histogram(chart_incidents(spark, folder, as_of, **selection), as_of)
+def category_distribution(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **filters) -> DataFrame:
+    return _ticket_chart(D.category_distribution, spark, folder, as_of, **filters)
 
 
-def hourly_pattern(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **selection) -> DataFrame:
-    return D.hourly_pattern(chart_incidents(spark, folder, as_of, **selection), as_of)
+def resolution_histogram(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **filters) -> DataFrame:
+    return _ticket_chart(D.resolution_histogram, spark, folder, as_of, **filters)
 
 
-def aging_distribution(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **selection) -> DataFrame:
-    return D.aging_distribution(chart_incidents(spark, folder, as_of, **selection))
+def hourly_pattern(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **filters) -> DataFrame:
+    return _ticket_chart(D.hourly_pattern, spark, folder, as_of, **filters)
 
 
-def close_code_distribution(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **selection) -> DataFrame:
-    return D.close_code_distribution(chart_incidents(spark, folder, as_of, **selection), as_of)
+def aging_distribution(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **filters) -> DataFrame:
+    return _ticket_chart(D.aging_distribution, spark, folder, as_of, **filters)
 
 
-def business_hours_split(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **selection) -> DataFrame:
-    return D.business_hours_split(chart_incidents(spark, folder, as_of, **selection), as_of)
+def close_code_distribution(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **filters) -> DataFrame:
+    return _ticket_chart(D.close_code_distribution, spark, folder, as_of, **filters)
+
+
+def business_hours_split(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, **filters) -> DataFrame:
+    return _ticket_chart(D.business_hours_split, spark, folder, as_of, **filters)
 
 
 def saved_filter_counts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -594,7 +602,7 @@ def saved_view_charts(spark: SparkSession, folder: str, as_of: datetime = DEFAUL
 
 def publish_reporting_tables(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """All reporting tables from one set of exports, under fixed names; returns the size of each."""
-    return publish_tables(spark, raw_table(spark, folder), job_dir(spark, "tables", folder), as_of)
+    return publish_tables(spark, raw_table(spark, folder), job_dir(spark, "tables", folder), shared_dir(spark), as_of)
 
 
 def _stored_charts(spark: SparkSession, folder: str, job: str, as_of: datetime) -> DataFrame:

@@ -11,7 +11,7 @@ compares every row with every selection.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ from deskmetrics.functions.expressions import date_literal, is_closed, is_open,
 from deskmetrics.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 
 
+#: First date and the date after the last one; None for the chart's default.
+Dates = tuple[date | None, date | None]
+DEFAULT_DATES: Dates = (None, None)
+
+
 # --- filters ---------------------------------------------------------------
 
 def default_range(as_of: datetime = DEFAULT_AS_OF, days: int = DEFAULT_RULES.dashboard_days):
@@ -60,35 +65,36 @@ def selected_incidents(incidents: DataFrame, levels: Sequence[str] | None = None
     return cross_filter(filter_category(filter_priority(incidents, levels), categories), clicked)
 
 
-def in_default_range(df: DataFrame, as_of: datetime, days: int) -> DataFrame:
+def in_default_range(df: DataFrame, as_of: datetime, days: int, dates: Dates = DEFAULT_DATES) -> DataFrame:
+    """The rows of a chart: those between ``dates``, where None stands for that end of the default range."""
     start, end = default_range(as_of, days)
-    return filter_time_range(df, start, end)
+    return filter_time_range(df, dates[0] or start, dates[1] or end)
 
 
 # --- charts ----------------------------------------------------------------
 
-def volume_trend(daily: DataFrame, as_of: datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return in_default_range(daily, as_of, rules.dashboard_days).select(
+def volume_trend(daily: DataFrame, as_of: datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES, dates: Dates = DEFAULT_DATES) -> DataFrame:
+    return in_default_range(daily, as_of, rules.dashboard_days, dates).select(
         "created_date", "total_incidents"
     ).orderBy("created_date")
 
 
-def sla_headline(daily: DataFrame, as_of: datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def sla_headline(daily: DataFrame, as_of: datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES, dates: Dates = DEFAULT_DATES) -> DataFrame:
     """Unweighted mean of daily SLA compliance; zeros of empty days count."""
-    return in_default_range(daily, as_of, rules.dashboard_days).agg(
+    return in_default_range(daily, as_of, rules.dashboard_days, dates).agg(
         F.avg("sla_compliance_pct").alias("avg_sla_compliance_pct")
     )
 
 
-def fcr_headline(daily: DataFrame, as_of: datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return in_default_range(daily, as_of, rules.dashboard_days).agg(
+def fcr_headline(daily: DataFrame, as_of: datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES, dates: Dates = DEFAULT_DATES) -> DataFrame:
+    return in_default_range(daily, as_of, rules.dashboard_days, dates).agg(
         F.avg("fcr_rate_pct").alias("avg_fcr_rate_pct")
     )
 
 
-def weekly_sla_trend(daily: DataFrame, as_of: datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def weekly_sla_trend(daily: DataFrame, as_of: datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES, dates: Dates = DEFAULT_DATES) -> DataFrame:
     """Mean daily SLA per ISO week number; equal week numbers of different years merge."""
-    return in_default_range(daily, as_of, rules.dashboard_weeks * 7).groupBy("created_week").agg(
+    return in_default_range(daily, as_of, rules.dashboard_weeks * 7, dates).groupBy("created_week").agg(
         F.avg("sla_compliance_pct").alias("avg_sla_compliance_pct")
     )
 
@@ -101,40 +107,43 @@ def _counted_share(df: DataFrame, key: str) -> DataFrame:
 
 
 def priority_distribution(incidents: DataFrame, as_of: datetime = DEFAULT_AS_OF,
-                          rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return _counted_share(in_default_range(incidents, as_of, rules.dashboard_days), "priority_level")
+                          rules: Rules = DEFAULT_RULES, dates: Dates = DEFAULT_DATES) -> DataFrame:
+    return _counted_share(in_default_range(incidents, as_of, rules.dashboard_days, dates), "priority_level")
 
 
 def business_hours_split(incidents: DataFrame, as_of: datetime = DEFAULT_AS_OF,
-                         rules: Rules = DEFAULT_RULES) -> DataFrame:
+                         rules: Rules = DEFAULT_RULES, dates: Dates = DEFAULT_DATES) -> DataFrame:
     return _counted_share(
-        in_default_range(incidents, as_of, rules.dashboard_days), "created_during_business_hours"
+        in_default_range(incidents, as_of, rules.dashboard_days, dates), "created_during_business_hours"
     )
 
 
-def aging_distribution(incidents: DataFrame) -> DataFrame:
-    """Open rows per aging bucket with shares; no date range."""
-    return _counted_share(incidents.where(is_open("current_state")), "aging_bucket")
+def aging_distribution(incidents: DataFrame, as_of: datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+                       dates: Dates = DEFAULT_DATES) -> DataFrame:
+    """Open rows per aging bucket with shares; by default from all dates."""
+    found = incidents.where(is_open("current_state"))
+    found = found if dates[0] is None else found.where(F.col("created_date") >= date_literal(dates[0]))
+    return _counted_share(found if dates[1] is None else found.where(F.col("created_date") < date_literal(dates[1])), "aging_bucket")
 
 
 def category_distribution(incidents: DataFrame, as_of: datetime = DEFAULT_AS_OF,
-                          rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return in_default_range(incidents, as_of, rules.dashboard_days).groupBy("category").agg(
+                          rules: Rules = DEFAULT_RULES, dates: Dates = DEFAULT_DATES) -> DataFrame:
+    return in_default_range(incidents, as_of, rules.dashboard_days, dates).groupBy("category").agg(
         F.count("*").alias("count")
     ).orderBy(F.col("count").desc(), F.col("category").asc())
 
 
 def close_code_distribution(incidents: DataFrame, as_of: datetime = DEFAULT_AS_OF,
-                            rules: Rules = DEFAULT_RULES) -> DataFrame:
-    closed = in_default_range(incidents, as_of, rules.dashboard_days).where(is_closed("current_state"))
+                            rules: Rules = DEFAULT_RULES, dates: Dates = DEFAULT_DATES) -> DataFrame:
+    closed = in_default_range(incidents, as_of, rules.dashboard_days, dates).where(is_closed("current_state"))
     return closed.groupBy("close_code").agg(F.count("*").alias("count")).orderBy(
         F.col("count").desc(), F.col("close_code").asc()
     )
 
 
 def hourly_pattern(incidents: DataFrame, as_of: datetime = DEFAULT_AS_OF,
-                   rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return in_default_range(incidents, as_of, rules.dashboard_days).groupBy("created_hour").agg(
+                   rules: Rules = DEFAULT_RULES, dates: Dates = DEFAULT_DATES) -> DataFrame:
+    return in_default_range(incidents, as_of, rules.dashboard_days, dates).groupBy("created_hour").agg(
         F.count("*").alias("count")
     )
 
@@ -153,10 +162,10 @@ def histogram_bin(h: Column, lo: Column, width: Column, bins: int) -> Column:
 
 
 def resolution_histogram(incidents: DataFrame, as_of: datetime = DEFAULT_AS_OF,
-                         rules: Rules = DEFAULT_RULES) -> DataFrame:
+                         rules: Rules = DEFAULT_RULES, dates: Dates = DEFAULT_DATES) -> DataFrame:
     """Equal-width histogram of resolution hours (any state) from the range's min to max."""
     bins = rules.histogram_bins
-    rows = in_default_range(incidents, as_of, rules.dashboard_days).where(
+    rows = in_default_range(incidents, as_of, rules.dashboard_days, dates).where(
         F.col("resolution_time_hours").isNotNull()
     )
     edges = rows.agg(F.min("resolution_time_hours").alias("lo"), F.max("resolution_time_hours").alias("hi"))

@@ -8,6 +8,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from deskmetrics.sources.published import open_names
+
 # Settings the jobs are designed for: adaptive execution (runtime broadcast
 # of small sides, partition coalescing, skew-join splitting), zoneless
 # times in UTC, and no web UI.
@@ -31,13 +33,21 @@ OUTPUT_DIR_CONF = "deskmetrics.output.dir"
 
 def build_session(master: str | None = None, app_name: str = "deskmetrics",
                   extra: dict[str, str] | None = None, streaming: bool = True) -> SparkSession:
+    """A session with the recommended settings, in which published tables are readable by name."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = {**RECOMMENDED_CONF, **(STREAMING_CONF if streaming else {}), **(extra or {})}
     for key, value in conf.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if shared := _set_dir(spark):
+        open_names(spark, shared)
+    return spark
+
+
+def _set_dir(spark: SparkSession) -> str | None:
+    return next((value for key in (OUTPUT_DIR_CONF, "spark.checkpoint.dir") if (value := spark.conf.get(key, None))), None)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -47,9 +57,8 @@ def shared_dir(spark: SparkSession) -> str:
     ``spark.checkpoint.dir``; it must be on storage every executor reaches.
     A session on a single machine gets a temporary folder if both are unset.
     """
-    for key in (OUTPUT_DIR_CONF, "spark.checkpoint.dir"):
-        if value := spark.conf.get(key, None):
-            return value
+    if value := _set_dir(spark):
+        return value
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         if not (context.master or "").startswith("local"):

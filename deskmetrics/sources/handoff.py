@@ -73,11 +73,6 @@ def current_table(spark: SparkSession, path: str) -> DataFrame | None:
     return BatchLedger(spark, path).read_latest("rows")
 
 
-def current_path(spark: SparkSession, path: str) -> str:
-    """The folder that holds the newest complete version."""
-    return os.path.join(path, "rows", f"batch_id={BatchLedger(spark, path).last_id()}")
-
-
 def create_table_if_absent(spark: SparkSession, name: str, path: str, schema: StructType = RAW_SCHEMA) -> None:
     """Register an external Parquet table with the typed layout unless it exists."""
     if not spark.catalog.tableExists(name):

@@ -2,6 +2,9 @@
 
 from datetime import date, datetime
 
+import pytest
+
+from conftest import rows_of
 from deskmetrics import jobs
 from deskmetrics.operators.dashboard import (
     cross_filter,
@@ -51,4 +54,23 @@ def test_chart_jobs_follow_a_selection(spark, small_dir):
     assert shown(levels=["High"]) == {"High": everything["High"]}
     assert 0 < sum(network.values()) < sum(everything.values())
     assert shown(clicked={"category": ["Network"]}) == network
-    assert jobs.volume_trend(spark, small_dir, levels=[]).isEmpty()
+    # Daily charts show every ticket, whatever levels and categories are chosen.
+    assert rows_of(jobs.volume_trend(spark, small_dir, levels=[], categories=["Network"])) == rows_of(jobs.volume_trend(spark, small_dir))
+
+
+def test_chart_jobs_agree_with_saved_views(spark, small_dir):
+    saved = jobs.X.read_table(spark, small_dir, "saved_filters")
+    views = {}
+    for row in jobs.saved_view_charts(spark, small_dir).collect():
+        views.setdefault(row["filter_id"], []).append((row["label"], row["value"]))
+    seen = set()
+    for row in saved.orderBy("filter_id").collect():
+        chart = row["chart"]
+        if chart in seen or chart in ("top_groups", "resolution_histogram") or row["filter_id"] not in views:
+            continue
+        seen.add(chart)
+        shown = getattr(jobs, chart)(spark, small_dir, dates=(row["date_from"], row["date_to"]), levels=row["priority_levels"], categories=row["categories"])
+        found = [tuple(r)[:2] if len(r) > 1 else (None, r[0]) for r in shown.collect()]
+        want = [(None if label is None else str(label), value if value is None else pytest.approx(value)) for label, value in found]
+        assert sorted(views[row["filter_id"]], key=str) == sorted(want, key=lambda r: str((r[0], 0))), chart
+    assert len(seen) > 5

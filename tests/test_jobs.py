@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import os
+import subprocess
+import sys
+
+import pytest
 
 from deskmetrics import jobs
-from deskmetrics.session import job_dir
+from deskmetrics.plans import publish
+from deskmetrics.session import job_dir, shared_dir
 from deskmetrics.sources.handoff import current_table, replace_table
 
 
@@ -57,6 +63,29 @@ def test_published_tables_are_read_by_name_and_replaced(spark, small_dir):
     assert spark.table("raw_tickets").schema == jobs.raw_table(spark, small_dir).schema
 
 
+def test_published_tables_stay_together_and_outlast_the_session(spark, small_dir, monkeypatch):
+    sizes = {r["table_name"]: r["row_count"] for r in jobs.publish_reporting_tables(spark, small_dir).collect()}
+
+    def stops(*_):
+        raise RuntimeError("made up for the test")
+
+    # A later run over other tickets stops after its first tables.
+    monkeypatch.setattr(publish, "group_performance", stops)
+    raw = jobs.raw_table(spark, small_dir).limit(10)
+    with pytest.raises(RuntimeError):
+        publish.publish_tables(spark, raw, job_dir(spark, "tables", small_dir), shared_dir(spark))
+    later = """
+import json, sys
+from deskmetrics.session import build_session
+spark = build_session("local[2]", extra={"spark.checkpoint.dir": sys.argv[1]})
+print(json.dumps({name: spark.table(name).count() for name in sys.argv[2:]}))
+"""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(publish.__file__)))
+    done = subprocess.run([sys.executable, "-c", later, shared_dir(spark), *sizes], capture_output=True, text=True,
+                          env={**os.environ, "PYTHONPATH": os.path.dirname(root)}, timeout=300)
+    assert json.loads(done.stdout.strip().splitlines()[-1]) == sizes, done.stderr[-2000:]
+
+
 def test_saved_views_follow_their_selection(spark, small_dir):
     views = jobs.saved_view_charts(spark, small_dir).collect()
     matched = {r["filter_id"]: r["matched_rows"] for r in jobs.saved_filter_counts(spark, small_dir).collect()}
