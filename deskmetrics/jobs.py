@@ -596,7 +596,7 @@ def dashboard_refresh(spark: SparkSession, folder: str, as_of: datetime = DEFAUL
 
 def saved_view_charts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each saved view's chart under its own date, priority and category selection."""
-    charts = _stored_charts(spark, folder, "saved_view_charts", as_of)
+    charts = _stored_charts(spark, folder, "saved_view_charts", as_of, with_defaults=False)
     return DR.saved_view_charts(charts, X.read_table(spark, folder, "saved_filters"))
 
 
@@ -605,14 +605,13 @@ def publish_reporting_tables(spark: SparkSession, folder: str, as_of: datetime =
     return publish_tables(spark, raw_table(spark, folder), job_dir(spark, "tables", folder), shared_dir(spark), as_of)
 
 
-def _stored_charts(spark: SparkSession, folder: str, job: str, as_of: datetime) -> DataFrame:
+def _stored_charts(spark: SparkSession, folder: str, job: str, as_of: datetime, with_defaults: bool = True) -> DataFrame:
+    """The rows of all charts.  Only counts per label are stored on the way, never the tickets."""
     incidents = incident_table(spark, folder, as_of)
     out = job_dir(spark, job, folder)
-    stored = replace_table(incidents, os.path.join(out, "incidents"))
     charts = DR.dashboard_refresh(
-        spark, stored, daily_counts(stored, as_of), build_groups(stored, as_of, with_percentiles=False),
-        X.read_table(spark, folder, "saved_filters"), as_of, work_dir=out,
-    )
+        spark, incidents, daily_counts(incidents, as_of), build_groups(incidents, as_of, with_percentiles=False),
+        X.read_table(spark, folder, "saved_filters"), as_of, work_dir=out, with_defaults=with_defaults)
     return replace_table(charts, os.path.join(out, "charts"))
 
 

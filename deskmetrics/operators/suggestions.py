@@ -3,7 +3,9 @@
 Subject lines are compared as sets of words, and every distinct set once,
 however many tickets share it.  Open sets that three solved tickets have too
 need no search.  The others meet solved sets through their rarest words: sets
-with half of their words in common share one of those.
+with half of their words in common share one of those.  Sets of different
+sizes meet apart from each other, and only where neither is more than twice as
+large, so a frequent word doesn't bring all its sets to one place.
 """
 
 from __future__ import annotations
@@ -31,11 +33,13 @@ def similar_sets(left: DataFrame, right: DataFrame) -> DataFrame:
     rare = F.slice(F.array_sort(F.collect_list(F.struct("n", "word")))["word"], F.lit(1), F.floor(F.size("words") / 2).cast("int") + 1)
     keyed = (exploded.join(counts, "word").groupBy("words", "is_left").agg(rare.alias("rare"))
              .select("words", "is_left", "rare", F.explode("rare").alias("word")))
-    a = keyed.where("is_left").drop("is_left")
-    b = keyed.where("not is_left").select(F.col("words").alias("solved_words"), F.col("rare").alias("solved_rare"), "word")
+    size = F.size("words")
+    sizes = F.sequence(F.ceil(size / 2).cast("int"), 2 * size)
+    a = keyed.where("is_left").select("words", "rare", "word", F.explode(sizes).alias("solved_size"))
+    b = keyed.where("not is_left").select(F.col("words").alias("solved_words"), F.col("rare").alias("solved_rare"), "word", size.alias("solved_size"))
     common, total = F.size(F.array_intersect("words", "solved_words")), F.size("words") + F.size("solved_words")
     # Of the words through which two sets meet, only the first one counts.
-    return (a.join(b, "word").where(F.array_intersect("rare", "solved_rare")[0] == F.col("word")).where(3 * common >= total)
+    return (a.join(b, ["word", "solved_size"]).where(F.array_intersect("rare", "solved_rare")[0] == F.col("word")).where(3 * common >= total)
             .select("words", "solved_words", (common / (total - common)).alias("similarity")))
 
 

@@ -43,8 +43,8 @@ CELL_KEYS = [
 ]
 
 
-def chart_selections(spark: SparkSession, saved: DataFrame) -> DataFrame:
-    """Saved selections plus one default selection (filter_id NULL) per chart, keyed by ``_sel``."""
+def chart_selections(spark: SparkSession, saved: DataFrame, with_defaults: bool = True) -> DataFrame:
+    """Saved selections, and one default selection (filter_id NULL) per chart if wanted, keyed by ``_sel``."""
     charts = spark.createDataFrame([(c,) for c in CHARTS], "chart string")
     defaults = charts.select(
         F.lit(None).cast("long").alias("filter_id"), "chart",
@@ -53,7 +53,7 @@ def chart_selections(spark: SparkSession, saved: DataFrame) -> DataFrame:
         F.lit(None).cast("array<string>").alias("categories"),
     )
     selections = saved.select(*defaults.columns).join(charts, "chart", "left_semi")
-    return selections.unionByName(defaults).select(
+    return (selections.unionByName(defaults) if with_defaults else selections).select(
         # The default view of a chart gets its own negative key.
         F.coalesce("filter_id", -F.abs(F.hash("chart")).cast("long") - F.lit(1)).alias("_sel"),
         "filter_id", "chart", "date_from", "date_to", "priority_levels", "categories",
@@ -86,10 +86,10 @@ def _as_filters(sel: DataFrame) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, incidents: DataFrame, daily: DataFrame, groups: DataFrame,
                       saved: DataFrame, as_of: datetime = DEFAULT_AS_OF,
-                      rules: Rules = DEFAULT_RULES, work_dir: str | None = None) -> DataFrame:
-    """All chart rows for all selections.  With ``work_dir``, the selection-tagged
+                      rules: Rules = DEFAULT_RULES, work_dir: str | None = None, with_defaults: bool = True) -> DataFrame:
+    """All chart rows for all selections, the default ones only if wanted.  With ``work_dir``, the selection-tagged
     cells and days are written there once and every chart reads them back."""
-    sel = chart_selections(spark, saved)
+    sel = chart_selections(spark, saved, with_defaults)
     ids = sel.select("_sel", "filter_id", "chart")
     cells = incident_cells(incidents)
     tagged = D.selection_matches(_as_filters(sel), cells, as_of, rules).withColumnRenamed(
