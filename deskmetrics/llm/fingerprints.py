@@ -3,8 +3,8 @@
 Every paragraph hashes to a wide vector, and a text's fingerprint is the sum
 of its paragraphs' vectors.  Adding or deleting a paragraph adds or subtracts
 its vector.  The first lanes (modulo 2**64) decide equality; the others
-(modulo 2**16) count the paragraph's three-word sequences with random signs,
-so the angle between two fingerprints tells how much text they share.
+(modulo 2**32) count the paragraph's distinct three-word sequences with random
+signs, so the angle between two fingerprints tells how much text they share.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ class Fingerprint(NamedTuple):
         """1 for equal fingerprints, about 0 for texts without a common sequence of words."""
         if np.array_equal(self.identity, other.identity):
             return 1.0
-        a, b = (x.counts.view(np.int16).astype(np.float64) for x in (self, other))
+        a, b = (x.counts.view(np.int32).astype(np.float64) for x in (self, other))
         size = np.sqrt((a @ a) * (b @ b))
         return float(np.clip(a @ b / size, 0, 1)) if size else 0.0
 
@@ -57,10 +57,14 @@ def fingerprint(text: str | None) -> Fingerprint:
     words, lines = word_hashes_by_line(text or "")
     found = sequence_hashes(words, SEQUENCE_WORDS)
     if len(words) >= SEQUENCE_WORDS:
-        found = found[lines[: len(found)] == lines[SEQUENCE_WORDS - 1 :]]
+        own = lines[: len(found)]
+        inside = own == lines[SEQUENCE_WORDS - 1 :]
+        # Once per line, however often it repeats a sequence.
+        _, first = np.unique(found[inside] ^ mixed(own[inside].astype(np.uint64)), return_index=True)
+        found = found[inside][first]
     found = mixed(np.concatenate([found[: len(found) * (len(words) >= SEQUENCE_WORDS)], identity[:, 0]]))
     lane, sign = (found % np.uint64(LIKENESS_LANES)).astype(np.int64), (found >> np.uint64(63)).astype(np.int64) * 2 - 1
-    counts = np.bincount(lane, sign, LIKENESS_LANES).astype(np.int64).astype(np.uint16)
+    counts = np.bincount(lane, sign, LIKENESS_LANES).astype(np.int64).astype(np.uint32)
     return Fingerprint(identity.sum(axis=0, dtype=np.uint64), counts)
 
 

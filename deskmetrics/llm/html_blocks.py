@@ -124,7 +124,7 @@ def _features(parents: list[int], texts: list[str | None], tokens: list[int], li
     up = np.array([0, *parents[1:]])
     chars, linked, inner, stops, depth, children, place, before = np.array([chars, linked, inner, stops, depth, children, place, before], float)
     is_text = np.array([x is not None for x in texts])
-    digits = np.array([sum(map(str.isdigit, x[:200])) / min(len(x), 200) if x else 0 for x in texts])
+    digits = np.array([sum(map(x.count, "0123456789")) / len(x) if x else 0 for x in texts])
     heading = np.cumsum([tag in ("h1", "h2") for tag in tags]) > 0
     page = max(chars[0], 1)
     shapes = [is_text, depth, np.log1p(chars), chars / page, np.log1p(chars / inner), linked / np.maximum(chars, 1), stops / np.maximum(chars, 1),

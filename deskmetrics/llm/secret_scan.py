@@ -31,6 +31,8 @@ TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 NAME = re.compile(r"""(?:(?<![^\s"'<>()\[\],;])|(?<=mailto:))[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,18}(?![A-Za-z0-9+_=@-]|\.[A-Za-z0-9])
     |(?:(?<=//)|(?<=@))(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,18}(?![A-Za-z0-9+_=@-]|\.[A-Za-z0-9])
     |(?<![A-Za-z0-9+/_=@.-])(?:[a-z0-9-]++\.){2,}[a-z]{2,18}(?![A-Za-z0-9+_=@-]|\.[A-Za-z0-9])""", re.X)
+#: Universally unique identifiers look random, but name things rather than open them.
+UUID = re.compile(r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
 #: Tokens are judged from this mean log-likelihood ratio per character on.
 THRESHOLD = 0.5
 #: Ordinary identifiers are learned from about so many texts, random strings from so many drawn ones per alphabet.
@@ -95,8 +97,9 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def tokens(text: str) -> Iterator[re.Match[str]]:
-    """The strings that may be random, outside of e-mail addresses and host names."""
-    return TOKEN.finditer(NAME.sub(lambda m: " " * len(m[0]), text) if TOKEN.search(text) else "")
+    """The strings that may be random, outside of e-mail addresses and host names; UUIDs are left out."""
+    found = TOKEN.finditer(NAME.sub(lambda m: " " * len(m[0]), text) if TOKEN.search(text) else "")
+    return (m for m in found if not UUID.fullmatch(m[0]))
 
 
 def secret_spans(text: str, ratios: np.ndarray) -> list[tuple[int, int, int]]:

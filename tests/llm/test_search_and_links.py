@@ -27,6 +27,15 @@ def test_fingerprints_are_sums_of_paragraphs():
     assert fingerprint(None).likeness(fingerprint("")) == 1 and fingerprint(one).likeness(fingerprint(two)) < 0.3
 
 
+def test_repetition_keeps_texts_alike():
+    for text, tail in (("the same line of text\n" * 40_000, "another text with words of its own"), (" ".join(f"w{k}" for k in range(300)) + " spam" * 3000, "eggs " * 900)):
+        own = fingerprint(text)
+        edited = replaced_tail(text, 2 * len(text) // 3, tail, own)
+        assert own.likeness(edited) > 0.9
+    doubled = fingerprint("a b c d\na b c d")
+    assert _same(doubled, fingerprint("a b c d") + fingerprint("a b c d"))
+
+
 def test_every_row_gets_the_next_text(spark):
     draw = random.Random(6)
     ids = draw.sample(range(-1000, 1000), 200)

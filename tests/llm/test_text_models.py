@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import uuid
 
 import numpy as np
 import pytest
@@ -58,6 +59,11 @@ def test_random_strings_are_told_from_identifiers(ratios):
         assert secret_spans(f"see {plain} here", ratios) == []
 
 
+def test_unique_identifiers_are_no_secrets(ratios):
+    draw = random.Random(12)
+    assert not any(secret_spans(f"row {uuid.UUID(int=draw.getrandbits(128))} here", ratios) for _ in range(50))
+
+
 def test_secrets_between_dots_and_at_signs(ratios):
     draw = random.Random(9)  # all keys and passwords are made up
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
