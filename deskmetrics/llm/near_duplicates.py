@@ -3,9 +3,13 @@
 1. Each text becomes its set of five-word shingles; equal sets form one class.
 2. Each class gets a SuperMinHash signature.  Classes that agree on a whole
    band of it are candidates; candidates that hang together form a cluster.
-3. Within a cluster the full shingle sets are compared.  Large clusters are
-   split into blocks, and pairs of blocks are compared in separate tasks.
-4. Connected components of the confirmed links are the groups of duplicates.
+3. The full shingle sets of a cluster are compared in blocks: first within
+   each block, then the smallest text of each group found there with those of
+   the other blocks.  A cluster of copies of one text is one group by now, at
+   a cost in proportion to its size.
+4. Where a band still holds texts of different groups, its texts outside the
+   cluster's largest group are compared with all that may belong to them.
+5. Connected components of the confirmed links are the groups of duplicates.
 
 The bands follow from the similarity asked for: two texts just as similar miss
 each other with a probability below 0.0001, more similar ones with a smaller one.
@@ -18,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.llm.common import saved
@@ -29,7 +33,7 @@ SHINGLE_WORDS = 5
 #: Ranks in a signature at most, and how likely two texts at the similarity asked for may miss each other.
 SIGNATURE, MISSED = 256, 0.0001
 #: A comparison task holds two blocks of about so many sets and shingles at most.
-BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 20
+BLOCK_SETS, BLOCK_SHINGLES = 256, 1 << 20
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -77,11 +81,11 @@ def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
 def _with_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         batch["shingles"] = [shingle_set(text).tobytes() for text in batch["text"]]
-        yield batch[["doc_id", "cluster", "block", "blocks", "shingles"]]
+        yield batch[["doc_id", "cluster", "block", "asked", "blocks", "shingles"]]
 
 
-def linked_pairs(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """A spanning forest of the links between sets of at least ``percent`` % similarity.
+def linked_pairs(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> pd.DataFrame:
+    """Groups of sets that links of at least ``percent`` % similarity hold together: each id (a) with the smallest of its group (b).
 
     Counts common elements over the lists of sets that hold each element.
     """
@@ -101,7 +105,7 @@ def linked_pairs(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
             parent[k] = k = parent[parent[k]]
         return k
 
-    out, start = [], 0
+    start = 0
     for k, size in enumerate(sizes):
         lists = place[start : start + size]
         start += size
@@ -110,10 +114,63 @@ def linked_pairs(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
             continue
         common = np.bincount(np.concatenate([owner[first[x] : ends[x]] for x in shared]), minlength=len(sets))[:k]
         for other in np.flatnonzero(100 * common >= percent * (size + sizes[:k] - common)):
-            if (a := root(k)) != (b := root(int(other))):
-                parent[a] = b
-                out.append((int(ids[k]), int(ids[other])))
-    return out
+            parent[root(k)] = root(int(other))
+    groups = pd.DataFrame({"a": ids, "root": [root(k) for k in range(len(sets))]})
+    groups["b"] = groups.groupby("root")["a"].transform("min")
+    return groups.loc[groups["a"] != groups["b"], ["a", "b"]]
+
+
+def _dealt(texts: DataFrame) -> DataFrame:
+    """Deal the texts of each cluster (doc_id, cluster, n_shingles, rest) into blocks, those of the rest into the first ones (asked)."""
+
+    def number(those: Column) -> Column:
+        return F.greatest(F.ceil(F.count_if(those) / BLOCK_SETS), F.ceil(F.sum(F.when(those, F.col("n_shingles"))) / BLOCK_SHINGLES)).cast("int")
+
+    numbers = texts.groupBy("cluster").agg(number(F.col("rest")).alias("asked"), number(~F.col("rest")).alias("others"))
+    key = F.xxhash64("doc_id")
+    block = F.when(F.col("rest"), F.pmod(key, "asked")).otherwise(F.col("asked") + F.pmod(key, "others"))
+    return texts.join(numbers, "cluster").select(
+        "doc_id", "cluster", "n_shingles", block.cast("int").alias("block"), "asked", (F.col("asked") + F.col("others")).alias("blocks"))
+
+
+def _links(docs: DataFrame, dealt: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the texts of the ``asked`` first blocks of each cluster and all its texts."""
+    sets = docs.join(dealt.drop("n_shingles"), "doc_id").mapInPandas(
+        _with_sets, "doc_id long, cluster long, block int, asked int, blocks int, shingles binary")
+    met = F.when(F.col("block") < F.col("asked"), F.col("blocks")).otherwise(F.col("asked"))
+    paired = (sets.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+              .select("doc_id", "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "shingles"))
+
+    def compared(rows: pd.DataFrame) -> pd.DataFrame:
+        return linked_pairs(rows["doc_id"].to_numpy(), [np.frombuffer(x, np.uint64) for x in rows["shingles"]], percent)
+
+    return paired.groupBy("cluster", "low", "high").applyInPandas(compared, "a long, b long")
+
+
+def _confirmed(docs: DataFrame, texts: DataFrame, bands: DataFrame, percent: int) -> DataFrame:
+    """Links that hold the groups of near-duplicates within clusters together.
+
+    Takes the clusters' texts (doc_id, cluster, n_shingles) and their band keys (doc_id, bands).
+    """
+    dealt = saved(_dealt(texts.withColumn("rest", F.lit(True))))
+    one = F.lit(1)
+    within = saved(_links(docs, dealt.select("doc_id", F.xxhash64("cluster", "block").alias("cluster"), "n_shingles",
+                                             F.lit(0).alias("block"), one.alias("asked"), one.alias("blocks")), percent))
+
+    split = dealt.where("blocks > 1").select("doc_id", "cluster", "n_shingles")
+    heads = split.join(within.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    across = saved(_links(docs, _dealt(heads.withColumn("rest", F.lit(True))), percent))
+
+    head = split.join(within, split["doc_id"] == within["a"], "left").select(*split.columns, F.coalesce("b", "doc_id").alias("head"))
+    grouped = saved(head.join(connected_components(across), F.col("head") == F.col("node"), "left")
+                    .select(*split.columns, F.coalesce("component", "head").alias("group")))
+    banded = grouped.join(bands, "doc_id").withColumn("band", F.explode("bands")).drop("bands")
+    mixed = banded.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    apart = saved(banded.join(mixed.select("band"), "band", "left_semi").drop("band").distinct())
+    largest = (apart.groupBy("cluster", "group").agg(F.count("*").alias("n"))
+               .groupBy("cluster").agg(F.max_by("group", F.struct("n", "group")).alias("largest")))
+    rest = apart.join(largest, "cluster").withColumn("rest", F.col("group") != F.col("largest"))
+    return within.unionAll(across).unionAll(_links(docs, _dealt(rest), percent))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -147,20 +204,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     candidates = banded.join(shared, "band").select(F.col("first_id").alias("a"), F.col("lowest").alias("b"))
     clusters = connected_components(candidates).withColumnsRenamed({"node": "doc_id", "component": "cluster"})
 
-    sized = clusters.join(classes.select(F.col("first_id").alias("doc_id"), "n_shingles"), "doc_id")
-    blocks = sized.groupBy("cluster").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    members = clusters.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    sets = docs.join(members, "doc_id").mapInPandas(
-        _with_sets, "doc_id long, cluster long, block int, blocks int, shingles binary")
-    paired = (sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("doc_id", "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "shingles"))
-
-    def compared(rows: pd.DataFrame) -> pd.DataFrame:
-        found = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
-        return pd.DataFrame(linked_pairs(rows["doc_id"].to_numpy(), found, percent), columns=["a", "b"], dtype="int64")
-
-    groups = connected_components(paired.groupBy("cluster", "low", "high").applyInPandas(compared, "a long, b long"))
+    sizes = classes.groupBy(F.col("first_id").alias("doc_id")).agg(F.sum("n_shingles").alias("n_shingles"))
+    groups = connected_components(_confirmed(docs, clusters.join(sizes, "doc_id"), described.select("doc_id", "bands"), percent))
     of_class = (classes.join(groups, classes["first_id"] == groups["node"], "left")
                 .select("set_key", F.coalesce("component", "first_id").alias("group_id")))
     return (described.drop("bands").join(of_class, "set_key", "left")

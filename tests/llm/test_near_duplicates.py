@@ -52,6 +52,20 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
         assert {r[0]: tuple(r)[1:] for r in got} == _expected(rows)
 
 
+def test_work_on_copies_grows_with_their_number(spark, monkeypatch):
+    handed, links = [], N._links
+
+    def counted(docs, dealt, percent):
+        handed.append(dealt.selectExpr("sum(if(block < asked, blocks, asked))").first()[0] or 0)
+        return links(docs, dealt, percent)
+
+    monkeypatch.setattr(N, "BLOCK_SETS", 8)
+    monkeypatch.setattr(N, "_links", counted)
+    rows = [(k, " ".join(f"w{j}" if j != k else "other" for j in range(400)), "") for k in range(200)]
+    assert N.near_duplicates(spark.createDataFrame(rows, SCHEMA)).where("kept").count() == 1
+    assert 200 <= sum(handed) < 400  # comparing all blocks with each other would take 5,000
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     rows = [(1, "a b c d e f", ""), (1, "a b c d e f", ""), (None, "a b c d e f", ""), (2, "a b c d e f", "")]
     got = sorted(map(tuple, N.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()), key=str)
