@@ -205,7 +205,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     clusters = connected_components(candidates).withColumnsRenamed({"node": "doc_id", "component": "cluster"})
 
     sizes = classes.groupBy(F.col("first_id").alias("doc_id")).agg(F.sum("n_shingles").alias("n_shingles"))
-    groups = connected_components(_confirmed(docs, clusters.join(sizes, "doc_id"), described.select("doc_id", "bands"), percent))
+    compared = saved(docs.join(clusters.select("doc_id"), "doc_id", "left_semi"))
+    groups = connected_components(_confirmed(compared, clusters.join(sizes, "doc_id"), described.select("doc_id", "bands"), percent))
     of_class = (classes.join(groups, classes["first_id"] == groups["node"], "left")
                 .select("set_key", F.coalesce("component", "first_id").alias("group_id")))
     return (described.drop("bands").join(of_class, "set_key", "left")
