@@ -59,19 +59,15 @@ def _differs(a: Column, b: Column) -> Column:
 def current_tickets(rows: DataFrame, files: DataFrame, columns: list[str] = SNAPSHOT_COLUMNS) -> DataFrame:
     """One current row per ticket number: the snapshot of the latest export wins.
 
-    Ties on ``exported_at`` go to the larger file name.  One aggregation over
-    the per-file snapshots (``max_by`` merges partial results), so
-    late-delivered older files can never overwrite newer states, whatever the
-    processing order.
+    Ties on ``exported_at`` go to the larger file name.  One aggregation per
+    number, so rows are shuffled once and late-delivered older files can never
+    overwrite newer states, whatever the processing order.
     """
-    snaps = ticket_snapshots(rows, files, columns)
-    return snaps.groupBy("inc_number").agg(
-        F.max_by(
-            F.struct(*[F.col(c) for c in columns], "export_file", "exported_at"),
-            F.struct("exported_at", "export_file"),
-        ).alias("_w"),
-        F.sum("_rows").cast("long").alias("snapshot_count"),
-    ).select("inc_number", "_w.*", "snapshot_count")
+    known = raw_sheet_rows(rows).where(F.col("inc_number").isNotNull())
+    return known.join(_manifest(files), "export_file").groupBy("inc_number").agg(
+        F.max(F.struct("exported_at", "export_file", F.struct(*columns).alias("_s"))).alias("_w"),
+        F.count("*").alias("snapshot_count"),
+    ).select("inc_number", "_w._s.*", "_w.export_file", "_w.exported_at", "snapshot_count")
 
 
 CURRENT_COLUMNS = ["inc_number"] + SNAPSHOT_COLUMNS + ["export_file", "exported_at", "snapshot_count"]

@@ -95,22 +95,23 @@ def upsert_current_tickets(spark: SparkSession, rows: DataFrame, files: DataFram
                            max_batches: int | None = None) -> DataFrame:
     """Merge each batch of files into the current-ticket table; returns the current table.
 
-    A batch rewrites only the buckets its ticket numbers fall into; the ledger
+    What a batch writes grows with its own tickets, not with the table; the ledger
     makes a rerun of a batch a no-op, so snapshot counts never double.
     """
     table = current_ticket_table(spark, os.path.join(root, "current"), rows, files)
 
     def step(ledger: BatchLedger, batch_id: int, batch: DataFrame, batch_rows: DataFrame) -> DataFrame:
-        table.merge(batch_id, current_tickets(batch_rows, files), merge_current)
+        table.merge(batch_id, current_tickets(batch_rows, files))
         return raw_sheet_rows(batch_rows)
 
-    ledger = _run_batches(spark, root, files, rows, step, files_per_batch, max_batches)
+    # Not in root itself: progress recorded there belongs to a table in buckets, which this one replaces.
+    ledger = _run_batches(spark, os.path.join(root, "merged"), files, rows, step, files_per_batch, max_batches)
     return table.read(ledger.last_id() or 0)
 
 
 def current_ticket_table(spark: SparkSession, path: str, rows: DataFrame, files: DataFrame) -> KeyedTable:
     """The stored table of the newest snapshot of every ticket number."""
-    return KeyedTable(spark, path, "inc_number", current_tickets(rows, files).schema)
+    return KeyedTable(spark, path, current_tickets(rows, files).schema, merge_current)
 
 
 def incremental_daily_kpis(spark: SparkSession, rows: DataFrame, files: DataFrame, root: str,

@@ -1,63 +1,72 @@
 """A stored table that batches of changes are merged into.
 
-Rows are stored in buckets of their key.  A batch rewrites only the buckets
-its keys fall into, as new files; a small index of rewritten buckets, written
-last, makes them visible.  A batch that runs again replaces its own files and
-starts from the batches before it, so nothing is merged twice.
+Each batch is stored as a run of its own, with one row per key.  Once
+``FAN_IN`` runs of one level have gathered, they are merged into a run of the
+next level, so a row is written anew only a few times, however many batches
+follow.  Readers merge the few runs there are.  A small index entry, written
+last, lists the runs that make up the table and makes the batch visible.  A
+batch that runs again replaces its own run and starts from the batches before
+it, so nothing is merged twice.
 """
 
 from __future__ import annotations
 
 import os
-from collections import defaultdict
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-BUCKETS = 256
+FAN_IN = 8
+
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, key: str, schema: StructType, buckets: int = BUCKETS):
-        self.spark, self.path, self.key, self.schema, self.buckets = spark, path, key, schema, buckets
+    """``merged(stored, changes)`` gives one row per key; either side may hold several, and their order must not matter."""
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, merged: Merge):
+        self.spark, self.path, self.schema, self.merged = spark, path, schema, merged
 
-    def _newest(self, last: int | None) -> dict[int, list[int]]:
-        """Which buckets each batch holds the newest version of; at most one number per bucket is collected."""
+    def _runs(self, last: int | None) -> list[Row]:
+        """The runs (batch, level) that make up the table as of batch ``last``."""
         try:
-            index = self.spark.read.schema("bucket int, batch_id int").parquet(os.path.join(self.path, "index"))
+            index = self.spark.read.schema("runs array<struct<batch: int, level: int>>, batch_id int").parquet(
+                os.path.join(self.path, "versions"))
         except AnalysisException as fault:
             if fault.getCondition() == "PATH_NOT_FOUND":
-                return {}
+                return []
             raise
         if last is not None:
             index = index.where(F.col("batch_id") <= last)
-        found = defaultdict(list)
-        for row in index.groupBy("bucket").agg(F.max("batch_id").alias("batch_id")).collect():
-            found[row["batch_id"]].append(row["bucket"])
-        return found
-
-    def read(self, last: int | None = None, only: list[int] | None = None) -> DataFrame:
-        """The table as of batch ``last`` (default: the newest), of all buckets or ``only`` some."""
-        wanted = [(F.col("batch_id") == batch) & F.col("bucket").isin([b for b in held if only is None or b in only])
-                  for batch, held in self._newest(last).items()]
-        if not wanted:
+        return index.agg(F.max_by("runs", "batch_id")).first()[0] or []
+
+    def _stored(self, runs: list[Row]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(
+            *[os.path.join(self.path, "runs", f"batch_id={run['batch']}") for run in runs])
+
+    def read(self, last: int | None = None) -> DataFrame:
+        """The table as of batch ``last`` (default: the newest)."""
+        runs = self._runs(last)
+        if not runs:
             return self.spark.createDataFrame([], self.schema)
-        stored = self.spark.read.schema(self.schema).parquet(os.path.join(self.path, "rows"))
-        return stored.where(reduce(Column.__or__, wanted)).select(*self.schema.names)
-
-    def merge(self, batch_id: int, changes: DataFrame, merged: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Store ``merged(stored rows, changes)`` for the buckets that ``changes`` touches."""
-        touched = [row["bucket"] for row in changes.select(self._bucket().alias("bucket")).distinct().collect()]
-        rows = merged(self.read(batch_id - 1, touched), changes).withColumn("bucket", self._bucket())
-        # Rebalancing keeps files few and splits buckets that are too large for one task.
-        (rows.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket")
-         .parquet(os.path.join(self.path, "rows", f"batch_id={batch_id}")))
-        self.spark.createDataFrame([(b,) for b in touched], "bucket int").coalesce(1).write.mode("overwrite").parquet(
-            os.path.join(self.path, "index", f"batch_id={batch_id}"))
+        if len(runs) == 1:
+            return self._stored(runs)
+        return self.merged(self._stored(runs[:-1]), self._stored(runs[-1:]))
+
+    def merge(self, batch_id: int, changes: DataFrame, merged: Merge | None = None) -> None:
+        """Add a batch of changes, one row per key, merged with the runs whose turn it is.
+
+        ``merged`` replaces the table's own way of merging in this batch.
+        """
+        runs, joined, level = self._runs(batch_id - 1), [], 0
+        while len(same := [run for run in runs if run["level"] == level]) >= FAN_IN - 1:
+            runs = [run for run in runs if run["level"] != level]
+            joined, level = joined + same, level + 1
+        rows = (merged or self.merged)(self._stored(joined), changes) if joined else changes
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(os.path.join(self.path, "runs", f"batch_id={batch_id}"))
+        entry = [*((run["batch"], run["level"]) for run in runs), (batch_id, level)]
+        self.spark.createDataFrame([(entry,)], "runs array<struct<batch: int, level: int>>").coalesce(1).write.mode(
+            "overwrite").parquet(os.path.join(self.path, "versions", f"batch_id={batch_id}"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskmetrics.functions.expressions import count_where, is_closed
-from deskmetrics.operators.history import current_tickets, merge_current
+from deskmetrics.operators.history import current_tickets
 from deskmetrics.operators.quality import duration_outlier
 from deskmetrics.operators.staging import stage_incidents
 from deskmetrics.plans.incremental import current_ticket_table
@@ -163,8 +163,9 @@ def streaming_current_tickets(spark: SparkSession, source: str, schema: StructTy
     """Merge every batch into the current-ticket table, which can be read between batches."""
     rows = read_stream(spark, source, schema, max_files)
     table = current_ticket_table(spark, os.path.join(root, "current"), rows, files)
-    run_to_end(rows, os.path.join(root, "checkpoint"),
-               lambda batch, batch_id: table.merge(batch_id, current_tickets(batch, files), merge_current))
+    # Not "checkpoint": progress recorded there belongs to a table in buckets, which this one replaces.
+    run_to_end(rows, os.path.join(root, "merged"),
+               lambda batch, batch_id: table.merge(batch_id, current_tickets(batch, files)))
     return table.read()
 
 

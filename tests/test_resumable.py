@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -141,6 +142,30 @@ def test_current_tickets_can_be_read_between_batches(spark, small_dir, caplog):
     same(table.read(), current_tickets(half, files))
 
 
+def test_batches_of_current_tickets_do_not_rewrite_the_table(spark, small_dir):
+    rows, files = X.ticket_rows(spark, small_dir), X.export_files(spark, small_dir)
+    table = INC.current_ticket_table(spark, os.path.join(scratch(), "current"), rows, files)
+    layout, new, batches = current_tickets(rows, files).schema, 300, 17
+
+    def batch(i):
+        # Made-up tickets: INC0 comes with every batch, its newest snapshot with batch 5; the others come once.
+        row = {f.name: None for f in layout} | {"export_file": f"f{i}", "snapshot_count": 1}
+        day = datetime(2024, 1, 31 if i == 5 else 1 + i)
+        names = ["INC0", *(f"INC{i}-{k}" for k in range(new))]
+        return spark.createDataFrame([tuple((row | {"inc_number": n, "exported_at": day}).values()) for n in names],
+                                     "struct<" + ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in layout) + ">")
+
+    for i in range(batches):
+        table.merge(i, batch(i), INC.merge_current)
+    table.merge(batches - 1, batch(batches - 1), INC.merge_current)
+    current = table.read()
+    assert current.count() == 1 + batches * new
+    assert rows_of(current.where("inc_number = 'INC0'").select("export_file", "snapshot_count")) == [("f5", batches)]
+    assert table.read(6).count() == 1 + 7 * new
+    stored = spark.read.schema("inc_number string").option("recursiveFileLookup", True).parquet(table.path)
+    assert stored.where("inc_number is not null").count() < 3 * batches * new
+
+
 def test_raw_checks_warn_once_per_kind(spark, small_dir, caplog):
     rows = X.ticket_rows(spark, small_dir)
     root = scratch()
