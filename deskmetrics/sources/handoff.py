@@ -2,8 +2,8 @@
 
 The CSV options keep every value intact: a header row, doubled-quote
 escaping, microsecond times and untrimmed text.  ``multiLine`` lets quoted
-fields hold line breaks; such files cannot be split, so read parallelism is
-one task per file, and the writer produces one file per partition.
+fields hold line breaks; such files cannot be split, so one task reads a whole
+file, and the writer begins a new file after every ``FILE_ROWS`` rows.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from deskmetrics.sources.exports import conform_raw
 
 log = logging.getLogger(__name__)
 
+FILE_ROWS = 100_000
+
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -33,14 +35,15 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> str:
+def write_csv(df: DataFrame, path: str, file_rows: int | None = None) -> str:
     """Write a CSV hand-off into a new folder below ``path`` and return it.
 
     Folders are named by the time of writing, so the newest one sorts last;
-    earlier ones stay until you delete them.
+    earlier ones stay until you delete them.  A file holds at most ``file_rows``
+    rows (default: ``FILE_ROWS``; 0: any number).
     """
     target = os.path.join(path, f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
-    df.write.options(**CSV_OPTIONS).csv(target)
+    df.write.options(**CSV_OPTIONS, maxRecordsPerFile=FILE_ROWS if file_rows is None else file_rows).csv(target)
     return target
 
 
@@ -51,7 +54,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType = RAW_SCHEMA) ->
 
 def write_report_csv(df: DataFrame, path: str, header_names: list[str]) -> str:
     """A published report file with display headers (one file; reports are small aggregates), written as ``write_csv`` does."""
-    return write_csv(df.toDF(*header_names).coalesce(1), path)
+    return write_csv(df.toDF(*header_names).coalesce(1), path, file_rows=0)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

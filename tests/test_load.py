@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from conftest import rows_of, sort_key
 from deskmetrics.schema import RAW_COLUMNS, RAW_SCHEMA
 from deskmetrics.sources import exports as X
-from deskmetrics.sources.handoff import load_raw, read_csv, write_csv
+from deskmetrics.sources.handoff import FILE_ROWS, load_raw, read_csv, write_csv, write_report_csv
 
 
 def _odd_rows(spark):
@@ -35,6 +35,15 @@ def test_csv_round_trip_keeps_values_and_nulls_empty_text(spark):
     assert notes["INC0"] == 'a, "b"\r\nc' and notes["INC1"] == "  spaced  " and notes["INC2"] is None
 
 
+def test_a_large_partition_is_handed_off_in_several_files(spark):
+    root = tempfile.mkdtemp(prefix="handoff-")
+    rows = spark.range(2 * FILE_ROWS + 1).coalesce(1)
+    back = read_csv(spark, write_csv(rows, root), rows.schema)
+    assert len(back.inputFiles()) == 3
+    assert back.agg(F.count("id"), F.count_distinct("id")).first() == (2 * FILE_ROWS + 1,) * 2
+    assert len(read_csv(spark, write_report_csv(rows, root, ["id"]), rows.schema).inputFiles()) == 1
+
+
 def test_load_replaces_in_full(spark, small_dir):
     extract = X.extract_exports(X.ticket_rows(spark, small_dir))
     root = tempfile.mkdtemp(prefix="load-")
