@@ -7,8 +7,10 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from conftest import rows_of, sort_key
+from deskmetrics.plans.refresh import daily_refresh
 from deskmetrics.schema import RAW_COLUMNS, RAW_SCHEMA
 from deskmetrics.sources import exports as X
+from deskmetrics.sources import handoff
 from deskmetrics.sources.handoff import FILE_ROWS, load_raw, read_csv, write_csv, write_report_csv
 
 
@@ -44,6 +46,16 @@ def test_a_large_partition_is_handed_off_in_several_files(spark):
     assert len(read_csv(spark, write_report_csv(rows, root, ["id"]), rows.schema).inputFiles()) == 1
 
 
+def test_daily_refresh_hands_off_in_files_of_bounded_length(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(handoff, "FILE_ROWS", 100)
+    root = tempfile.mkdtemp(prefix="refresh-")
+    rows = X.ticket_rows(spark, small_dir)
+    daily_refresh(spark, rows, root)
+    written = read_csv(spark, os.path.join(root, "handoff", "*"))
+    per_file = [r["count"] for r in written.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == X.extract_exports(rows).count() > 100 >= max(per_file)
+
+
 def test_load_replaces_in_full(spark, small_dir):
     extract = X.extract_exports(X.ticket_rows(spark, small_dir))
     root = tempfile.mkdtemp(prefix="load-")
